@@ -38,34 +38,16 @@ def inclusive_span(first, last) -> Column:
     return _col(last) - _col(first) + F.lit(1)
 
 
-def first_crossing(
-    df: DataFrame,
-    keys: Sequence[str],
-    day,
-    value: str,
-    order: str,
-    threshold: float,
-    reached: str = "reached",
-    first_day: str = "first_day",
-    value_at: str = "value_at_crossing",
-    peak: str = "max_value",
-) -> DataFrame:
-    """Per key: whether ``value`` ever reached ``threshold`` (>=), the first day it
-    did, the value then, and the peak.
-
-    The value on the crossing day is that of the day's row with the smallest
-    ``order``, which may lie under the threshold. A qualifying row with an
-    unknown day makes the day and the value unknown. Rows with a null value are
-    ignored; keys with no value give no row.
-
-    Two aggregation levels: per (key, day) first, which is at most one row per
-    calendar day of a key, then per key.
+def crossing_days(df: DataFrame, keys: Sequence[str], day, value: str, order: str, threshold: float) -> DataFrame:
+    """Per (key, day): whether a value reached ``threshold``, the value of the
+    day's first row by ``order``, and the day's peak; rows with a null value are
+    ignored. Every column is a mergeable aggregate, so the same state can be
+    kept by a streaming aggregation. At most one row per calendar day of a key.
     """
-    day_col = _col(day).alias("__day")
     v = F.col(value)
-    per_day = (
+    return (
         df.where(v.isNotNull())
-        .select(*keys, day_col, v.alias("__v"), F.col(order).alias("__o"))
+        .select(*keys, _col(day).alias("__day"), v.alias("__v"), F.col(order).alias("__o"))
         .groupBy(*keys, "__day")
         .agg(
             F.bool_or(F.col("__v") >= F.lit(threshold)).alias("__hit"),
@@ -73,6 +55,19 @@ def first_crossing(
             F.max("__v").alias("__max"),
         )
     )
+
+
+def crossing_summary(
+    per_day: DataFrame,
+    keys: Sequence[str],
+    reached: str = "reached",
+    first_day: str = "first_day",
+    value_at: str = "value_at_crossing",
+    peak: str = "max_value",
+) -> DataFrame:
+    """Per key from :func:`crossing_days` rows: reached flag, first crossing day,
+    the value on that day and the peak. A crossing on an unknown day makes the
+    day and the value unknown."""
     hit = F.col("__hit")
     per_key = per_day.groupBy(*keys).agg(
         F.bool_or(hit).alias(reached),
@@ -90,6 +85,32 @@ def first_crossing(
     )
 
 
+def first_crossing(
+    df: DataFrame,
+    keys: Sequence[str],
+    day,
+    value: str,
+    order: str,
+    threshold: float,
+    reached: str = "reached",
+    first_day: str = "first_day",
+    value_at: str = "value_at_crossing",
+    peak: str = "max_value",
+) -> DataFrame:
+    """Per key: whether ``value`` ever reached ``threshold`` (>=), the first day it
+    did, the value then, and the peak.
+
+    The value on the crossing day is that of the day's row with the smallest
+    ``order``, which may lie under the threshold. A qualifying row with an
+    unknown day makes the day and the value unknown. Rows with a null value are
+    ignored; keys with no value give no row.
+
+    Two aggregation levels: per (key, day) first, which is at most one row per
+    calendar day of a key and combines map-side, then per key.
+    """
+    return crossing_summary(crossing_days(df, keys, day, value, order, threshold), keys, reached, first_day, value_at, peak)
+
+
 def attach_anchor(df: DataFrame, entity: Sequence[str], time, anchor_cond: Column, anchor: str = "anchor") -> DataFrame:
     """Add ``anchor``: the entity's latest time among rows where ``anchor_cond`` holds.
 

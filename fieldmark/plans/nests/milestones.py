@@ -63,7 +63,11 @@ def nest_days(obs: DataFrame, stages: StageCodes = StageCodes(), feathers: Feath
 
 def nest_measures(obs: DataFrame, stages: StageCodes = StageCodes(), feathers: FeatherCodes = FeatherCodes()) -> DataFrame:
     """Per nest key struct: milestones, hatch estimate, fledge intervals, age bounds and plumage spans."""
-    days = nest_days(obs, stages, feathers)
+    return measures_from_days(nest_days(obs, stages, feathers), feathers)
+
+
+def measures_from_days(days: DataFrame, feathers: FeatherCodes = FeatherCodes()) -> DataFrame:
+    """Nest measures from :func:`nest_days` rows (one per nest struct and day, one flag per code set)."""
     doy = F.col("doy")
     by_nest = Window.partitionBy("nest")
     days = days.withColumn("__c_last", F.max(F.when(F.col("chick"), doy)).over(by_nest))
