@@ -1,15 +1,16 @@
 """Wide nest-check sheets to long observations, with day-label validation.
 
 A sheet's first line holds, under each visit column ``vNN``, the day of year of
-that visit. Labels are joined back to the cells on (sheet, visit) instead of
-relying on file order, so any number of sheets with different visit days load
-in one job. A sheet with a non-numeric label above a filled cell is rejected
-whole; a non-numeric label above empty cells only drops that column.
+that visit. Each sheet is reduced to one row of day labels and filled-cell
+counts, which is joined back to the nest lines by sheet id instead of relying
+on file order, so any number of sheets with different visit days load in one
+job. A sheet with a non-numeric label above a filled cell is rejected whole; a
+non-numeric label above empty cells only drops that column.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldmark.config import NestSheetLayout
@@ -40,25 +41,32 @@ def _cells(df: DataFrame, ids: list[str], layout: NestSheetLayout) -> DataFrame:
     return wide_to_long(df, ids, layout.visit_columns(), value_col="cell", position_col="visit")
 
 
-def label_cells(sheet: DataFrame, layout: NestSheetLayout = NestSheetLayout()) -> DataFrame:
-    """(sheet_id, visit, label, doy) for every non-null cell of each sheet's label line."""
-    labels = sheet.where(F.col(layout.line_col) == layout.label_line)
-    return (
-        _cells(labels, [layout.sheet_col], layout)
-        .where(F.col("cell").isNotNull())
-        .select(layout.sheet_col, "visit", F.col("cell").alias("label"), whole_number("cell").alias("doy"))
-    )
+def sheet_days(sheet: DataFrame, layout: NestSheetLayout = NestSheetLayout()) -> DataFrame:
+    """One row per sheet: ``labels``, ``doys`` and ``filled`` arrays indexed by visit
+    column, and ``rejected`` (an unreadable label above a filled cell).
 
-
-def filled_counts(sheet: DataFrame, layout: NestSheetLayout = NestSheetLayout()) -> DataFrame:
-    """(sheet_id, visit, n_filled): nest lines of any species with a non-blank cell in the column."""
-    lines = sheet.where(F.col(layout.line_col) > layout.label_line)
-    return (
-        _cells(lines, [layout.sheet_col], layout)
-        .where(~is_blank("cell"))
-        .groupBy(layout.sheet_col, "visit")
-        .agg(F.count(F.lit(1)).alias("n_filled"))
-    )
+    A single aggregate over the wide lines, combined map-side: each sheet
+    contributes its label line's cells and a count of filled cells per column.
+    The checks are expressions over arrays of at most ``n_visits`` entries.
+    """
+    sid = layout.sheet_col
+    line = F.col(layout.line_col)
+    is_label = line == layout.label_line
+    is_nest = line > layout.label_line
+    vcols = layout.visit_columns()
+    aggs = []
+    for v in vcols:
+        aggs.append(F.max(F.when(is_label, F.col(v))).alias(f"__l_{v}"))
+        aggs.append(F.count_if(is_nest & ~is_blank(v)).alias(f"__f_{v}"))
+    per_sheet = sheet.groupBy(sid).agg(*aggs)
+    labels = F.array(*[F.col(f"__l_{v}") for v in vcols])
+    filled = F.array(*[F.col(f"__f_{v}") for v in vcols])
+    per_sheet = per_sheet.select(sid, labels.alias("labels"), filled.alias("filled"))
+    doys = F.transform("labels", lambda x: whole_number(x))
+    per_sheet = per_sheet.withColumn("doys", doys)
+    cells = F.arrays_zip(F.col("labels").alias("label"), F.col("doys").alias("doy"), F.col("filled").alias("n"))
+    rejected = F.exists(cells, lambda c: c["label"].isNotNull() & c["doy"].isNull() & (c["n"] > 0))
+    return per_sheet.withColumn("rejected", rejected)
 
 
 def sheet_day_labels(sheet: DataFrame, layout: NestSheetLayout = NestSheetLayout()) -> DataFrame:
@@ -69,26 +77,26 @@ def sheet_day_labels(sheet: DataFrame, layout: NestSheetLayout = NestSheetLayout
     (another column of the sheet has the same day) or ``ok``.
     """
     sid = layout.sheet_col
-    joined = label_cells(sheet, layout).join(filled_counts(sheet, layout), [sid, "visit"], "left").withColumn(
-        "n_filled", F.coalesce(F.col("n_filled"), F.lit(0)).cast("bigint")
+    days = sheet_days(sheet, layout)
+    repeats = F.transform("doys", lambda d: F.size(F.filter("doys", lambda e: e == d)))
+    entries = F.arrays_zip(
+        F.col("labels").alias("label"), F.col("doys").alias("doy"), F.col("filled").alias("n_filled"), repeats.alias("same")
     )
-    same_day = F.count(F.lit(1)).over(Window.partitionBy(sid, "doy"))
+    rows = days.select(sid, F.posexplode(entries).alias("pos", "e")).where(F.col("e.label").isNotNull())
+    doy, n = F.col("e.doy"), F.col("e.n_filled")
     status = (
-        F.when(F.col("doy").isNull() & (F.col("n_filled") > 0), F.lit("rejected"))
-        .when(F.col("doy").isNull(), F.lit("unreadable"))
-        .when(same_day > 1, F.lit("repeated"))
+        F.when(doy.isNull() & (n > 0), F.lit("rejected"))
+        .when(doy.isNull(), F.lit("unreadable"))
+        .when(F.col("e.same") > 1, F.lit("repeated"))
         .otherwise(F.lit("ok"))
     )
-    return joined.select(sid, "visit", "label", "doy", "n_filled", status.alias("status"))
-
-
-def valid_day_labels(sheet: DataFrame, layout: NestSheetLayout = NestSheetLayout()) -> DataFrame:
-    """(sheet_id, visit, doy) for numeric labels of sheets that are not rejected."""
-    sid = layout.sheet_col
-    labels = sheet_day_labels(sheet, layout)
-    rejected = F.max((F.col("status") == "rejected").cast("int")).over(Window.partitionBy(sid))
-    return labels.withColumn("__rej", rejected).where((F.col("__rej") == 0) & F.col("doy").isNotNull()).select(
-        sid, "visit", "doy"
+    return rows.select(
+        sid,
+        (F.col("pos") + 1).alias("visit"),
+        F.col("e.label").alias("label"),
+        doy.alias("doy"),
+        n.alias("n_filled"),
+        status.alias("status"),
     )
 
 
@@ -126,12 +134,18 @@ def nest_unique(layout_cols=("nest_id", "chamber", "plot")):
 
 
 def nest_observations(sheet: DataFrame, layout: NestSheetLayout = NestSheetLayout()) -> DataFrame:
-    """One row per nest line and visit with a recorded stage (text as written) and its day of year."""
+    """One row per nest line and visit with a recorded stage (text as written) and its day of year.
+
+    Nest lines are joined to their sheet's day array before they are unpivoted,
+    so the join moves lines, not cells, and the day of a cell is an array lookup.
+    """
     sid = layout.sheet_col
     lines = nest_lines(sheet, layout)
+    days = sheet_days(sheet, layout).where(~F.col("rejected")).select(sid, "doys")
     ids = [sid, layout.line_col, "year", "species", "plot", "nest_id", "chamber", "nest_type"]
-    cells = _cells(lines, ids, layout).where(~is_blank("cell"))
-    obs = cells.join(valid_day_labels(sheet, layout), [sid, "visit"], "inner")
+    dated = lines.select(*ids, *layout.visit_columns()).join(days, sid, "inner")
+    cells = _cells(dated, [*ids, "doys"], layout).where(~is_blank("cell"))
+    obs = cells.withColumn("doy", F.element_at("doys", F.col("visit"))).where(F.col("doy").isNotNull())
     return obs.select(
         sid,
         F.col(layout.line_col).alias("line_no"),
