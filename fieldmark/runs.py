@@ -10,6 +10,11 @@ Command line::
 
     python -m fieldmark.runs registry --root /data/snapshot --out /shared/outputs
     python -m fieldmark.runs nests --root /data/snapshot --out /shared/outputs
+    python -m fieldmark.runs nests --root /data/exports --format csv
+
+With ``--format csv`` the logs are spreadsheet exports: ``banding.csv``,
+``sex_results.csv``, ``tagging.csv``, ``chick_weights.csv`` and a folder
+``nest_sheet/`` of exported nest sheets.
 """
 
 from __future__ import annotations
@@ -27,7 +32,7 @@ from fieldmark.plans.nests import weights as wt
 from fieldmark.plans.registry import core as rc
 from fieldmark.session import build_session, new_run_dir
 from fieldmark.sources.csv import read_csv, write_csv
-from fieldmark.sources.tables import read_table
+from fieldmark.sources.sheets import read_log
 
 
 def _written(spark: SparkSession, outputs: dict[str, tuple[str, str]]) -> DataFrame:
@@ -42,12 +47,12 @@ def _written(spark: SparkSession, outputs: dict[str, tuple[str, str]]) -> DataFr
     return out
 
 
-def bird_registry_run(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+def bird_registry_run(spark: SparkSession, root: str, out_dir: str | None = None, fmt: str = "parquet") -> DataFrame:
     """Read banding, sex results and tagging; write both registry outputs; return what was written."""
     out = out_dir or new_run_dir(spark, "bird_registry_run")
-    banding = read_table(spark, root, "banding")
-    sex = read_table(spark, root, "sex_results")
-    tagging = read_table(spark, root, "tagging")
+    banding = read_log(spark, root, "banding", fmt)
+    sex = read_log(spark, root, "sex_results", fmt)
+    tagging = read_log(spark, root, "tagging", fmt)
     outputs = {
         "core_bird_table": (f"{out}/core_bird_table", "csv"),
         "tags_to_retrieve": (f"{out}/tags_to_retrieve", "csv"),
@@ -59,11 +64,11 @@ def bird_registry_run(spark: SparkSession, root: str, out_dir: str | None = None
     return _written(spark, outputs)
 
 
-def nest_success_run(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+def nest_success_run(spark: SparkSession, root: str, out_dir: str | None = None, fmt: str = "parquet") -> DataFrame:
     """Read the sheets and weighings; quarantine rejected sheets; write observations and the classification."""
     out = out_dir or new_run_dir(spark, "nest_success_run")
-    sheet = read_table(spark, root, "nest_sheet")
-    weights = read_table(spark, root, "chick_weights")
+    sheet = read_log(spark, root, "nest_sheet", fmt)
+    weights = read_log(spark, root, "chick_weights", fmt)
     outputs = {
         "rejected_sheets": (f"{out}/rejected_sheets", "parquet"),
         "nest_observations": (f"{out}/nest_observations", "parquet"),
@@ -84,10 +89,11 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("run", choices=["registry", "nests"])
     parser.add_argument("--root", required=True, help="folder holding the logs as <table>.parquet")
     parser.add_argument("--out", default=None, help="output folder (default: a new folder under spark.checkpoint.dir)")
+    parser.add_argument("--format", default="parquet", choices=["parquet", "csv"], help="parquet tables or spreadsheet exports")
     args = parser.parse_args(argv)
     spark = build_session("fieldmark-" + args.run)
     fn = bird_registry_run if args.run == "registry" else nest_success_run
-    fn(spark, args.root, args.out).show(truncate=False)
+    fn(spark, args.root, args.out, args.format).show(truncate=False)
 
 
 if __name__ == "__main__":
