@@ -145,6 +145,14 @@ def sampling_coverage_by_year(spark: SparkSession, root: str) -> DataFrame:
     return ra.sampling_coverage_by_year(_t(spark, root, "banding"))
 
 
+def bird_handling_history(spark: SparkSession, root: str) -> DataFrame:
+    return ra.bird_handling_history(_t(spark, root, "banding"))
+
+
+def tag_deployment_durations(spark: SparkSession, root: str) -> DataFrame:
+    return ra.tag_deployment_durations(_t(spark, root, "tagging"))
+
+
 def distinct_birds_approx(spark: SparkSession, root: str) -> DataFrame:
     return ra.distinct_birds_approx(_t(spark, root, "banding"))
 
@@ -228,6 +236,10 @@ def nest_success_counts(spark: SparkSession, root: str) -> DataFrame:
     return oc.nest_success_counts(oc.nest_success(_summary(spark, root)))
 
 
+def nest_success_by_type(spark: SparkSession, root: str) -> DataFrame:
+    return oc.nest_success_by_type(oc.nest_success(_summary(spark, root)))
+
+
 def stage_code_inventory(spark: SparkSession, root: str) -> DataFrame:
     return na.stage_code_inventory(_t(spark, root, "nest_sheet"))
 

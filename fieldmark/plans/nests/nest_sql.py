@@ -370,3 +370,10 @@ FROM cw w JOIN u ON w.year = u.year AND w.species = u.species AND w.nest_id = u.
 WHERE w.chick_weight IS NOT NULL AND w.doy IS NOT NULL
 GROUP BY 1, 2, 3"""
 )
+NEST_SUCCESS_BY_TYPE_SQL = (
+    _with(*_ALL, _classified(_T))
+    + """
+SELECT year, nest_type, nest_success_class, count(*) AS n_nests,
+       count(*) / sum(count(*)) OVER (PARTITION BY year, nest_type) AS share
+FROM classified GROUP BY year, nest_type, nest_success_class"""
+)

@@ -209,3 +209,36 @@ def distinct_birds_approx(banding: DataFrame, rsd: float = 0.01) -> DataFrame:
             F.count(F.lit(1)).alias("n_rows"),
         )
     )
+
+
+def bird_handling_history(banding: DataFrame) -> DataFrame:
+    """Per ring: handlings, seasons and colonies seen, first and last season and day
+    handled; the basis of survival and site-fidelity summaries."""
+    b = _banded(banding)
+    return b.groupBy(BAND).agg(
+        F.count(F.lit(1)).alias("n_handlings"),
+        F.count_distinct("year").alias("n_seasons"),
+        F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"),
+        F.count_distinct(blank_to_null("colony")).alias("n_colonies"),
+        F.min("handling_date").alias("first_handled"),
+        F.max("handling_date").alias("last_handled"),
+    )
+
+
+def tag_deployment_durations(tagging: DataFrame) -> DataFrame:
+    """Per season and logger model: retrieved deployments with both dates, and their
+    days out (mean, min, max); negative spans count as entry errors."""
+    rows = tagging.where(F.col("deploy_date").isNotNull() & F.col("retrieve_date").isNotNull()).distinct()
+    days = F.datediff("retrieve_date", "deploy_date")
+    return (
+        rows.withColumn("__days", days)
+        .groupBy("year", "tag_model")
+        .agg(
+            F.count(F.lit(1)).alias("n_deployments"),
+            F.avg("__days").alias("mean_days"),
+            F.min("__days").alias("min_days"),
+            F.max("__days").alias("max_days"),
+            F.count_if(F.col("__days") < 0).alias("n_negative"),
+        )
+    )

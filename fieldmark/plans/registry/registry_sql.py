@@ -228,3 +228,22 @@ SELECT year, species, count(DISTINCT band_number) AS n_birds,
 FROM banding WHERE NULLIF(band_number, '') IS NOT NULL
 GROUP BY year, species
 """
+
+BIRD_HANDLING_HISTORY_SQL = """
+SELECT band_number, count(*) AS n_handlings, count(DISTINCT year) AS n_seasons,
+       min(year) AS first_year, max(year) AS last_year,
+       count(DISTINCT NULLIF(colony, '')) AS n_colonies,
+       min(handling_date) AS first_handled, max(handling_date) AS last_handled
+FROM banding WHERE NULLIF(band_number, '') IS NOT NULL
+GROUP BY band_number
+"""
+
+TAG_DEPLOYMENT_DURATIONS_SQL = """
+WITH t AS (
+  SELECT DISTINCT * FROM tagging WHERE deploy_date IS NOT NULL AND retrieve_date IS NOT NULL
+),
+d AS (SELECT year, tag_model, CAST(retrieve_date - deploy_date AS INTEGER) AS days FROM t)
+SELECT year, tag_model, count(*) AS n_deployments, avg(days) AS mean_days,
+       min(days) AS min_days, max(days) AS max_days, count(*) FILTER (WHERE days < 0) AS n_negative
+FROM d GROUP BY year, tag_model
+"""
