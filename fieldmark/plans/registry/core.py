@@ -172,24 +172,25 @@ def resolve_sex(banding: DataFrame, sex_results: DataFrame) -> DataFrame:
     return hand.join(lab_sexes(sex_results), BAND, "left").select(*[c for c in banding.columns if c != "sex"], "sex")
 
 
-def core_bird_table(banding: DataFrame, sex_results: DataFrame, tagging: DataFrame) -> DataFrame:
+def core_bird_table(banding: DataFrame, sex_results: DataFrame, tagging: DataFrame, facts: DataFrame | None = None) -> DataFrame:
     """Registry output 1: every handling with the bird's lab sex, sample flags and logger summary.
 
     Rows repeat per handling and per lab result of the band. ``tagged``,
     ``n_tags`` and ``tag_retrieval_needed`` are null for birds never tagged.
+    ``facts`` may be a stored :func:`bird_facts` table to build several outputs from.
     """
-    facts = bird_facts(banding, sex_results, tagging)
+    facts = facts if facts is not None else bird_facts(banding, sex_results, tagging)
     return _join_on_band(identities(banding), facts, null_safe=True).select(*CORE_COLUMNS)
 
 
-def core_bird_table_distinct(banding: DataFrame, sex_results: DataFrame, tagging: DataFrame) -> DataFrame:
+def core_bird_table_distinct(banding: DataFrame, sex_results: DataFrame, tagging: DataFrame, facts: DataFrame | None = None) -> DataFrame:
     """The core bird table without repeated rows.
 
     De-duplicates the inputs before the join (distinct identities x distinct lab
     sexes per band), which equals de-duplicating the output but never builds the
     repeated rows.
     """
-    facts = bird_facts(banding, sex_results, tagging, distinct=True)
+    facts = facts.distinct() if facts is not None else bird_facts(banding, sex_results, tagging, distinct=True)
     return _join_on_band(identities(banding, distinct=True), facts, null_safe=True).select(*CORE_COLUMNS)
 
 
@@ -201,22 +202,24 @@ def open_deployments(tagging: DataFrame, distinct: bool = False) -> DataFrame:
     return t.distinct() if distinct else t
 
 
-def tags_to_retrieve(banding: DataFrame, sex_results: DataFrame, tagging: DataFrame) -> DataFrame:
+def tags_to_retrieve(banding: DataFrame, sex_results: DataFrame, tagging: DataFrame, facts: DataFrame | None = None) -> DataFrame:
     """Registry output 2: each handling row of a bird paired with each of its open deployments.
 
     Open deployments are filtered before pairing, and the per-band side (facts x
     open deployments) is built before the large banding log is joined once.
     Deployments on rings absent from banding never appear.
     """
-    facts = bird_facts(banding, sex_results, tagging).where(F.col(BAND).isNotNull())
+    facts = facts if facts is not None else bird_facts(banding, sex_results, tagging)
+    facts = facts.where(F.col(BAND).isNotNull())
     per_band = facts.join(open_deployments(tagging), BAND, "inner")
     ids = identities(banding).where(F.col(BAND).isNotNull())
     return _join_on_band(ids, per_band, null_safe=False).select(*RETRIEVAL_COLUMNS)
 
 
-def tags_to_retrieve_distinct(banding: DataFrame, sex_results: DataFrame, tagging: DataFrame) -> DataFrame:
+def tags_to_retrieve_distinct(banding: DataFrame, sex_results: DataFrame, tagging: DataFrame, facts: DataFrame | None = None) -> DataFrame:
     """The retrieval list without repeated rows, sorted by band number."""
-    facts = bird_facts(banding, sex_results, tagging, distinct=True).where(F.col(BAND).isNotNull())
+    facts = facts.distinct() if facts is not None else bird_facts(banding, sex_results, tagging, distinct=True)
+    facts = facts.where(F.col(BAND).isNotNull())
     per_band = facts.join(open_deployments(tagging, distinct=True), BAND, "inner")
     ids = identities(banding, distinct=True).where(F.col(BAND).isNotNull())
     return _join_on_band(ids, per_band, null_safe=False).select(*RETRIEVAL_COLUMNS).orderBy(F.col(BAND).asc_nulls_last())

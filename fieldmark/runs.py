@@ -58,9 +58,13 @@ def bird_registry_run(spark: SparkSession, root: str, out_dir: str | None = None
         "tags_to_retrieve": (f"{out}/tags_to_retrieve", "csv"),
         "tags_to_retrieve_distinct": (f"{out}/tags_to_retrieve_distinct", "csv"),
     }
-    write_csv(rc.core_bird_table(banding, sex, tagging), outputs["core_bird_table"][0])
-    write_csv(rc.tags_to_retrieve(banding, sex, tagging), outputs["tags_to_retrieve"][0])
-    write_csv(rc.tags_to_retrieve_distinct(banding, sex, tagging), outputs["tags_to_retrieve_distinct"][0])
+    # Per-band facts are aggregated once and stored in the run folder; the three
+    # outputs read the stored table instead of re-aggregating the logs.
+    rc.bird_facts(banding, sex, tagging).write.mode("overwrite").parquet(f"{out}/_bird_facts")
+    facts = spark.read.parquet(f"{out}/_bird_facts")
+    write_csv(rc.core_bird_table(banding, sex, tagging, facts), outputs["core_bird_table"][0])
+    write_csv(rc.tags_to_retrieve(banding, sex, tagging, facts), outputs["tags_to_retrieve"][0])
+    write_csv(rc.tags_to_retrieve_distinct(banding, sex, tagging, facts), outputs["tags_to_retrieve_distinct"][0])
     return _written(spark, outputs)
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC calendar dates, adaptive execution with
 # skew splitting for hot keys (a placeholder ring or a null key can hold a
-# large share of all rows), and no web UI.
+# large share of all rows), streaming state in RocksDB so it can outgrow
+# executor memory, and no web UI.
 JOB_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -16,6 +17,8 @@ JOB_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
