@@ -195,7 +195,8 @@ def _with(*parts: str) -> str:
     return "WITH " + ",\n".join(p.strip() for p in parts)
 
 
-def _classified(t: Thresholds) -> str:
+def classification_cte(t: Thresholds) -> str:
+    """CTE text `classified`: the summary rows with failure flags and the outcome label under ``t``."""
     left = "(n_after_chick IS NOT NULL OR u_after_chick IS NOT NULL)"
     plumage = f"(featheremerge >= {t.fe_duration} OR feathered <= {t.f_duration})"
     return f"""
@@ -246,13 +247,13 @@ WEIGHT_DATE_AUDIT_SQL = (
     + "\nSELECT date_clean, count(*) AS n_rows, count(chick_weight) AS n_with_weight FROM cw1 WHERE date IS NULL GROUP BY date_clean"
 )
 NEST_SUMMARY_SQL = _with(*_ALL) + "\nSELECT * FROM summary"
-NEST_SUCCESS_SQL = _with(*_ALL, _classified(_T)) + "\nSELECT * FROM classified"
+NEST_SUCCESS_SQL = _with(*_ALL, classification_cte(_T)) + "\nSELECT * FROM classified"
 FAILURE_FLAGS_SQL = (
-    _with(*_ALL, _classified(_T)) + f"\nSELECT {_ROW_KEY}, fail_death, fail_age, fail_feather_missing FROM classified"
+    _with(*_ALL, classification_cte(_T)) + f"\nSELECT {_ROW_KEY}, fail_death, fail_age, fail_feather_missing FROM classified"
 )
-CLASSIFY_WITH_THRESHOLDS_SQL = _with(*_ALL, _classified(_T)) + f"\nSELECT {_ROW_KEY}, nest_success_class FROM classified"
+CLASSIFY_WITH_THRESHOLDS_SQL = _with(*_ALL, classification_cte(_T)) + f"\nSELECT {_ROW_KEY}, nest_success_class FROM classified"
 NEST_SUCCESS_COUNTS_SQL = (
-    _with(*_ALL, _classified(_T))
+    _with(*_ALL, classification_cte(_T))
     + """
 SELECT year, plot, nest_success_class, count(*) AS n_nests,
        count(*) / sum(count(*)) OVER (PARTITION BY year, plot) AS share
@@ -371,7 +372,7 @@ WHERE w.chick_weight IS NOT NULL AND w.doy IS NOT NULL
 GROUP BY 1, 2, 3"""
 )
 NEST_SUCCESS_BY_TYPE_SQL = (
-    _with(*_ALL, _classified(_T))
+    _with(*_ALL, classification_cte(_T))
     + """
 SELECT year, nest_type, nest_success_class, count(*) AS n_nests,
        count(*) / sum(count(*)) OVER (PARTITION BY year, nest_type) AS share
