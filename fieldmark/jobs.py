@@ -153,6 +153,14 @@ def tag_deployment_durations(spark: SparkSession, root: str) -> DataFrame:
     return ra.tag_deployment_durations(_t(spark, root, "tagging"))
 
 
+def return_rates(spark: SparkSession, root: str) -> DataFrame:
+    return ra.return_rates(_t(spark, root, "banding"))
+
+
+def logger_data_recovery(spark: SparkSession, root: str) -> DataFrame:
+    return ra.logger_data_recovery(_t(spark, root, "tagging"))
+
+
 def distinct_birds_approx(spark: SparkSession, root: str) -> DataFrame:
     return ra.distinct_birds_approx(_t(spark, root, "banding"))
 

@@ -242,3 +242,39 @@ def tag_deployment_durations(tagging: DataFrame) -> DataFrame:
             F.count_if(F.col("__days") < 0).alias("n_negative"),
         )
     )
+
+
+def return_rates(banding: DataFrame) -> DataFrame:
+    """Per colony and season: distinct birds handled there, how many were first handled
+    (anywhere) in an earlier season, and that share; a measure of return and site fidelity.
+
+    Uses handlings with a ring and a season. Both sides are reduced per ring
+    before the join, so a ring handled very often is one row on each side.
+    """
+    b = _banded(banding).where(F.col("year").isNotNull())
+    first = b.groupBy(BAND).agg(F.min("year").alias("__first"))
+    seen = b.select("colony", "year", BAND).distinct()
+    return (
+        seen.join(first, BAND, "inner")
+        .groupBy("colony", "year")
+        .agg(
+            F.count(F.lit(1)).alias("n_birds"),
+            F.count_if(F.col("year") > F.col("__first")).alias("n_returning"),
+        )
+        .withColumn("share_returning", F.col("n_returning") / F.col("n_birds"))
+    )
+
+
+def logger_data_recovery(tagging: DataFrame) -> DataFrame:
+    """Per season and logger model: retrieved deployments (distinct rows with a retrieval
+    time other than blank, 'L' or 'N') by download status: Y, Partial, N, or unknown."""
+    trl = F.col("time_local_retrieve")
+    retrieved = tagging.where(~is_open() & (trl != "L") & (trl != "N")).distinct()
+    dl = F.col("data_downloaded")
+    return retrieved.groupBy("year", "tag_model").agg(
+        F.count(F.lit(1)).alias("n_retrieved"),
+        F.count_if(dl == "Y").alias("n_downloaded"),
+        F.count_if(dl == "Partial").alias("n_partial"),
+        F.count_if(dl == "N").alias("n_not_downloaded"),
+        F.count_if(~F.coalesce(dl.isin("Y", "Partial", "N"), F.lit(False))).alias("n_unknown"),
+    )

@@ -247,3 +247,26 @@ SELECT year, tag_model, count(*) AS n_deployments, avg(days) AS mean_days,
        min(days) AS min_days, max(days) AS max_days, count(*) FILTER (WHERE days < 0) AS n_negative
 FROM d GROUP BY year, tag_model
 """
+
+RETURN_RATES_SQL = """
+WITH b AS (SELECT * FROM banding WHERE NULLIF(band_number, '') IS NOT NULL AND year IS NOT NULL),
+f AS (SELECT band_number, min(year) AS first_year FROM b GROUP BY band_number),
+s AS (SELECT DISTINCT colony, year, band_number FROM b)
+SELECT s.colony, s.year, count(*) AS n_birds, count(*) FILTER (WHERE s.year > f.first_year) AS n_returning,
+       (count(*) FILTER (WHERE s.year > f.first_year)) / count(*) AS share_returning
+FROM s JOIN f ON s.band_number = f.band_number
+GROUP BY s.colony, s.year
+"""
+
+LOGGER_DATA_RECOVERY_SQL = """
+WITH t AS (
+  SELECT DISTINCT * FROM tagging
+  WHERE NULLIF(time_local_retrieve, '') IS NOT NULL AND time_local_retrieve NOT IN ('L', 'N')
+)
+SELECT year, tag_model, count(*) AS n_retrieved,
+       count(*) FILTER (WHERE data_downloaded = 'Y') AS n_downloaded,
+       count(*) FILTER (WHERE data_downloaded = 'Partial') AS n_partial,
+       count(*) FILTER (WHERE data_downloaded = 'N') AS n_not_downloaded,
+       count(*) FILTER (WHERE data_downloaded IS NULL OR data_downloaded NOT IN ('Y', 'Partial', 'N')) AS n_unknown
+FROM t GROUP BY year, tag_model
+"""
