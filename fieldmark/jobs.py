@@ -165,6 +165,10 @@ def distinct_birds_approx(spark: SparkSession, root: str) -> DataFrame:
     return ra.distinct_birds_approx(_t(spark, root, "banding"))
 
 
+def mass_typo_audit(spark: SparkSession, root: str) -> DataFrame:
+    return ra.mass_typo_audit(_t(spark, root, "banding"))
+
+
 # ------------------------------------------------------------------ nests
 
 def nest_observations(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -184,6 +188,10 @@ def clean_weights(spark: SparkSession, root: str) -> DataFrame:
     return _clean_weights(spark, root)
 
 
+def chick_weight_typos(spark: SparkSession, root: str) -> DataFrame:
+    return wt.chick_weight_typos(_clean_weights(spark, root))
+
+
 def weight_date_audit(spark: SparkSession, root: str) -> DataFrame:
     return wt.weight_date_audit(_t(spark, root, "chick_weights"))
 

@@ -1,13 +1,17 @@
-"""Table-level checks run as distributed jobs: value domains, profiles, copies."""
+"""Table-level checks run as distributed jobs: value domains, profiles, copies,
+and values keyed in at the wrong scale."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldmark.operators.joins import with_key
+
 
 def value_domains(df: DataFrame, cols: Sequence[str], table_name: str) -> DataFrame:
     """(table_name, column_name, value, n_rows) for every value of ``cols`` as stored.
@@ -71,3 +75,34 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
 
 def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_all([table_profile(df, name) for name, df in tables.items()])
+
+
+def scale_slip_flags(df: DataFrame, group_cols: Sequence[str], value: str, factor: float = 10.0, accuracy: int = 10000) -> DataFrame:
+    """Rows with a non-null ``value``, flagged when it looks keyed in ``factor`` times too large.
+
+    Each group (``group_cols``, null parts equal) gets an approximate median of
+    ``value`` as its reference. A value is a slip when it lies closer, on a log
+    scale, to ``factor`` times the reference than to the reference itself:
+    ``value >= sqrt(factor) * reference``. Groups whose reference is not
+    positive flag nothing.
+
+    Adds ``reference``, ``ratio`` (value / reference), ``suggested``
+    (value / factor) and ``slip``. The median is a mergeable sketch built
+    per task before the shuffle, so a group holding a large share of all rows
+    is reduced map-side; the per-group side of the join back is one row per
+    group and adaptive execution decides at run time whether to broadcast it.
+    """
+    rows = with_key(df.where(F.col(value).isNotNull()), group_cols, "__grp")
+    ref = rows.groupBy("__grp").agg(F.percentile_approx(value, 0.5, accuracy).cast("double").alias("reference"))
+    v, r = F.col(value), F.col("reference")
+    return (
+        rows.join(ref, "__grp", "inner")
+        .drop("__grp")
+        .withColumns(
+            {
+                "ratio": F.when(r > 0, v / r),
+                "suggested": v / F.lit(float(factor)),
+                "slip": F.coalesce((r > 0) & (v >= F.lit(math.sqrt(factor)) * r), F.lit(False)),
+            }
+        )
+    )

@@ -1,4 +1,5 @@
-"""Chick weighings: date parsing, the excluded cohort, and the fledging-weight summary."""
+"""Chick weighings: date parsing, the excluded cohort, the fledging-weight summary
+and weighings keyed in ten times too large."""
 
 from __future__ import annotations
 
@@ -7,8 +8,11 @@ from pyspark.sql import functions as F
 
 from fieldmark.config import Thresholds, WeightCohortExclusion
 from fieldmark.functions.dates import day_of_year, parse_month_day_year
+from fieldmark.functions.text import trim_whitespace
 from fieldmark.operators.clean import exclude_cohort
-from fieldmark.operators.timeline import first_crossing
+from fieldmark.operators.joins import with_key
+from fieldmark.operators.summaries import scale_slip_flags
+from fieldmark.operators.timeline import any_match, first_crossing
 
 WEIGHT_KEY = ["year", "species", "nest_id", "plot"]
 CLEAN_COLUMNS = ["row_seq", "year", "species", "nest_id", "plot", "chamber", "date", "doy", "chick_weight"]
@@ -59,3 +63,38 @@ def weight_date_audit(weights: DataFrame, exclusion: WeightCohortExclusion = Wei
         .groupBy("date_clean")
         .agg(F.count(F.lit(1)).alias("n_rows"), F.count("chick_weight").alias("n_with_weight"))
     )
+
+
+def chick_weight_typos(
+    clean: DataFrame, factor: float = 10.0, threshold: float = Thresholds().fledge_weight
+) -> DataFrame:
+    """Kept weighings that look keyed in ``factor`` times too large, and whether each
+    one fakes a fledging-weight crossing.
+
+    A nest's own weighings span hatchlings to fledglings, so the reference is
+    the approximate median weight of the species (trimmed, upper-case code) in
+    that season. ``fakes_crossing`` is true when the weighing reaches
+    ``threshold`` while no unflagged weighing of its weighing group (year,
+    species, nest_id, plot as stored, nulls equal) does: without the slip the
+    group would not have reached the fledging weight.
+    """
+    coded = clean.withColumn("species_code", F.upper(trim_whitespace("species")))
+    flagged = with_key(scale_slip_flags(coded, ["year", "species_code"], "chick_weight", factor), WEIGHT_KEY, "__nest")
+    reaches = F.col("chick_weight") >= F.lit(threshold)
+    genuine = flagged.groupBy("__nest").agg(any_match(~F.col("slip") & reaches).alias("__genuine"))
+    return (
+        flagged.where("slip")
+        .join(genuine, "__nest", "left")
+        .withColumn("fakes_crossing", reaches & ~F.coalesce(F.col("__genuine"), F.lit(False)))
+        .select(
+            "row_seq",
+            *WEIGHT_KEY,
+            "chamber",
+            "date",
+            "chick_weight",
+            F.col("reference").alias("median_weight"),
+            "ratio",
+            F.col("suggested").alias("suggested_weight"),
+            "fakes_crossing",
+        )
+    )

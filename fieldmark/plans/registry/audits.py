@@ -1,5 +1,6 @@
 """Registry checks: birds awaiting lab results, sex conflicts, orphan rows,
-logger reuse and outcomes, field planning counts and sampling coverage.
+logger reuse and outcomes, field planning counts, sampling coverage and masses
+keyed in ten times too large.
 
 Each check aggregates per band (or per group) before any join, so joins only
 ever see one row per key.
@@ -11,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldmark.functions.dates import utc_date
-from fieldmark.functions.text import blank_to_null, is_blank
+from fieldmark.functions.text import blank_to_null, is_blank, trim_whitespace
 from fieldmark.operators.clean import blanks_to_null
+from fieldmark.operators.summaries import scale_slip_flags
 from fieldmark.operators.timeline import any_match
 from fieldmark.plans.registry.core import BAND, is_open
 
@@ -278,3 +280,28 @@ def logger_data_recovery(tagging: DataFrame) -> DataFrame:
         F.count_if(dl == "N").alias("n_not_downloaded"),
         F.count_if(~F.coalesce(dl.isin("Y", "Partial", "N"), F.lit(False))).alias("n_unknown"),
     )
+
+
+def mass_typo_audit(banding: DataFrame, factor: float = 10.0) -> DataFrame:
+    """Handlings whose mass looks keyed in ``factor`` times too large, for correction
+    before morphometric work.
+
+    Masses are compared with the approximate median mass of their species
+    (trimmed, upper-case code, so ``razo`` and ``RAZO`` share a median; null
+    species form one group). Every handling with a mass is checked, the
+    unreadable-ring placeholder included, as its mass was still measured.
+    """
+    coded = banding.withColumn("species_code", F.upper(trim_whitespace("species")))
+    flagged = scale_slip_flags(coded, ["species_code"], "mass_g", factor)
+    return flagged.where("slip").select(
+        BAND,
+        "species",
+        "species_code",
+        "year",
+        "handling_date",
+        "colony",
+        "mass_g",
+        F.col("reference").alias("median_mass_g"),
+        "ratio",
+        F.col("suggested").alias("suggested_mass_g"),
+    )
