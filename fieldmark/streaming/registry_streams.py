@@ -6,7 +6,8 @@ deployment, a sample, a lab sex, an identity spelling). Facts are monotone:
 once true they stay true, so each one only has to be seen once, and Spark's
 streaming de-duplication keeps exactly that state. Repeated rows therefore
 change nothing, and the per-band answers equal the batch jobs over all rows
-received so far.
+received so far. A stateful aggregate per band follows the de-duplication, so
+each micro-batch emits only the bands it changed.
 """
 
 from __future__ import annotations
@@ -81,16 +82,6 @@ def read_logger_status(spark: SparkSession, output: str) -> DataFrame:
 
 # ---------------------------------------------------------------- incremental core table
 
-FACT_SCHEMA = T.StructType(
-    [
-        T.StructField(BAND, T.StringType()),
-        T.StructField("kind", T.StringType()),
-        T.StructField("v1", T.StringType()),
-        T.StructField("v2", T.StringType()),
-        T.StructField("v3", T.StringType()),
-        T.StructField("bucket", T.IntegerType()),
-    ]
-)
 CORE_SCHEMA = T.StructType(
     [
         T.StructField("species", T.StringType()),
@@ -104,7 +95,6 @@ CORE_SCHEMA = T.StructType(
         T.StructField("tagged", T.BooleanType()),
         T.StructField("n_tags", T.LongType()),
         T.StructField("tag_retrieval_needed", T.BooleanType()),
-        T.StructField("bucket", T.IntegerType()),
     ]
 )
 
@@ -144,63 +134,69 @@ def tagging_facts(tagging: DataFrame) -> DataFrame:
     )
 
 
-def with_bucket(df: DataFrame, buckets: int) -> DataFrame:
-    """Storage bucket of a band, so a batch rewrites and re-reads only the buckets it touches."""
-    return df.withColumn("bucket", F.pmod(F.xxhash64(F.col(BAND)), F.lit(buckets)).cast("int"))
+def registry_facts(banding: DataFrame, sex_results: DataFrame, tagging: DataFrame) -> DataFrame:
+    """Distinct (band, kind, v1, v2, v3) facts of the three logs; a repeated fact is dropped."""
+    facts = banding_facts(banding).unionByName(sex_facts(sex_results)).unionByName(tagging_facts(tagging))
+    return facts.dropDuplicates([BAND, "kind", "v1", "v2", "v3"])
 
 
-def core_from_facts(facts: DataFrame) -> DataFrame:
-    """The de-duplicated core bird table (plus ``bucket``) from per-band facts."""
+def band_state(facts: DataFrame) -> DataFrame:
+    """Per band (null band one group), the state the core rows are built from.
+
+    Each fact arrives once, so the state combines by OR for the flags, by
+    counting for logger ids, and by set union for identity spellings and lab
+    sexes (a handful of values per band, even for the unreadable-ring
+    placeholder). In a stream this is a stateful aggregate whose update output
+    is exactly the bands a micro-batch changed.
+    """
     k, v1 = F.col("kind"), F.col("v1")
-    key = F.struct(F.col(BAND)).alias("__k")
-    ids = facts.where(k == "id").select(key, F.col(BAND), "bucket", F.col("v1").alias("species"), F.col("v2").alias("prefix"), F.col("v3").alias("suffix")).distinct()
-    per_band = facts.groupBy(key).agg(
-        F.coalesce(F.bool_or((k == "blood") & (v1 == "true")), F.lit(False)).alias("blood_collected"),
-        F.coalesce(F.bool_or((k == "feather") & (v1 == "true")), F.lit(False)).alias("feather_collected"),
-        F.coalesce(F.bool_or((k == "fta") & (v1 == "true")), F.lit(False)).alias("fta_test"),
-        F.bool_or(k == "tagged").alias("__tagged"),
-        F.count_distinct(F.when((k == "tag"), v1)).alias("__n_tags"),
-        F.bool_or((k == "open") & (v1 == "true")).alias("__open"),
+    ident = F.struct(v1.alias("species"), F.col("v2").alias("prefix"), F.col("v3").alias("suffix"))
+    is_sex = k == "sex"
+    return facts.groupBy(F.struct(F.col(BAND)).alias("__k")).agg(
+        F.collect_set(F.when(k == "id", ident)).alias("ids"),
+        F.collect_set(F.when(is_sex, v1)).alias("sexes"),
+        F.bool_or(is_sex & v1.isNull()).alias("null_sex"),
+        F.bool_or((k == "blood") & (v1 == "true")).alias("blood"),
+        F.bool_or((k == "feather") & (v1 == "true")).alias("feather"),
+        F.bool_or((k == "fta") & (v1 == "true")).alias("fta"),
+        F.bool_or(k == "tagged").alias("tagged"),
+        F.count_if((k == "tag") & v1.isNotNull()).alias("n_tags"),
+        F.bool_or((k == "open") & (v1 == "true")).alias("open"),
+    )
+
+
+def core_rows(state: DataFrame) -> DataFrame:
+    """Core rows of each band in ``state``: one per identity spelling and lab sex, a
+    null sex when there is no result (or a result without a sex). Bands never
+    handled have no identity and give no rows; untagged bands get null logger columns."""
+    null_sex = F.array(F.lit(None).cast("string"))
+    sexes = (
+        F.when(F.size("sexes") == 0, null_sex)
+        .when(F.coalesce(F.col("null_sex"), F.lit(False)), F.concat("sexes", null_sex))
+        .otherwise(F.col("sexes"))
     )
-    tagged = F.col("__tagged")
-    per_band = per_band.select(
-        "__k",
-        "blood_collected",
-        "feather_collected",
-        "fta_test",
+    tagged = F.coalesce(F.col("tagged"), F.lit(False))
+    rows = state.select(
+        F.col(f"__k.{BAND}").alias(BAND),
+        F.explode("ids").alias("__id"),
+        F.explode(sexes).alias("sex"),
+        F.coalesce(F.col("blood"), F.lit(False)).alias("blood_collected"),
+        F.coalesce(F.col("feather"), F.lit(False)).alias("feather_collected"),
+        F.coalesce(F.col("fta"), F.lit(False)).alias("fta_test"),
         F.when(tagged, F.lit(True)).alias("tagged"),
-        F.when(tagged, F.col("__n_tags")).alias("n_tags"),
-        F.when(tagged, F.coalesce(F.col("__open"), F.lit(False))).alias("tag_retrieval_needed"),
+        F.when(tagged, F.col("n_tags")).alias("n_tags"),
+        F.when(tagged, F.coalesce(F.col("open"), F.lit(False))).alias("tag_retrieval_needed"),
+    )
+    return rows.select(
+        F.col("__id.species").alias("species"), BAND, F.col("__id.prefix").alias("prefix"), F.col("__id.suffix").alias("suffix"),
+        *CORE_COLUMNS[4:],
     )
-    sexes = facts.where((k == "sex") & F.col(BAND).isNotNull()).select(key, F.col("v1").alias("sex")).distinct()
-    rows = ids.join(per_band, "__k", "inner").join(sexes, "__k", "left")
-    return rows.select(*CORE_COLUMNS, "bucket")
-
 
-def apply_core_batch(spark: SparkSession, new_facts: DataFrame, batch_id: int, store: str) -> None:
-    """Merge one batch of new facts: store them, then rewrite the core rows of every
-    band they touch (all of that band's rows, replacing its previous ones).
 
-    Reads only earlier batches' facts in the touched buckets, so replaying batch
-    ``batch_id`` rewrites exactly the same rows.
-    """
-    facts_path, core_path = f"{store}/facts", f"{store}/core"
-    new_facts = new_facts.select(*[f.name for f in FACT_SCHEMA.fields]).persist()
-    write_changes(new_facts, facts_path, batch_id)
-    # At most ``buckets`` small integers reach the driver, to prune the stored facts by folder.
-    touched_buckets = [r.bucket for r in new_facts.select("bucket").distinct().collect()]
-    if not touched_buckets:
-        new_facts.unpersist()
-        return
-    touched = new_facts.select(F.struct(F.col(BAND)).alias("__k")).distinct()
-    history = (
-        read_changes(spark, facts_path, FACT_SCHEMA)
-        .where((F.col("batch_id") <= batch_id) & F.col("bucket").isin(touched_buckets))
-        .drop("batch_id")
-    )
-    relevant = history.withColumn("__k", F.struct(F.col(BAND))).join(touched, "__k", "left_semi").drop("__k")
-    write_changes(core_from_facts(relevant), core_path, batch_id)
-    new_facts.unpersist()
+def write_core_batch(changed: DataFrame, batch_id: int, store: str) -> None:
+    """Store the core rows of the bands one micro-batch changed under its batch id; a
+    replayed batch carries the same bands and state, so it rewrites identical rows."""
+    write_changes(core_rows(changed), f"{store}/core", batch_id)
 
 
 def start_core_table(
@@ -209,17 +205,19 @@ def start_core_table(
     tagging_stream: DataFrame,
     checkpoint: str,
     store: str,
-    buckets: int = 64,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Keep the de-duplicated core bird table under ``store`` current as the three logs arrive."""
-    facts = banding_facts(banding_stream).unionByName(sex_facts(sex_stream)).unionByName(tagging_facts(tagging_stream))
-    facts = with_bucket(facts, buckets).dropDuplicates([BAND, "kind", "v1", "v2", "v3"])
-    spark = banding_stream.sparkSession
+    """Keep the de-duplicated core bird table under ``store`` current as the three logs arrive.
+
+    Each micro-batch costs in proportion to its own rows: facts are
+    de-duplicated and folded into per-band state in the state store, and only
+    the changed bands' rows are written.
+    """
     writer = (
-        facts.writeStream.outputMode("append")
+        band_state(registry_facts(banding_stream, sex_stream, tagging_stream))
+        .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, batch_id: apply_core_batch(spark, df, batch_id, store))
+        .foreachBatch(lambda df, batch_id: write_core_batch(df, batch_id, store))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
