@@ -54,21 +54,11 @@ def nest_key() -> Column:
     return F.struct(*[F.col(c) for c in NEST_KEY])
 
 
-def nest_days(
-    obs: DataFrame, stages: StageCodes = StageCodes(), feathers: FeatherCodes = FeatherCodes(), with_types: bool = False
-) -> DataFrame:
-    """One row per (nest key struct, doy) with a boolean per code set seen that day.
-
-    With ``with_types`` also ``__types``: the distinct nest types written on the
-    nest's lines that day, as one-field structs so that a missing type is kept.
-    """
+def nest_days(obs: DataFrame, stages: StageCodes = StageCodes(), feathers: FeatherCodes = FeatherCodes()) -> DataFrame:
+    """One row per (nest key struct, doy) with a boolean per code set seen that day."""
     sets = {**stages.groups(), **{f"f_{k}": v for k, v in feathers.groups().items()}}
     aggs = [F.bool_or(F.col("stage").isin(list(codes))).alias(name) for name, codes in sets.items()]
-    cols = [nest_key().alias("nest"), "doy", "stage"]
-    if with_types:
-        cols.append(F.struct("nest_type").alias("__type"))
-        aggs.append(F.collect_set("__type").alias("__types"))
-    return obs.select(*cols).groupBy("nest", "doy").agg(*aggs)
+    return obs.select(nest_key().alias("nest"), "doy", "stage").groupBy("nest", "doy").agg(*aggs)
 
 
 def nest_measures(obs: DataFrame, stages: StageCodes = StageCodes(), feathers: FeatherCodes = FeatherCodes()) -> DataFrame:
@@ -97,14 +87,11 @@ def measures_from_days(days: DataFrame, feathers: FeatherCodes = FeatherCodes())
             inclusive_span(first_time_where(F.col(f"f_{g}"), doy), last_time_where(F.col(f"f_{g}"), doy)).alias(g)
             for g in feathers.groups()
         ],
-        *([F.array_distinct(F.flatten(F.collect_set("__types"))).alias("__types")] if "__types" in days.columns else []),
     )
     c = F.col
     dead = c("death_date").isNotNull()
-    carry = ["__types"] if "__types" in days.columns else []
     return agg.select(
         "nest",
-        *carry,
         *MILESTONE_COLUMNS[:-1],
         F.when(c("n_after_chick").isNull(), c("__u_after")).alias("u_after_chick"),
         "down",
@@ -112,7 +99,6 @@ def measures_from_days(days: DataFrame, feathers: FeatherCodes = FeatherCodes())
         "feathered",
     ).select(
         "nest",
-        *carry,
         *MILESTONE_COLUMNS,
         (c("c_first") - c("e_last")).alias("hatch_interval"),
         F.coalesce(c("ep_date").cast("double"), (c("e_last") + c("c_first")) / F.lit(2.0)).alias("hatch_date"),
@@ -176,8 +162,13 @@ def nest_summary(
     """One row per nest-season and nest type it was listed under: identity,
     milestones, hatch estimate, intervals, age bounds, plumage spans and the
     fledging-weight summary of the weighing group with equal year, species,
-    nest_id and plot (chamber ignored; nulls match nothing)."""
-    measures = measures_from_days(nest_days(obs, stages, feathers, with_types=True), feathers)
-    rows = measures.select("*", F.explode("__types.nest_type").alias("nest_type")).drop("__types")
-    rows = unpack_key(rows, NEST_KEY, "nest").withColumn("nest_unique", nest_unique())
+    nest_id and plot (chamber ignored; nulls match nothing).
+
+    The nest types are their own distinct (nest, type) aggregate joined to the
+    measures, so the milestone aggregates keep fixed-width buffers (a set of
+    types in them would force the slower object aggregate).
+    """
+    measures = measures_from_days(nest_days(obs, stages, feathers), feathers)
+    types = obs.select(nest_key().alias("nest"), "nest_type").distinct()
+    rows = unpack_key(measures.join(types, "nest", "inner"), NEST_KEY, "nest").withColumn("nest_unique", nest_unique())
     return rows.join(fledge, WEIGHT_KEY, "left").select(*SUMMARY_COLUMNS)
