@@ -42,28 +42,27 @@ def _cells(df: DataFrame, ids: list[str], layout: NestSheetLayout) -> DataFrame:
 
 
 def sheet_days(sheet: DataFrame, layout: NestSheetLayout = NestSheetLayout()) -> DataFrame:
-    """One row per sheet: ``labels``, ``doys`` and ``filled`` arrays indexed by visit
-    column, and ``rejected`` (an unreadable label above a filled cell).
-
-    A single aggregate over the wide lines, combined map-side: each sheet
-    contributes its label line's cells and a count of filled cells per column.
-    The checks are expressions over arrays of at most ``n_visits`` entries.
+    """One row per sheet with a label line: ``labels``, ``doys`` and ``filled`` arrays
+    indexed by visit column, and ``rejected`` (an unreadable label above a filled cell).
+
+    Two aggregates per sheet, both combined map-side: the label text over label
+    lines only (a text maximum needs a sort-based aggregate, so it sees one line
+    per sheet rather than every line), and a fixed-width count of filled cells
+    per column over the nest lines. The checks are expressions over arrays of at
+    most ``n_visits`` entries. A sheet without a label line has no day numbers
+    and is left out.
     """
     sid = layout.sheet_col
     line = F.col(layout.line_col)
-    is_label = line == layout.label_line
-    is_nest = line > layout.label_line
     vcols = layout.visit_columns()
-    aggs = []
-    for v in vcols:
-        aggs.append(F.max(F.when(is_label, F.col(v))).alias(f"__l_{v}"))
-        aggs.append(F.count_if(is_nest & ~is_blank(v)).alias(f"__f_{v}"))
-    per_sheet = sheet.groupBy(sid).agg(*aggs)
-    labels = F.array(*[F.col(f"__l_{v}") for v in vcols])
-    filled = F.array(*[F.col(f"__f_{v}") for v in vcols])
-    per_sheet = per_sheet.select(sid, labels.alias("labels"), filled.alias("filled"))
-    doys = F.transform("labels", lambda x: whole_number(x))
-    per_sheet = per_sheet.withColumn("doys", doys)
+    labels = sheet.where(line == layout.label_line).groupBy(sid).agg(*[F.max(v).alias(f"__l_{v}") for v in vcols])
+    counts = sheet.where(line > layout.label_line).groupBy(sid).agg(*[F.count_if(~is_blank(v)).alias(f"__f_{v}") for v in vcols])
+    per_sheet = labels.join(counts, sid, "left").select(
+        sid,
+        F.array(*[F.col(f"__l_{v}") for v in vcols]).alias("labels"),
+        F.array(*[F.coalesce(F.col(f"__f_{v}"), F.lit(0)) for v in vcols]).alias("filled"),
+    )
+    per_sheet = per_sheet.withColumn("doys", F.transform("labels", lambda x: whole_number(x)))
     cells = F.arrays_zip(F.col("labels").alias("label"), F.col("doys").alias("doy"), F.col("filled").alias("n"))
     rejected = F.exists(cells, lambda c: c["label"].isNotNull() & c["doy"].isNull() & (c["n"] > 0))
     return per_sheet.withColumn("rejected", rejected)
