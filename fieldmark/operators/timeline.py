@@ -67,20 +67,26 @@ def crossing_summary(
 ) -> DataFrame:
     """Per key from :func:`crossing_days` rows: reached flag, first crossing day,
     the value on that day and the peak. A crossing on an unknown day makes the
-    day and the value unknown."""
+    day and the value unknown.
+
+    Every buffer is fixed-width (the value at the crossing is ``min_by`` over
+    crossing days, each day one row), so this runs as a hash aggregate.
+    """
     hit = F.col("__hit")
+    hit_day = F.when(hit & F.col("__day").isNotNull(), F.col("__day"))
     per_key = per_day.groupBy(*keys).agg(
         F.bool_or(hit).alias(reached),
         F.bool_or(hit & F.col("__day").isNull()).alias("__undated"),
-        F.min(F.when(hit & F.col("__day").isNotNull(), F.struct(F.col("__day").alias("d"), F.col("__first").alias("v")))).alias("__fh"),
+        F.min(hit_day).alias("__fd"),
+        F.min_by("__first", hit_day).alias("__fv"),
         F.max("__max").alias(peak),
     )
     known = ~F.col("__undated")
     return per_key.select(
         *keys,
         reached,
-        F.when(known, F.col("__fh.d")).alias(first_day),
-        F.when(known, F.col("__fh.v")).alias(value_at),
+        F.when(known, F.col("__fd")).alias(first_day),
+        F.when(known, F.col("__fv")).alias(value_at),
         peak,
     )
 
