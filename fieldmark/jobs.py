@@ -169,6 +169,10 @@ def mass_typo_audit(spark: SparkSession, root: str) -> DataFrame:
     return ra.mass_typo_audit(_t(spark, root, "banding"))
 
 
+def morphometric_summary(spark: SparkSession, root: str) -> DataFrame:
+    return ra.morphometric_summary(_t(spark, root, "banding"))
+
+
 # ------------------------------------------------------------------ nests
 
 def nest_observations(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

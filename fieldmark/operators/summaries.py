@@ -77,7 +77,14 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_all([table_profile(df, name) for name, df in tables.items()])
 
 
-def scale_slip_flags(df: DataFrame, group_cols: Sequence[str], value: str, factor: float = 10.0, accuracy: int = 10000) -> DataFrame:
+def scale_slip_flags(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    value: str,
+    factor: float = 10.0,
+    accuracy: int = 10000,
+    keep_missing: bool = False,
+) -> DataFrame:
     """Rows with a non-null ``value``, flagged when it looks keyed in ``factor`` times too large.
 
     Each group (``group_cols``, null parts equal) gets an approximate median of
@@ -91,12 +98,16 @@ def scale_slip_flags(df: DataFrame, group_cols: Sequence[str], value: str, facto
     per task before the shuffle, so a group holding a large share of all rows
     is reduced map-side; the per-group side of the join back is one row per
     group and adaptive execution decides at run time whether to broadcast it.
+
+    With ``keep_missing`` rows without a value stay too, never flagged, so
+    other measurements of the same rows can be used alongside.
     """
-    rows = with_key(df.where(F.col(value).isNotNull()), group_cols, "__grp")
+    keyed = with_key(df, group_cols, "__grp")
+    rows = keyed.where(F.col(value).isNotNull())
     ref = rows.groupBy("__grp").agg(F.percentile_approx(value, 0.5, accuracy).cast("double").alias("reference"))
     v, r = F.col(value), F.col("reference")
     return (
-        rows.join(ref, "__grp", "inner")
+        (keyed.join(ref, "__grp", "left") if keep_missing else rows.join(ref, "__grp", "inner"))
         .drop("__grp")
         .withColumns(
             {

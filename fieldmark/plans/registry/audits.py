@@ -305,3 +305,36 @@ def mass_typo_audit(banding: DataFrame, factor: float = 10.0) -> DataFrame:
         "ratio",
         F.col("suggested").alias("suggested_mass_g"),
     )
+
+
+def morphometric_summary(banding: DataFrame, factor: float = 10.0) -> DataFrame:
+    """Per species code, age class and season: handlings and birds measured, and the
+    mean, standard deviation, minimum and maximum of mass and wing length.
+
+    Masses flagged by :func:`mass_typo_audit` are left out of the mass figures
+    and counted in ``n_mass_slips``; wing lengths of those handlings still
+    count. Statistics are per handling, so a bird handled often weighs more;
+    ``n_birds`` gives the distinct rings behind each row (the unreadable-ring
+    placeholder counts as one ring).
+    """
+    coded = banding.withColumns(
+        {"species_code": F.upper(trim_whitespace("species")), "age_class": blank_to_null("age_class")}
+    )
+    flagged = scale_slip_flags(coded, ["species_code"], "mass_g", factor, keep_missing=True)
+    mass = F.when(~F.col("slip"), F.col("mass_g"))
+    wing = F.col("wing_mm")
+    return flagged.groupBy("species_code", "age_class", "year").agg(
+        F.count(F.lit(1)).alias("n_handlings"),
+        F.count_distinct(blank_to_null(BAND)).alias("n_birds"),
+        F.count(mass).alias("n_mass"),
+        F.count_if(F.col("slip")).alias("n_mass_slips"),
+        F.avg(mass).alias("mean_mass_g"),
+        F.stddev_samp(mass).alias("sd_mass_g"),
+        F.min(mass).alias("min_mass_g"),
+        F.max(mass).alias("max_mass_g"),
+        F.count(wing).alias("n_wing"),
+        F.avg(wing).alias("mean_wing_mm"),
+        F.stddev_samp(wing).alias("sd_wing_mm"),
+        F.min(wing).alias("min_wing_mm"),
+        F.max(wing).alias("max_wing_mm"),
+    )

@@ -1,5 +1,5 @@
-"""Ten-fold entry slips in masses and chick weights: worked examples with odd rows,
-and the snapshots against an exact brute force."""
+"""Ten-fold entry slips in masses and chick weights, and morphometrics without them:
+worked examples with odd rows, and the snapshots against an exact brute force."""
 
 import math
 
@@ -112,3 +112,51 @@ def test_faked_crossing_agrees_with_brute_force(spark, data_dir):
     genuine = {key(r) for r in clean if r.row_seq not in slips and r.chick_weight >= 195.0}
     expected = {r.row_seq: r.chick_weight >= 195.0 and key(r) not in genuine for r in clean if r.row_seq in slips}
     assert {r.row_seq: r.fakes_crossing for r in typos.collect()} == expected
+
+
+def test_morphometric_summary_leaves_out_mass_slips(spark, tables):
+    root = tables(
+        banding=[
+            ("R1", "RAZO", None, None, 2020, None, "MAIN", None, None, "Adult", None, 700.0, 200.0),
+            ("R1", "razo", None, None, 2020, None, "MAIN", None, None, "Adult", None, 720.0, None),
+            ("R2", "RAZO", None, None, 2020, None, "MAIN", None, None, "Adult", None, 7000.0, 210.0),  # slip
+            ("R3", "RAZO", None, None, 2020, None, "MAIN", None, None, "", None, None, 190.0),
+            ("R4", "RAZO", None, None, 2021, None, "MAIN", None, None, "Adult", None, 680.0, None),
+            (None, "RAZO", None, None, 2020, None, "MAIN", None, None, "Adult", None, None, None),
+        ]
+    )
+    got = {(r.species_code, r.age_class, r.year): r for r in jobs.morphometric_summary(spark, root).collect()}
+    assert sorted(got, key=repr) == sorted([("RAZO", "Adult", 2020), ("RAZO", None, 2020), ("RAZO", "Adult", 2021)], key=repr)
+    a = got[("RAZO", "Adult", 2020)]
+    assert (a.n_handlings, a.n_birds, a.n_mass, a.n_mass_slips, a.n_wing) == (4, 2, 2, 1, 2)
+    assert (a.mean_mass_g, a.min_mass_g, a.max_mass_g) == (710.0, 700.0, 720.0)
+    assert a.mean_wing_mm == 205.0 and a.max_wing_mm == 210.0
+    blank_age = got[("RAZO", None, 2020)]
+    assert (blank_age.n_mass, blank_age.mean_mass_g, blank_age.n_wing) == (0, None, 1)
+    assert got[("RAZO", "Adult", 2021)].sd_mass_g is None
+
+
+def test_morphometric_summary_matches_exact_medians(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    con = duckdb.connect()
+    rows = con.execute(
+        f"""with b as (select *, upper(trim(species)) sc, nullif(age_class, '') ac from '{root}/banding.parquet'),
+        r as (select sc, quantile_disc(mass_g, 0.5) med from b where mass_g is not null group by sc),
+        f as (select b.*, coalesce(r.med > 0 and b.mass_g >= sqrt(10) * r.med, false) slip,
+                     coalesce(abs(b.mass_g / r.med / sqrt(10) - 1) < 0.02, false) near
+              from b left join r on b.sc is not distinct from r.sc)
+        select sc, ac, year, count(*), count(distinct nullif(band_number, '')),
+               count(case when not slip then mass_g end), count_if(slip),
+               avg(case when not slip then mass_g end), stddev_samp(case when not slip then mass_g end),
+               avg(wing_mm), bool_or(near)
+        from f group by all"""
+    ).fetchall()
+    got = {(r.species_code, r.age_class, r.year): r for r in jobs.morphometric_summary(spark, root).collect()}
+    assert set(got) == {(sc, ac, y) for sc, ac, y, *_ in rows}
+    for sc, ac, y, n, birds, n_mass, slips, mean, sd, wing, near in rows:
+        if near:
+            continue
+        g = got[(sc, ac, y)]
+        assert (g.n_handlings, g.n_birds, g.n_mass, g.n_mass_slips) == (n, birds, n_mass, slips)
+        for a, b in ((g.mean_mass_g, mean), (g.sd_mass_g, sd), (g.mean_wing_mm, wing)):
+            assert (a is None and b is None) or abs(a - b) <= 1e-9 * max(1.0, abs(b))
