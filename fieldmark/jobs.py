@@ -10,7 +10,6 @@ shared folder (``spark.checkpoint.dir``) and return the stored table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fieldmark.config import Thresholds
 from fieldmark.operators.clean import write_with_quarantine
