@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fieldmark.functions.text import blank_to_null, is_blank
 from fieldmark.plans.registry.core import BAND, CORE_COLUMNS
-from fieldmark.streaming.changelog import latest_by_key, read_changes, write_changes
+from fieldmark.streaming.changelog import latest_batch_rows, latest_by_key, read_changes, write_changes
 
 LOGGER_STATE_SCHEMA = T.StructType(
     [
@@ -225,7 +225,4 @@ def start_core_table(
 
 def read_core_table(spark: SparkSession, store: str) -> DataFrame:
     """The current core table: for each band, the rows written by its latest batch."""
-    core = read_changes(spark, f"{store}/core", CORE_SCHEMA)
-    key = F.struct(F.col(BAND))
-    latest = core.groupBy(key.alias("__k")).agg(F.max("batch_id").alias("batch_id"))
-    return core.withColumn("__k", key).join(latest, ["__k", "batch_id"], "inner").select(*CORE_COLUMNS)
+    return latest_batch_rows(read_changes(spark, f"{store}/core", CORE_SCHEMA), [BAND]).select(*CORE_COLUMNS)
