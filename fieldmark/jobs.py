@@ -195,6 +195,10 @@ def chick_weight_typos(spark: SparkSession, root: str) -> DataFrame:
     return wt.chick_weight_typos(_clean_weights(spark, root))
 
 
+def chick_growth_rates(spark: SparkSession, root: str) -> DataFrame:
+    return wt.chick_growth_rates(_clean_weights(spark, root))
+
+
 def weight_date_audit(spark: SparkSession, root: str) -> DataFrame:
     return wt.weight_date_audit(_t(spark, root, "chick_weights"))
 

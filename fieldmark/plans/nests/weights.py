@@ -1,5 +1,5 @@
-"""Chick weighings: date parsing, the excluded cohort, the fledging-weight summary
-and weighings keyed in ten times too large."""
+"""Chick weighings: date parsing, the excluded cohort, the fledging-weight summary,
+weighings keyed in ten times too large, and growth rates without them."""
 
 from __future__ import annotations
 
@@ -98,3 +98,30 @@ def chick_weight_typos(
             "fakes_crossing",
         )
     )
+
+
+def chick_growth_rates(clean: DataFrame, factor: float = 10.0) -> DataFrame:
+    """Per weighing group (year, species, nest_id, plot as stored, nulls equal): the
+    least-squares growth rate of chick weight in grams per day, its intercept
+    and r2, over dated weighings without ten-fold slips (see
+    :func:`chick_weight_typos`); also weighings used, slips left out, first and
+    last day weighed and the peak weight.
+
+    Regression sums are fixed-width partial aggregates, so a group holding a
+    large share of all weighings is reduced in every task before it moves. The
+    rate is null with fewer than two distinct days.
+    """
+    coded = clean.withColumn("species_code", F.upper(trim_whitespace("species")))
+    flagged = scale_slip_flags(coded, ["year", "species_code"], "chick_weight", factor)
+    used = ~F.col("slip") & F.col("doy").isNotNull()
+    y, x = F.when(used, F.col("chick_weight")), F.when(used, F.col("doy").cast("double"))
+    return flagged.groupBy(*WEIGHT_KEY).agg(
+        F.regr_count(y, x).alias("n_weighings"),
+        F.count_if(F.col("slip")).alias("n_slips"),
+        F.min(F.when(used, F.col("doy"))).alias("first_day"),
+        F.max(F.when(used, F.col("doy"))).alias("last_day"),
+        F.max(y).alias("peak_weight"),
+        F.regr_slope(y, x).alias("growth_g_per_day"),
+        F.regr_intercept(y, x).alias("intercept_g"),
+        F.regr_r2(y, x).alias("r2"),
+    )

@@ -1,4 +1,4 @@
-"""Ten-fold entry slips in masses and chick weights, and morphometrics without them:
+"""Ten-fold entry slips in masses and chick weights, and morphometrics and growth rates without them:
 worked examples with odd rows, and the snapshots against an exact brute force."""
 
 import math
@@ -160,3 +160,62 @@ def test_morphometric_summary_matches_exact_medians(spark, data_dir):
         assert (g.n_handlings, g.n_birds, g.n_mass, g.n_mass_slips) == (n, birds, n_mass, slips)
         for a, b in ((g.mean_mass_g, mean), (g.sd_mass_g, sd), (g.mean_wing_mm, wing)):
             assert (a is None and b is None) or abs(a - b) <= 1e-9 * max(1.0, abs(b))
+
+
+def test_chick_growth_rates_without_slips(spark, tables):
+    # Season median over 100, 120, 140, 160, 180, 1600 is 140; 1600 is a slip.
+    root = tables(
+        chick_weights=[
+            (1, 2020, "RAZO", "n1", "MAIN", "A", "7/1/20", 100.0),
+            (2, 2020, "RAZO", "n1", "MAIN", "A", "7/3/20", 120.0),
+            (3, 2020, "RAZO", "n1", "MAIN", "B", "7/5/20", 140.0),  # chamber ignored: same group
+            (4, 2020, "RAZO", "n1", "MAIN", "A", "7/7/20", 1600.0),  # slip, left out
+            (5, 2020, "RAZO", "n1", "MAIN", "A", "n/a", 160.0),  # no date: not used
+            (6, 2020, "RAZO", None, "MAIN", None, "7/2/20", 180.0),  # one day only: no rate
+            (7, 2020, "RAZO", "n2", "MAIN", "A", "7/2/20", None),  # no weight: no row for n2
+        ]
+    )
+    got = {r.nest_id: r for r in jobs.chick_growth_rates(spark, root).collect()}
+    assert set(got) == {"n1", None}
+    n1 = got["n1"]
+    assert (n1.n_weighings, n1.n_slips, n1.peak_weight) == (3, 1, 140.0)
+    assert abs(n1.growth_g_per_day - 10.0) < 1e-9 and abs(n1.r2 - 1.0) < 1e-9
+    assert got[None].n_weighings == 1 and got[None].growth_g_per_day is None
+
+
+def test_chick_growth_rates_match_exact_medians(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    con = duckdb.connect()
+    rows = con.execute(
+        f"""with b as (select * from '{root}/chick_weights.parquet'
+              where chick_weight is not null and not (species = 'RAZO' and year = 2019)),
+        p as (select *, upper(trim(species)) sc from b),
+        r as (select year, sc, quantile_disc(chick_weight, 0.5) med from p group by all),
+        f as (select p.*, coalesce(r.med > 0 and chick_weight >= sqrt(10) * r.med, false) slip,
+                 coalesce(abs(chick_weight / r.med / sqrt(10) - 1) < 0.02, false) near
+              from p join r on p.year is not distinct from r.year and p.sc is not distinct from r.sc)
+        select year, species, nest_id, plot, count_if(slip), bool_or(near) from f group by all"""
+    ).fetchall()
+    got = {(r.year, r.species, r.nest_id, r.plot): r for r in jobs.chick_growth_rates(spark, root).collect()}
+    assert set(got) == {tuple(r[:4]) for r in rows}
+    for year, species, nest_id, plot, slips, near in rows:
+        if not near:
+            assert got[(year, species, nest_id, plot)].n_slips == slips
+    # The rate equals a least-squares fit over the weighings the job used.
+    clean = jobs.clean_weights(spark, root).where("chick_weight IS NOT NULL AND doy IS NOT NULL").collect()
+    slips = {r.row_seq for r in jobs.chick_weight_typos(spark, root).collect()}
+    groups = {}
+    for r in clean:
+        if r.row_seq not in slips:
+            groups.setdefault((r.year, r.species, r.nest_id, r.plot), []).append((float(r.doy), r.chick_weight))
+    for key, pts in groups.items():
+        g = got[key]
+        assert g.n_weighings == len(pts)
+        xs = [p[0] for p in pts]
+        mx, my = sum(xs) / len(pts), sum(p[1] for p in pts) / len(pts)
+        sxx = sum((x - mx) ** 2 for x in xs)
+        if sxx == 0:
+            assert g.growth_g_per_day is None
+        else:
+            slope = sum((x - mx) * (y - my) for x, y in pts) / sxx
+            assert abs(g.growth_g_per_day - slope) <= 1e-6 * max(1.0, abs(slope)), key
