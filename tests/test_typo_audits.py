@@ -31,6 +31,13 @@ def test_slip_flags_on_built_rows(spark):
     assert not got[("solo", 900.0)][0]
 
 
+def test_slip_flags_can_keep_rows_without_a_value(spark):
+    rows = [("a", 10.0, 1), ("a", 11.0, 2), ("a", 110.0, 3), ("a", None, 4), ("b", None, 5), (None, None, 6)]
+    df = spark.createDataFrame(rows, "g string, v double, id int")
+    got = {r.id: (r.slip, r.reference) for r in scale_slip_flags(df, ["g"], "v", keep_missing=True).collect()}
+    assert got == {1: (False, 11.0), 2: (False, 11.0), 3: (True, 11.0), 4: (False, 11.0), 5: (False, None), 6: (False, None)}
+
+
 def test_mass_typos_share_a_median_across_spellings(spark, tables):
     root = tables(
         banding=[
