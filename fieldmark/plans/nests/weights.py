@@ -3,6 +3,8 @@ weighings keyed in ten times too large, and growth rates without them."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from fieldmark.functions.text import trim_whitespace
 from fieldmark.operators.clean import exclude_cohort
 from fieldmark.operators.joins import with_key
 from fieldmark.operators.summaries import scale_slip_flags
-from fieldmark.operators.timeline import any_match, first_crossing
+from fieldmark.operators.timeline import first_crossing
 
 WEIGHT_KEY = ["year", "species", "nest_id", "plot"]
 CLEAN_COLUMNS = ["row_seq", "year", "species", "nest_id", "plot", "chamber", "date", "doy", "chick_weight"]
@@ -79,13 +81,20 @@ def chick_weight_typos(
     group would not have reached the fledging weight.
     """
     coded = clean.withColumn("species_code", F.upper(trim_whitespace("species")))
-    flagged = with_key(scale_slip_flags(coded, ["year", "species_code"], "chick_weight", factor), WEIGHT_KEY, "__nest")
-    reaches = F.col("chick_weight") >= F.lit(threshold)
-    genuine = flagged.groupBy("__nest").agg(any_match(~F.col("slip") & reaches).alias("__genuine"))
+    slips = with_key(scale_slip_flags(coded, ["year", "species_code"], "chick_weight", factor).where("slip"), WEIGHT_KEY, "__nest")
+    # All weighings of a group share one season reference, and every flagged
+    # weight is larger than every unflagged one, so an unflagged weighing
+    # reaches the threshold exactly when the group's smallest weighing that
+    # reaches it is under the cut. That minimum needs no reference join.
+    weight = F.col("chick_weight")
+    reaches = weight >= F.lit(threshold)
+    smallest = (
+        with_key(clean.where(reaches), WEIGHT_KEY, "__nest").groupBy("__nest").agg(F.min("chick_weight").alias("__min_reach"))
+    )
+    genuine = F.col("__min_reach") < F.lit(math.sqrt(factor)) * F.col("reference")
     return (
-        flagged.where("slip")
-        .join(genuine, "__nest", "left")
-        .withColumn("fakes_crossing", reaches & ~F.coalesce(F.col("__genuine"), F.lit(False)))
+        slips.join(smallest, "__nest", "left")
+        .withColumn("fakes_crossing", reaches & ~F.coalesce(genuine, F.lit(False)))
         .select(
             "row_seq",
             *WEIGHT_KEY,
