@@ -34,7 +34,7 @@ def fresh_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of each group of near-duplicates the document with the least id; documents without an id stay."""
     copies = near_duplicates(docs, shingle_words=3).where("doc_id != component_id")
-    return docs.join(stored(copies.select("doc_id").distinct()), "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(stored(copies.select("doc_id").distinct()).hint("merge"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -118,12 +118,12 @@ def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """
     docs = read_table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     links = stored(_next_ids(docs))
-    heads = docs.join(links.withColumnRenamed("doc_id", "asker"), F.col("doc_id") == F.col("next_id"))
+    heads = docs.join(links.withColumnRenamed("doc_id", "asker").hint("merge"), F.col("doc_id") == F.col("next_id"))
     heads = heads.select("asker", F.col("text").alias("next_text"))
     n = F.char_length("text")
     third = F.floor(n / 3).cast("int")
     edited = F.concat(F.left("text", n - third), F.left(F.coalesce("next_text", F.lit("")), third))
-    rows = docs.join(heads, F.col("doc_id") == F.col("asker"), "left").select(
+    rows = docs.join(heads.hint("merge"), F.col("doc_id") == F.col("asker"), "left").select(
         "doc_id",
         n.cast("long").alias("n_chars"),
         F.sha2(edited, 256).alias("edited_sha256"),

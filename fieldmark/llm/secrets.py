@@ -121,7 +121,7 @@ def find_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = BASE_RULES + M
     """
     postings = _postings(docs, rules).groupBy("text_key").agg(F.collect_list("gram").alias("grams"))
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.xxhash64("text").alias("key"))
-    texts = texts.join(stored(postings), F.col("key") == F.col("text_key"), "left")
+    texts = texts.join(stored(postings).hint("merge"), F.col("key") == F.col("text_key"), "left")
     none = F.array().cast("array<struct<start: int, rank: int, end: int, kind: string>>")
     found = [
         F.when(_answers(trigram_query(r.pattern), F.col("grams")) & F.col("text").rlike(r.pattern), _spans(F.col("text"), r, n)).otherwise(none)

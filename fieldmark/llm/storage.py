@@ -19,6 +19,9 @@ def stored(df: DataFrame) -> DataFrame:
     work before it. It also gives joins the table's real size, by which Spark
     decides on a broadcast, and an exchange of its own for each side, without
     which hot keys cannot be split.
+
+    Where the other side holds whole texts, callers ask for a merge join: a job
+    then has one plan, and one need for memory and disk per row, at every size.
     """
     path = new_run_dir(df.sparkSession, "llm")
     df.write.parquet(path)
