@@ -97,7 +97,7 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     runs = stored(runs.select(F.struct(*KEY).alias("key"), "runs"))
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
     key = F.struct(F.col("row.doc_id").alias("doc_id"), F.xxhash64("row.text").alias("copy"))
-    joined = rows.join(runs, key == F.col("key"), "left")
+    joined = rows.join(runs.hint("merge"), key == F.col("key"), "left")
     text = F.when(F.col("runs").isNull(), F.col("row.text")).otherwise(_kept(F.col("row.text"), F.col("runs")))
     columns = [text.alias("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns if c != "removed"]
     return joined.select(*columns, F.col("runs").alias("removed"))
