@@ -9,6 +9,7 @@ dealt to the places made for their lengths.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -42,6 +43,12 @@ class WordTokens(dict):
         return b"".join([self[word] for word in (text or "").replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") if word])
 
 
+@lru_cache(maxsize=1)
+def _words_of(tokenizer: str) -> WordTokens:
+    """One table of words for all tasks of a worker process."""
+    return WordTokens(Tokenizer.from_str(tokenizer))
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:
     """(doc_id, piece, start, length, ids_crc32): each text's ids and ``end_id``, cut every ``capacity`` ids.
 
@@ -52,7 +59,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) ->
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches):
-        words = WordTokens(Tokenizer.from_str(shared.value))
+        words = _words_of(shared.value)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
