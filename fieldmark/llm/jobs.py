@@ -116,20 +116,24 @@ def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     (doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited, near_next). The
     other document is the one with the next smaller id, and for the last the first.
     """
-    docs = read_table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    links = stored(_next_ids(docs))
-    heads = docs.join(links.withColumnRenamed("doc_id", "asker").hint("merge"), F.col("doc_id") == F.col("next_id"))
-    heads = heads.select("asker", F.col("text").alias("next_text"))
-    n = F.char_length("text")
+    docs = read_table(spark, folder, "documents")
+    n = F.char_length(F.coalesce("text", F.lit("")))
+    thirds = docs.groupBy("doc_id").agg(F.max(F.floor(n / 3)).cast("int").alias("third"))
+    links = stored(_next_ids(docs).join(thirds, "doc_id").select(F.struct("next_id").alias("giver"), F.struct("doc_id").alias("asker"), "third"))
+    # Both joins take the texts by the same key, so that Spark shuffles them once.
+    texts = docs.select(F.struct("doc_id").alias("key"), F.coalesce("text", F.lit("")).alias("text"))
+    heads = texts.join(links.hint("merge"), F.col("key") == F.col("giver")).select(
+        "asker", F.left("text", "third").alias("head"), multiset_hash.fingerprint(F.col("text")).alias("next")
+    )
     third = F.floor(n / 3).cast("int")
-    edited = F.concat(F.left("text", n - third), F.left(F.coalesce("next_text", F.lit("")), third))
-    rows = docs.join(heads.hint("merge"), F.col("doc_id") == F.col("asker"), "left").select(
-        "doc_id",
+    edited = F.concat(F.left("text", n - third), F.left(F.coalesce("head", F.lit("")), third))
+    rows = texts.join(heads.hint("merge"), F.col("key") == F.col("asker"), "left").select(
+        "key.doc_id",
         n.cast("long").alias("n_chars"),
         F.sha2(edited, 256).alias("edited_sha256"),
         multiset_hash.fingerprint(F.col("text")).alias("own"),
         multiset_hash.fingerprint(edited).alias("edited"),
-        multiset_hash.fingerprint(F.col("next_text")).alias("next"),
+        F.coalesce("next", multiset_hash.fingerprint(F.lit(""))).alias("next"),
     )
     return rows.select(
         "doc_id",

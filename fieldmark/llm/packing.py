@@ -26,16 +26,26 @@ PIECE = "piece int, start long, length long, ids_crc32 long"
 
 
 class WordTokens(dict):
-    """Token ids, as little-endian 32-bit numbers, of words that hold no ASCII white space."""
+    """Token ids, as little-endian 32-bit numbers, of words that hold no ASCII white space.
+
+    For tokenizers that lower-case letter by letter (so all but the final sigma
+    can be lower-cased first) and part letters and digits from stops.
+    """
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
         self.tokenizer = tokenizer
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= 500_000:
+        if len(self) >= 1_000_000:
             self.clear()
-        self[word] = ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        if word[-1] in ".," and word[-2:-1].isalnum():
+            ids = self[word[:-1]] + self[word[-1]]
+        elif word.isalpha() and word != word.lower() and "Σ" not in word:
+            ids = self[word.lower()]
+        else:
+            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        self[word] = ids
         return ids
 
     def encode(self, text: str | None) -> bytes:
