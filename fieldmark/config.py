@@ -83,6 +83,11 @@ class NestSheetLayout:
     not_used_type: str = "Not Used"
     plot_aliases: dict[str, str] = field(default_factory=lambda: dict(PLOT_ALIASES))
 
+    def visits_in(self, columns: list[str]) -> list[str]:
+        """The visit columns among ``columns``, in sheet order, however many there are."""
+        numbered = [c for c in columns if c.startswith(self.visit_prefix) and c[len(self.visit_prefix) :].isdigit()]
+        return sorted(numbered, key=lambda c: int(c[len(self.visit_prefix) :]))
+
     def visit_columns(self) -> list[str]:
         return [f"{self.visit_prefix}{i:02d}" for i in range(1, self.n_visits + 1)]
 
@@ -107,7 +112,7 @@ class Thresholds:
     min_duration / reasonable_duration: chick-rearing days for the age rules;
     fe_duration / f_duration: strong plumage evidence (featheremerge >= fe,
     feathered <= f); weak_fe / weak_f: weak plumage evidence in the
-    'Aspiring Fledger' rule; fail_age: a chick seen for fewer days fails;
+    'Aspiring Fledger' rule; a chick seen for fewer than reasonable_duration days fails;
     fledge_weight: grams a chick must reach.
     """
 
@@ -117,7 +122,6 @@ class Thresholds:
     f_duration: int = 6
     weak_fe: int = 6
     weak_f: int = 10
-    fail_age: int = 13
     fledge_weight: float = 195.0
 
 

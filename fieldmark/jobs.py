@@ -2,9 +2,11 @@
 monitoring logs as parquet tables (``banding``, ``sex_results``, ``tagging``,
 ``nest_sheet``, ``chick_weights``, and ``events`` for the generic timeline jobs).
 
-Every function returns a lazy DataFrame; nothing is collected to the driver.
-Ingest jobs also write their clean table and quarantine under the session's
-shared folder (``spark.checkpoint.dir``) and return the stored table.
+Nothing is collected to the driver. Ingest jobs write their clean table and
+quarantine, and the jobs of the core bird table, the retrieval lists and the nest
+classification write headed CSV, to ``out_dir`` or a new folder under the session's
+shared folder (``spark.checkpoint.dir``); they return the stored table. All others
+return a lazy DataFrame.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from fieldmark.plans.nests import weights as wt
 from fieldmark.plans.registry import audits as ra
 from fieldmark.plans.registry import core as rc
 from fieldmark.session import new_run_dir
+from fieldmark.sources.csv import read_csv, write_csv
 from fieldmark.sources.tables import read_table
 
 MONITORING_TABLES = ["banding", "sex_results", "tagging", "nest_sheet", "chick_weights"]
@@ -49,21 +52,26 @@ def _summary(spark: SparkSession, root: str, fledge_weight: float = Thresholds()
     return ms.nest_summary(_observations(spark, root), fledge)
 
 
+def _written(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as headed CSV, replacing the previous output, and return the stored rows."""
+    write_csv(df, path)
+    return read_csv(df.sparkSession, path, schema=df.schema)
+
+
 # ------------------------------------------------------------------ registry
 
 def banding_ingest(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Write the clean handling table and its quarantine in one pass; return the clean table."""
     out = out_dir or new_run_dir(spark, "banding_ingest")
-    parts = write_with_quarantine(rc.banding_with_reason(_t(spark, root, "banding")), out)
-    return spark.read.parquet(parts["clean"]).select(*_t(spark, root, "banding").columns)
+    return write_with_quarantine(rc.banding_with_reason(_t(spark, root, "banding")), out).select(*_t(spark, root, "banding").columns)
 
 
 def tagging_ingest(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Write the clean deployment table (keyed by band_number) and its quarantine; return the clean table."""
     out = out_dir or new_run_dir(spark, "tagging_ingest")
-    parts = write_with_quarantine(rc.tagging_with_reason(_t(spark, root, "tagging")), out)
+    clean = write_with_quarantine(rc.tagging_with_reason(_t(spark, root, "tagging")), out)
     cols = ["band_number" if c == "band" else c for c in _t(spark, root, "tagging").columns]
-    return spark.read.parquet(parts["clean"]).select(*cols)
+    return clean.select(*cols)
 
 
 def resolve_sex(spark: SparkSession, root: str) -> DataFrame:
@@ -83,20 +91,23 @@ def tag_status(spark: SparkSession, root: str) -> DataFrame:
     return rc.tag_status(_t(spark, root, "tagging"))
 
 
-def core_bird_table(spark: SparkSession, root: str) -> DataFrame:
-    return rc.core_bird_table(*_registry(spark, root))
+def core_bird_table(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    out = out_dir or new_run_dir(spark, "core_bird_table")
+    return _written(rc.core_bird_table(*_registry(spark, root)), out)
 
 
 def core_bird_table_distinct(spark: SparkSession, root: str) -> DataFrame:
     return rc.core_bird_table_distinct(*_registry(spark, root))
 
 
-def tags_to_retrieve(spark: SparkSession, root: str) -> DataFrame:
-    return rc.tags_to_retrieve(*_registry(spark, root))
+def tags_to_retrieve(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    out = out_dir or new_run_dir(spark, "tags_to_retrieve")
+    return _written(rc.tags_to_retrieve(*_registry(spark, root)), out)
 
 
-def tags_to_retrieve_distinct(spark: SparkSession, root: str) -> DataFrame:
-    return rc.tags_to_retrieve_distinct(*_registry(spark, root))
+def tags_to_retrieve_distinct(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    out = out_dir or new_run_dir(spark, "tags_to_retrieve_distinct")
+    return _written(rc.tags_to_retrieve_distinct(*_registry(spark, root)), out)
 
 
 def birds_needing_sex_results(spark: SparkSession, root: str) -> DataFrame:
@@ -243,8 +254,11 @@ def failure_flags(spark: SparkSession, root: str) -> DataFrame:
     return oc.failure_flags(_summary(spark, root)).select(*oc.NEST_ROW_KEY, *oc.FLAG_COLUMNS)
 
 
-def nest_success(spark: SparkSession, root: str) -> DataFrame:
-    return oc.nest_success(_summary(spark, root))
+def nest_success(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write the quarantine of rejected sheets and the classification; return the stored classification."""
+    out = out_dir or new_run_dir(spark, "nest_success")
+    sh.rejected_sheets(_t(spark, root, "nest_sheet")).write.mode("overwrite").parquet(f"{out}/rejected_sheets")
+    return _written(oc.nest_success(_summary(spark, root)), f"{out}/nest_success")
 
 
 def classify_with_thresholds(spark: SparkSession, root: str, thresholds: Thresholds = Thresholds()) -> DataFrame:

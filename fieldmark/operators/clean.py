@@ -57,11 +57,13 @@ def tag_quarantine(df: DataFrame, key: str, reason_col: str = "quarantine_reason
     return df.withColumn(reason_col, reason)
 
 
-def write_with_quarantine(df: DataFrame, path: str, reason_col: str = "quarantine_reason") -> dict[str, str]:
-    """Write clean and quarantined rows in one pass, as ``part=clean`` and ``part=quarantine``.
+def write_with_quarantine(df: DataFrame, path: str, reason_col: str = "quarantine_reason") -> DataFrame:
+    """Write clean and quarantined rows in one pass, as ``part=clean`` and ``part=quarantine``; return the stored clean rows.
 
     One scan feeds both folders; every input row lands in exactly one of them.
+    Both replace those of an earlier run, also where this run has no such rows.
     """
     parted = df.withColumn("part", F.when(F.col(reason_col).isNull(), F.lit("clean")).otherwise(F.lit("quarantine")))
-    parted.write.mode("overwrite").partitionBy("part").parquet(path)
-    return {"clean": f"{path}/part=clean", "quarantine": f"{path}/part=quarantine"}
+    parted.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("part").parquet(path)
+    stored = df.sparkSession.read.schema(parted.schema).parquet(path)
+    return stored.where(F.col("part") == "clean").drop("part")

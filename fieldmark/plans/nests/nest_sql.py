@@ -203,10 +203,10 @@ def classification_cte(t: Thresholds) -> str:
 classified AS (
   SELECT *,
     death_date IS NOT NULL AS fail_death,
-    c_min_age < {t.fail_age} AS fail_age,
+    c_min_age < {t.reasonable_duration} AS fail_age,
     featheremerge IS NULL AND feathered IS NULL AS fail_feather_missing,
     CASE
-      WHEN death_date IS NOT NULL OR c_min_age < {t.fail_age} OR (featheremerge IS NULL AND feathered IS NULL) THEN 'Unsuccessful'
+      WHEN death_date IS NOT NULL OR c_min_age < {t.reasonable_duration} OR (featheremerge IS NULL AND feathered IS NULL) THEN 'Unsuccessful'
       WHEN n_after_chick IS NOT NULL AND c_min_age >= {t.min_duration} AND feathered IS NOT NULL AND ever_fledged_weight THEN 'Almost certainly successful'
       WHEN {left} AND c_min_age >= {t.min_duration} AND feathered IS NOT NULL AND ever_fledged_weight IS NULL THEN 'Most likely successful'
       WHEN {left} AND c_min_age >= {t.min_duration} AND (ever_fledged_weight OR {plumage}) THEN 'Probably successful'

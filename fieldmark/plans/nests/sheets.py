@@ -4,7 +4,7 @@ A sheet's first line holds, under each visit column ``vNN``, the day of year of
 that visit. Each sheet is reduced to one row of day labels and filled-cell
 counts, which is joined back to the nest lines by sheet id instead of relying
 on file order, so any number of sheets with different visit days load in one
-job. A sheet with a non-numeric label above a filled cell is rejected whole; a
+job. A sheet with a missing or non-numeric label above a filled cell is rejected whole; a
 non-numeric label above empty cells only drops that column.
 """
 
@@ -38,7 +38,7 @@ OBSERVATION_COLUMNS = [
 
 
 def _cells(df: DataFrame, ids: list[str], layout: NestSheetLayout) -> DataFrame:
-    return wide_to_long(df, ids, layout.visit_columns(), value_col="cell", position_col="visit")
+    return wide_to_long(df, ids, layout.visits_in(df.columns), value_col="cell", position_col="visit")
 
 
 def sheet_days(sheet: DataFrame, layout: NestSheetLayout = NestSheetLayout()) -> DataFrame:
@@ -54,7 +54,7 @@ def sheet_days(sheet: DataFrame, layout: NestSheetLayout = NestSheetLayout()) ->
     """
     sid = layout.sheet_col
     line = F.col(layout.line_col)
-    vcols = layout.visit_columns()
+    vcols = layout.visits_in(sheet.columns)
     labels = sheet.where(line == layout.label_line).groupBy(sid).agg(*[F.max(v).alias(f"__l_{v}") for v in vcols])
     counts = sheet.where(line > layout.label_line).groupBy(sid).agg(*[F.count_if(~is_blank(v)).alias(f"__f_{v}") for v in vcols])
     per_sheet = labels.join(counts, sid, "left").select(
@@ -64,7 +64,7 @@ def sheet_days(sheet: DataFrame, layout: NestSheetLayout = NestSheetLayout()) ->
     )
     per_sheet = per_sheet.withColumn("doys", F.transform("labels", lambda x: whole_number(x)))
     cells = F.arrays_zip(F.col("labels").alias("label"), F.col("doys").alias("doy"), F.col("filled").alias("n"))
-    rejected = F.exists(cells, lambda c: c["label"].isNotNull() & c["doy"].isNull() & (c["n"] > 0))
+    rejected = F.exists(cells, lambda c: c["doy"].isNull() & (c["n"] > 0))
     return per_sheet.withColumn("rejected", rejected)
 
 
@@ -81,7 +81,7 @@ def sheet_day_labels(sheet: DataFrame, layout: NestSheetLayout = NestSheetLayout
     entries = F.arrays_zip(
         F.col("labels").alias("label"), F.col("doys").alias("doy"), F.col("filled").alias("n_filled"), repeats.alias("same")
     )
-    rows = days.select(sid, F.posexplode(entries).alias("pos", "e")).where(F.col("e.label").isNotNull())
+    rows = days.select(sid, F.posexplode(entries).alias("pos", "e")).where(F.col("e.label").isNotNull() | (F.col("e.n_filled") > 0))
     doy, n = F.col("e.doy"), F.col("e.n_filled")
     status = (
         F.when(doy.isNull() & (n > 0), F.lit("rejected"))
@@ -142,7 +142,7 @@ def nest_observations(sheet: DataFrame, layout: NestSheetLayout = NestSheetLayou
     lines = nest_lines(sheet, layout)
     days = sheet_days(sheet, layout).where(~F.col("rejected")).select(sid, "doys")
     ids = [sid, layout.line_col, "year", "species", "plot", "nest_id", "chamber", "nest_type"]
-    dated = lines.select(*ids, *layout.visit_columns()).join(days, sid, "inner")
+    dated = lines.select(*ids, *layout.visits_in(lines.columns)).join(days, sid, "inner")
     cells = _cells(dated, [*ids, "doys"], layout).where(~is_blank("cell"))
     obs = cells.withColumn("doy", F.element_at("doys", F.col("visit"))).where(F.col("doy").isNotNull())
     return obs.select(

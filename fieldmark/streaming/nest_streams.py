@@ -110,10 +110,11 @@ def sheet_cell_state(
         sid,
         F.when(is_label, F.lit("label")).otherwise(F.lit("cell")).alias("kind"),
         F.when(usable, nest).alias("nest"),
-        *layout.visit_columns(),
+        *layout.visits_in(lines.columns),
     )
-    cells = wide_to_long(keyed, [sid, "kind", "nest"], layout.visit_columns(), value_col="cell", position_col="visit")
+    cells = wide_to_long(keyed, [sid, "kind", "nest"], layout.visits_in(lines.columns), value_col="cell", position_col="visit")
     filled = ~is_blank("cell")
+    cells = cells.where(filled | (F.col("kind") == "label"))
     flags = [
         F.bool_or(F.col("nest").isNotNull() & F.col("cell").isin(list(codes))).alias(name)
         for name, codes in _code_sets(stages, feathers).items()
@@ -166,8 +167,8 @@ def read_nest_milestones(
     stages: StageCodes = StageCodes(),
     feathers: FeatherCodes = FeatherCodes(),
 ) -> DataFrame:
-    """Current milestones per nest: day labels validated per sheet (a sheet with an
-    unreadable label over a filled cell contributes nothing), then the milestone
+    """Current milestones per nest: day labels validated per sheet (a sheet with a missing
+    or unreadable label over a filled cell contributes nothing), then the milestone
     aggregate over (nest, day) flags."""
     state = latest_by_key(read_changes(spark, output, cell_state_schema(stages, feathers)), ["sheet_id", "visit", "kind", "nest"])
     labels = state.where((F.col("kind") == "label") & F.col("label").isNotNull()).select("sheet_id", "visit", whole_number("label").alias("doy"))
@@ -176,8 +177,8 @@ def read_nest_milestones(
         .groupBy("sheet_id", "visit")
         .agg(F.sum("n_filled").alias("n_filled"))
     )
-    checked = labels.join(filled, ["sheet_id", "visit"], "left")
-    bad = checked.where(F.col("doy").isNull() & (F.coalesce(F.col("n_filled"), F.lit(0)) > 0)).select("sheet_id").distinct()
+    checked = filled.join(labels, ["sheet_id", "visit"], "left")
+    bad = checked.where(F.col("doy").isNull() & (F.col("n_filled") > 0)).select("sheet_id").distinct()
     valid = labels.where(F.col("doy").isNotNull()).join(bad, "sheet_id", "left_anti")
     names = list(_code_sets(stages, feathers))
     cells = state.where((F.col("kind") == "cell") & F.col("nest").isNotNull() & F.col("seen"))

@@ -1,8 +1,9 @@
 """CSV ingest: exported sheets with a date header and a label row, headers, and the CSV sink."""
 
-from fieldmark.plans.nests.sheets import nest_observations
+from fieldmark.operators.clean import tag_quarantine, write_with_quarantine
+from fieldmark.plans.nests.sheets import nest_observations, rejected_sheets
 from fieldmark.sources.csv import normalize_headers, read_csv, write_csv
-from fieldmark.sources.sheets import conform, read_sheet_csv
+from fieldmark.sources.sheets import conform, read_log, read_sheet_csv
 from fieldmark.sources.tables import BANDING_SCHEMA
 
 SHEET = """Year,Species,Plot,Nest ID,Chamber,Control / Experiment / Not Used,Exclude?,19-Jun,23-Jun,29-Jun,Field Comment #,Notes
@@ -65,3 +66,45 @@ def test_csv_exports_run_end_to_end(spark, tmp_path):
     assert written == {"core_bird_table": 1, "tags_to_retrieve": 1, "tags_to_retrieve_distinct": 1}
     row = read_csv(spark, str(tmp_path / "reg" / "tags_to_retrieve")).first()
     assert (row.sex, row.tag_id, row.time_utc_deploy, row.blood_collected, row.fta_test) == ("F", "T1", "10:00", "true", "true")
+
+
+def test_sheets_of_any_width_keep_all_visits(spark, tmp_path):
+    days = range(100, 200)
+    path = tmp_path / "wide.csv"
+    head = ",".join(["Year,Species,Plot,Nest ID,Chamber,Type", *(f"day {d}" for d in days)])
+    path.write_text("\n".join([head, ",".join([",,,,,", *map(str, days)]), ",".join(["2023,RAZO,MAIN,1,A,Control", *["E"] * 100])]) + "\n")
+    assert sorted(r.doy for r in nest_observations(read_sheet_csv(spark, str(path))).collect()) == [*days]
+
+
+def test_filled_cells_under_a_missing_label_reject_the_sheet(spark, tmp_path):
+    path = tmp_path / "gap.csv"
+    path.write_text("Year,Species,Plot,Nest ID,Chamber,Type,a,b\n,,,,,,170,\n2023,RAZO,MAIN,1,A,Control,E,E\n")
+    sheet = read_sheet_csv(spark, str(path))
+    assert nest_observations(sheet).count() == 0
+    assert [(r.visit, r.label, r.n_filled) for r in rejected_sheets(sheet).collect()] == [(2, None, 1)]
+
+
+def test_exported_dates_file_order_and_headers(spark, tmp_path):
+    assert normalize_headers(["band", "band", "band_2"]) == ["band", "band_2", "band_2_2"]
+    (tmp_path / "banding.csv").write_text("Band Number,Handling Date\n0001-00001,7/4/23\n0001-00002,2023-07-05\n")
+    dates = {str(r.handling_date) for r in read_log(spark, str(tmp_path), "banding", "csv").collect()}
+    assert dates == {"2023-07-04", "2023-07-05"}
+    (tmp_path / "chick_weights.csv").write_text("year,chick_weight\n2023,3\n2023,1\n2023,2\n")
+    rows = read_log(spark, str(tmp_path), "chick_weights", "csv").orderBy("row_seq").collect()
+    assert [r.chick_weight for r in rows] == [3, 1, 2]
+
+
+def test_csv_text_keeps_outer_spaces(spark, tmp_path):
+    df = spark.createDataFrame([(" a ", None), ("b ", "")], "x string, y string")
+    write_csv(df, str(tmp_path / "out"))
+    assert sorted(map(str, read_csv(spark, str(tmp_path / "out"), schema=df.schema).collect())) == sorted(map(str, df.collect()))
+
+
+def test_quarantine_of_an_earlier_run_is_replaced(spark, tmp_path):
+    out = str(tmp_path / "out")
+    rows = lambda *keys: tag_quarantine(spark.createDataFrame([(k,) for k in keys], "band string"), "band")
+    assert write_with_quarantine(rows("a", None), out).count() == 1
+    assert write_with_quarantine(rows("a", "b"), out).count() == 2
+    assert not (tmp_path / "out" / "part=quarantine").exists()
+    assert write_with_quarantine(rows(None, ""), out).count() == 0
+    assert write_with_quarantine(rows("a").limit(0), out).count() == 0
