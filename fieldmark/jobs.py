@@ -188,10 +188,7 @@ def morphometric_summary(spark: SparkSession, root: str) -> DataFrame:
 def nest_observations(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Write the long observations table and the rejected-sheet quarantine; return the stored observations."""
     out = out_dir or new_run_dir(spark, "nest_observations")
-    sheet = _t(spark, root, "nest_sheet")
-    sh.rejected_sheets(sheet).write.mode("overwrite").parquet(f"{out}/rejected_sheets")
-    sh.nest_observations(sheet).write.mode("overwrite").parquet(f"{out}/observations")
-    return spark.read.parquet(f"{out}/observations").select(*sh.OBSERVATION_COLUMNS)
+    return sh.store_observations(_t(spark, root, "nest_sheet"), out)
 
 
 def sheet_day_labels(spark: SparkSession, root: str) -> DataFrame:
@@ -255,10 +252,11 @@ def failure_flags(spark: SparkSession, root: str) -> DataFrame:
 
 
 def nest_success(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Write the quarantine of rejected sheets and the classification; return the stored classification."""
+    """Write the quarantine of rejected sheets, the observations and the classification; return the stored classification."""
     out = out_dir or new_run_dir(spark, "nest_success")
-    sh.rejected_sheets(_t(spark, root, "nest_sheet")).write.mode("overwrite").parquet(f"{out}/rejected_sheets")
-    return _written(oc.nest_success(_summary(spark, root)), f"{out}/nest_success")
+    observations = sh.store_observations(_t(spark, root, "nest_sheet"), out)
+    fledge = wt.fledge_weight_summary(_clean_weights(spark, root))
+    return _written(oc.nest_success(ms.nest_summary(observations, fledge)), f"{out}/nest_success")
 
 
 def classify_with_thresholds(spark: SparkSession, root: str, thresholds: Thresholds = Thresholds()) -> DataFrame:

@@ -4,7 +4,7 @@ and values keyed in at the wrong scale."""
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -73,10 +73,6 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
-    return union_all([table_profile(df, name) for name, df in tables.items()])
-
-
 def scale_slip_flags(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -96,8 +92,9 @@ def scale_slip_flags(
     Adds ``reference``, ``ratio`` (value / reference), ``suggested``
     (value / factor) and ``slip``. The median is a mergeable sketch built
     per task before the shuffle, so a group holding a large share of all rows
-    is reduced map-side; the per-group side of the join back is one row per
-    group and adaptive execution decides at run time whether to broadcast it.
+    is reduced map-side. The per-group side of the join back is one row per
+    group; adaptive execution broadcasts it if its measured size allows, and
+    splits a hot group's rows among tasks otherwise.
 
     With ``keep_missing`` rows without a value stay too, never flagged, so
     other measurements of the same rows can be used alongside.
@@ -105,10 +102,13 @@ def scale_slip_flags(
     keyed = with_key(df, group_cols, "__grp")
     rows = keyed.where(F.col(value).isNotNull())
     ref = rows.groupBy("__grp").agg(F.percentile_approx(value, 0.5, accuracy).cast("double").alias("reference"))
+    # Another form of the key than the aggregate's: both sides get a shuffle of their own, without which none is split.
+    ref = ref.select(F.struct("__grp").alias("__ref"), "reference")
+    same_group = F.struct("__grp") == F.col("__ref")
     v, r = F.col(value), F.col("reference")
     return (
-        (keyed.join(ref, "__grp", "left") if keep_missing else rows.join(ref, "__grp", "inner"))
-        .drop("__grp")
+        (keyed.join(ref, same_group, "left") if keep_missing else rows.join(ref, same_group, "inner"))
+        .drop("__grp", "__ref")
         .withColumns(
             {
                 "ratio": F.when(r > 0, v / r),

@@ -68,15 +68,16 @@ def sheet_days(sheet: DataFrame, layout: NestSheetLayout = NestSheetLayout()) ->
     return per_sheet.withColumn("rejected", rejected)
 
 
-def sheet_day_labels(sheet: DataFrame, layout: NestSheetLayout = NestSheetLayout()) -> DataFrame:
+def sheet_day_labels(sheet: DataFrame, layout: NestSheetLayout = NestSheetLayout(), days: DataFrame | None = None) -> DataFrame:
     """Per sheet and labelled visit column: label text, parsed day, filled cells and status.
 
     status is ``rejected`` (unreadable label over filled cells: the whole sheet
     is rejected), ``unreadable`` (unreadable label, empty column), ``repeated``
-    (another column of the sheet has the same day) or ``ok``.
+    (another column of the sheet has the same day) or ``ok``. ``days`` may be a
+    stored :func:`sheet_days` table.
     """
     sid = layout.sheet_col
-    days = sheet_days(sheet, layout)
+    days = days if days is not None else sheet_days(sheet, layout)
     repeats = F.transform("doys", lambda d: F.size(F.filter("doys", lambda e: e == d)))
     entries = F.arrays_zip(
         F.col("labels").alias("label"), F.col("doys").alias("doy"), F.col("filled").alias("n_filled"), repeats.alias("same")
@@ -99,10 +100,10 @@ def sheet_day_labels(sheet: DataFrame, layout: NestSheetLayout = NestSheetLayout
     )
 
 
-def rejected_sheets(sheet: DataFrame, layout: NestSheetLayout = NestSheetLayout()) -> DataFrame:
+def rejected_sheets(sheet: DataFrame, layout: NestSheetLayout = NestSheetLayout(), days: DataFrame | None = None) -> DataFrame:
     """Quarantine list: (sheet_id, visit, label, n_filled, reason) for each label that rejects a sheet."""
     return (
-        sheet_day_labels(sheet, layout)
+        sheet_day_labels(sheet, layout, days)
         .where(F.col("status") == "rejected")
         .select(
             layout.sheet_col,
@@ -132,7 +133,7 @@ def nest_unique(layout_cols=("nest_id", "chamber", "plot")):
     return composite_label(*layout_cols)
 
 
-def nest_observations(sheet: DataFrame, layout: NestSheetLayout = NestSheetLayout()) -> DataFrame:
+def nest_observations(sheet: DataFrame, layout: NestSheetLayout = NestSheetLayout(), days: DataFrame | None = None) -> DataFrame:
     """One row per nest line and visit with a recorded stage (text as written) and its day of year.
 
     Nest lines are joined to their sheet's day array before they are unpivoted,
@@ -140,7 +141,8 @@ def nest_observations(sheet: DataFrame, layout: NestSheetLayout = NestSheetLayou
     """
     sid = layout.sheet_col
     lines = nest_lines(sheet, layout)
-    days = sheet_days(sheet, layout).where(~F.col("rejected")).select(sid, "doys")
+    days = days if days is not None else sheet_days(sheet, layout)
+    days = days.where(~F.col("rejected")).select(sid, "doys")
     ids = [sid, layout.line_col, "year", "species", "plot", "nest_id", "chamber", "nest_type"]
     dated = lines.select(*ids, *layout.visits_in(lines.columns)).join(days, sid, "inner")
     cells = _cells(dated, [*ids, "doys"], layout).where(~is_blank("cell"))
@@ -161,6 +163,20 @@ def nest_observations(sheet: DataFrame, layout: NestSheetLayout = NestSheetLayou
     )
 
 
+def store_observations(sheet: DataFrame, out: str) -> DataFrame:
+    """Write ``rejected_sheets`` and ``nest_observations`` under ``out``; return the stored observations.
+
+    The day labels are validated once and stored (``_sheet_days``) for both.
+    """
+    def written(df: DataFrame, name: str) -> DataFrame:
+        df.write.mode("overwrite").parquet(f"{out}/{name}")
+        return sheet.sparkSession.read.schema(df.schema).parquet(f"{out}/{name}")
+
+    days = written(sheet_days(sheet), "_sheet_days")
+    written(rejected_sheets(sheet, days=days), "rejected_sheets")
+    return written(nest_observations(sheet, days=days), "nest_observations")
+
+
 def cleaned_lines(sheet: DataFrame, layout: NestSheetLayout = NestSheetLayout()) -> DataFrame:
     """All nest lines (every species and type), blank text as null, plot aliases recoded."""
     lines = blanks_to_null(sheet.where(F.col(layout.line_col) > layout.label_line))

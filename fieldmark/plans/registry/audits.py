@@ -19,6 +19,8 @@ from fieldmark.operators.timeline import any_match
 from fieldmark.plans.registry.core import BAND, is_open
 
 LATE_DAYS = 30
+#: Written when a ring could not be read; it stands for many birds.
+UNREADABLE_RING = "9999-99999"
 
 
 def _banded(banding: DataFrame) -> DataFrame:
@@ -230,17 +232,18 @@ def bird_handling_history(banding: DataFrame) -> DataFrame:
 
 def tag_deployment_durations(tagging: DataFrame) -> DataFrame:
     """Per season and logger model: retrieved deployments with both dates, and their
-    days out (mean, min, max); negative spans count as entry errors."""
+    days out (mean, min, max). Negative spans are entry errors: counted, but not among the days."""
     rows = tagging.where(F.col("deploy_date").isNotNull() & F.col("retrieve_date").isNotNull()).distinct()
     days = F.datediff("retrieve_date", "deploy_date")
+    valid = F.when(F.col("__days") >= 0, F.col("__days"))
     return (
         rows.withColumn("__days", days)
         .groupBy("year", "tag_model")
         .agg(
             F.count(F.lit(1)).alias("n_deployments"),
-            F.avg("__days").alias("mean_days"),
-            F.min("__days").alias("min_days"),
-            F.max("__days").alias("max_days"),
+            F.avg(valid).alias("mean_days"),
+            F.min(valid).alias("min_days"),
+            F.max(valid).alias("max_days"),
             F.count_if(F.col("__days") < 0).alias("n_negative"),
         )
     )
@@ -250,10 +253,10 @@ def return_rates(banding: DataFrame) -> DataFrame:
     """Per colony and season: distinct birds handled there, how many were first handled
     (anywhere) in an earlier season, and that share; a measure of return and site fidelity.
 
-    Uses handlings with a ring and a season. Both sides are reduced per ring
+    Uses handlings with a readable ring and a season. Both sides are reduced per ring
     before the join, so a ring handled very often is one row on each side.
     """
-    b = _banded(banding).where(F.col("year").isNotNull())
+    b = _banded(banding).where(F.col("year").isNotNull() & (F.col(BAND) != UNREADABLE_RING))
     first = b.groupBy(BAND).agg(F.min("year").alias("__first"))
     seen = b.select("colony", "year", BAND).distinct()
     return (

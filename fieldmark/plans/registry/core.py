@@ -157,8 +157,14 @@ def identities(banding: DataFrame, distinct: bool = False) -> DataFrame:
 
 
 def _join_on_band(left: DataFrame, right: DataFrame, null_safe: bool) -> DataFrame:
+    """Inner join whose sides are both shuffled for it, so that a hot band can be split among tasks.
+
+    A side already arranged by the plain band would keep that order and could
+    not be split; a key of another form (here a struct) asks for a new one.
+    """
     r = right.withColumnRenamed(BAND, "__band")
-    cond = left[BAND].eqNullSafe(r["__band"]) if null_safe else left[BAND] == r["__band"]
+    key = lambda band: F.struct(band.alias("band"))
+    cond = left[BAND].eqNullSafe(r["__band"]) if null_safe else key(left[BAND]) == key(r["__band"])
     return left.join(r, cond, "inner").drop("__band")
 
 

@@ -243,13 +243,13 @@ WITH t AS (
   SELECT DISTINCT * FROM tagging WHERE deploy_date IS NOT NULL AND retrieve_date IS NOT NULL
 ),
 d AS (SELECT year, tag_model, CAST(retrieve_date - deploy_date AS INTEGER) AS days FROM t)
-SELECT year, tag_model, count(*) AS n_deployments, avg(days) AS mean_days,
-       min(days) AS min_days, max(days) AS max_days, count(*) FILTER (WHERE days < 0) AS n_negative
+SELECT year, tag_model, count(*) AS n_deployments, avg(days) FILTER (WHERE days >= 0) AS mean_days,
+       min(days) FILTER (WHERE days >= 0) AS min_days, max(days) FILTER (WHERE days >= 0) AS max_days, count(*) FILTER (WHERE days < 0) AS n_negative
 FROM d GROUP BY year, tag_model
 """
 
 RETURN_RATES_SQL = """
-WITH b AS (SELECT * FROM banding WHERE NULLIF(band_number, '') IS NOT NULL AND year IS NOT NULL),
+WITH b AS (SELECT * FROM banding WHERE band_number NOT IN ('', '9999-99999') AND year IS NOT NULL),
 f AS (SELECT band_number, min(year) AS first_year FROM b GROUP BY band_number),
 s AS (SELECT DISTINCT colony, year, band_number FROM b)
 SELECT s.colony, s.year, count(*) AS n_birds, count(*) FILTER (WHERE s.year > f.first_year) AS n_returning,

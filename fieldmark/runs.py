@@ -21,7 +21,6 @@ from __future__ import annotations
 
 import argparse
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,13 +77,10 @@ def nest_success_run(spark: SparkSession, root: str, out_dir: str | None = None,
         "nest_observations": (f"{out}/nest_observations", "parquet"),
         "nest_success": (f"{out}/nest_success", "csv"),
     }
-    sh.rejected_sheets(sheet).write.mode("overwrite").parquet(outputs["rejected_sheets"][0])
-    sh.nest_observations(sheet).write.mode("overwrite").parquet(outputs["nest_observations"][0])
-    obs = spark.read.parquet(outputs["nest_observations"][0])
-    fledge = wt.fledge_weight_summary(wt.clean_weights(weights)).persist(StorageLevel.MEMORY_AND_DISK)
+    obs = sh.store_observations(sheet, out)
+    fledge = wt.fledge_weight_summary(wt.clean_weights(weights))
     classified = oc.nest_success(ms.nest_summary(obs, fledge))
     write_csv(classified, outputs["nest_success"][0])
-    fledge.unpersist()
     return _written(spark, outputs)
 
 

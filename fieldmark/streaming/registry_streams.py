@@ -1,202 +1,94 @@
 """Logger status kept current from a deployment stream, and the de-duplicated
 core bird table kept current from batches of all three registry logs.
 
-Both reduce the logs to distinct per-band facts (a logger id, an open
-deployment, a sample, a lab sex, an identity spelling). Facts are monotone:
-once true they stay true, so each one only has to be seen once, and Spark's
-streaming de-duplication keeps exactly that state. Repeated rows therefore
-change nothing, and the per-band answers equal the batch jobs over all rows
-received so far. A stateful aggregate per band follows the de-duplication, so
-each micro-batch emits only the bands it changed.
+Every row of a log states facts of its band: a value (an identity spelling, a
+lab sex, a logger id) or flags. A fact is one narrow row of the stored table,
+and of the stream's state, so a band with very many spellings (all handlings
+without a ring are one band) is many rows and never one growing row. Flags only
+turn from false to true and values are kept once, so repeated rows change
+nothing, and equal facts are combined in each task before they move. The
+per-band answers are joined from the facts when the table is read.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from fieldmark.functions.text import blank_to_null, is_blank
 from fieldmark.plans.registry.core import BAND, CORE_COLUMNS
-from fieldmark.streaming.changelog import latest_batch_rows, latest_by_key, read_changes, write_changes
-
-LOGGER_STATE_SCHEMA = T.StructType(
-    [
-        T.StructField(BAND, T.StringType()),
-        T.StructField("tagged", T.BooleanType()),
-        T.StructField("n_tags", T.LongType()),
-        T.StructField("tag_retrieval_needed", T.BooleanType()),
-    ]
-)
-
-
-def _fact(kind: str, value) -> F.Column:
-    val = value if isinstance(value, F.Column) else F.lit(value)
-    return F.struct(F.lit(kind).alias("kind"), val.cast("string").alias("v1"))
-
-
-def logger_facts_stream(tagging: DataFrame) -> DataFrame:
-    """Distinct (band, kind, value) facts of deployment rows: seen, logger id, open flag."""
-    facts = tagging.select(
-        blank_to_null("band").alias(BAND),
-        F.inline(
-            F.array(
-                _fact("tag", blank_to_null("tag_id")),
-                _fact("open", is_blank("time_local_retrieve")),
-            )
-        ),
-    )
-    return facts.dropDuplicates([BAND, "kind", "v1"])
-
-
-def logger_status_updates(tagging: DataFrame) -> DataFrame:
-    """Per band: tagged, distinct logger ids and whether one is out, as a streaming aggregate."""
-    facts = logger_facts_stream(tagging)
-    kind, v1 = F.col("kind"), F.col("v1")
-    return facts.groupBy(BAND).agg(
-        F.lit(True).alias("tagged"),
-        F.count_if((kind == "tag") & v1.isNotNull()).alias("n_tags"),
-        F.coalesce(F.bool_or((kind == "open") & (v1 == "true")), F.lit(False)).alias("tag_retrieval_needed"),
-    )
+from fieldmark.streaming.changelog import latest_by_key, read_changes, write_changes
 
-
-def start_logger_status(tagging_stream: DataFrame, checkpoint: str, output: str, available_now: bool = True) -> StreamingQuery:
-    """Start the logger status stream; changed bands of each micro-batch go to ``output``."""
-    writer = (
-        logger_status_updates(tagging_stream)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, batch_id: write_changes(df, output, batch_id))
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+FACT_KEY = [BAND, "kind", "v1", "v2", "v3"]
+FLAGS = ["blood", "feather", "fta", "tagged", "open"]
+FACT_SCHEMA = T.StructType([*(T.StructField(c, T.StringType()) for c in FACT_KEY), *(T.StructField(c, T.BooleanType()) for c in FLAGS)])
 
 
-def read_logger_status(spark: SparkSession, output: str) -> DataFrame:
-    """Current status per band: band_number, tagged, n_tags, tag_retrieval_needed."""
-    return latest_by_key(read_changes(spark, output, LOGGER_STATE_SCHEMA), [BAND]).select(
-        BAND, "tagged", "n_tags", "tag_retrieval_needed"
+def _fact(kind: str, *values: Column, **flags: Column) -> Column:
+    none = F.lit(None)
+    return F.struct(
+        F.lit(kind).alias("kind"),
+        *(v.cast("string").alias(f"v{i}") for i, v in enumerate([*values, none, none, none][:3], 1)),
+        *(flags.get(name, none).cast("boolean").alias(name) for name in FLAGS),
     )
 
 
-# ---------------------------------------------------------------- incremental core table
-
-CORE_SCHEMA = T.StructType(
-    [
-        T.StructField("species", T.StringType()),
-        T.StructField(BAND, T.StringType()),
-        T.StructField("prefix", T.StringType()),
-        T.StructField("suffix", T.StringType()),
-        T.StructField("sex", T.StringType()),
-        T.StructField("blood_collected", T.BooleanType()),
-        T.StructField("feather_collected", T.BooleanType()),
-        T.StructField("fta_test", T.BooleanType()),
-        T.StructField("tagged", T.BooleanType()),
-        T.StructField("n_tags", T.LongType()),
-        T.StructField("tag_retrieval_needed", T.BooleanType()),
-    ]
-)
-
-
-def _facts(band: F.Column, *facts: F.Column) -> list[F.Column]:
-    return [band.alias(BAND), F.inline(F.array(*facts))]
-
-
-def _f(kind: str, v1=None, v2=None, v3=None) -> F.Column:
-    def s(v):
-        return (v if isinstance(v, F.Column) else F.lit(v)).cast("string")
-
-    return F.struct(F.lit(kind).alias("kind"), s(v1).alias("v1"), s(v2).alias("v2"), s(v3).alias("v3"))
-
-
 def banding_facts(banding: DataFrame) -> DataFrame:
     """Identity spellings and sample flags of handling rows (null/blank band is one group)."""
-    cols = _facts(
-        blank_to_null(BAND),
-        _f("id", blank_to_null("species"), blank_to_null("prefix"), blank_to_null("suffix")),
-        _f("blood", F.col("blood_sample_taken") == "Y"),
-        _f("feather", F.col("feather_sample_taken") == "Y"),
-        _f("fta", F.col("tests_performed_desc") == "FTA"),
+    flags = _fact(
+        "flags",
+        blood=F.col("blood_sample_taken") == "Y",
+        feather=F.col("feather_sample_taken") == "Y",
+        fta=F.col("tests_performed_desc") == "FTA",
     )
-    return banding.select(*cols)
+    identity = _fact("id", *(blank_to_null(c) for c in ("species", "prefix", "suffix")))
+    return banding.select(blank_to_null(BAND).alias(BAND), F.inline(F.array(identity, flags)))
 
 
 def sex_facts(sex_results: DataFrame) -> DataFrame:
     """Lab sexes of results with a band (a null band matches nothing)."""
-    return sex_results.where(~is_blank(BAND)).select(*_facts(F.col(BAND), _f("sex", blank_to_null("sex"))))
+    return sex_results.where(~is_blank(BAND)).select(BAND, F.inline(F.array(_fact("sex", blank_to_null("sex")))))
 
 
 def tagging_facts(tagging: DataFrame) -> DataFrame:
-    """Logger facts of deployments with a band: seen, logger id and open flag."""
-    return tagging.where(~is_blank("band")).select(
-        *_facts(F.col("band"), _f("tagged"), _f("tag", blank_to_null("tag_id")), _f("open", is_blank("time_local_retrieve")))
-    )
-
+    """Logger ids of deployments, and whether one is still out (null/blank band is one group)."""
+    flags = _fact("flags", tagged=F.lit(True), open=is_blank("time_local_retrieve"))
+    return tagging.select(blank_to_null("band").alias(BAND), F.inline(F.array(_fact("tag", blank_to_null("tag_id")), flags)))
 
-def registry_facts(banding: DataFrame, sex_results: DataFrame, tagging: DataFrame) -> DataFrame:
-    """Distinct (band, kind, v1, v2, v3) facts of the three logs; a repeated fact is dropped."""
-    facts = banding_facts(banding).unionByName(sex_facts(sex_results)).unionByName(tagging_facts(tagging))
-    return facts.dropDuplicates([BAND, "kind", "v1", "v2", "v3"])
 
+def fact_state(facts: DataFrame) -> DataFrame:
+    """Each distinct fact once, its flags combined by OR; in a stream, the facts a micro-batch touched."""
+    return facts.groupBy(*FACT_KEY).agg(*(F.bool_or(name).alias(name) for name in FLAGS))
 
-def band_state(facts: DataFrame) -> DataFrame:
-    """Per band (null band one group), the state the core rows are built from.
 
-    Each fact arrives once, so the state combines by OR for the flags, by
-    counting for logger ids, and by set union for identity spellings and lab
-    sexes (a handful of values per band, even for the unreadable-ring
-    placeholder). In a stream this is a stateful aggregate whose update output
-    is exactly the bands a micro-batch changed.
-    """
-    k, v1 = F.col("kind"), F.col("v1")
-    ident = F.struct(v1.alias("species"), F.col("v2").alias("prefix"), F.col("v3").alias("suffix"))
-    is_sex = k == "sex"
-    return facts.groupBy(F.struct(F.col(BAND)).alias("__k")).agg(
-        F.collect_set(F.when(k == "id", ident)).alias("ids"),
-        F.collect_set(F.when(is_sex, v1)).alias("sexes"),
-        F.bool_or(is_sex & v1.isNull()).alias("null_sex"),
-        F.bool_or((k == "blood") & (v1 == "true")).alias("blood"),
-        F.bool_or((k == "feather") & (v1 == "true")).alias("feather"),
-        F.bool_or((k == "fta") & (v1 == "true")).alias("fta"),
-        F.bool_or(k == "tagged").alias("tagged"),
-        F.count_if((k == "tag") & v1.isNotNull()).alias("n_tags"),
-        F.bool_or((k == "open") & (v1 == "true")).alias("open"),
+def _start(facts: DataFrame, checkpoint: str, output: str, available_now: bool) -> StreamingQuery:
+    writer = (
+        fact_state(facts)
+        .writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda df, batch_id: write_changes(df, output, batch_id))
     )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
 
 
-def core_rows(state: DataFrame) -> DataFrame:
-    """Core rows of each band in ``state``: one per identity spelling and lab sex, a
-    null sex when there is no result (or a result without a sex). Bands never
-    handled have no identity and give no rows; untagged bands get null logger columns."""
-    null_sex = F.array(F.lit(None).cast("string"))
-    sexes = (
-        F.when(F.size("sexes") == 0, null_sex)
-        .when(F.coalesce(F.col("null_sex"), F.lit(False)), F.concat("sexes", null_sex))
-        .otherwise(F.col("sexes"))
-    )
-    tagged = F.coalesce(F.col("tagged"), F.lit(False))
-    rows = state.select(
-        F.col(f"__k.{BAND}").alias(BAND),
-        F.explode("ids").alias("__id"),
-        F.explode(sexes).alias("sex"),
-        F.coalesce(F.col("blood"), F.lit(False)).alias("blood_collected"),
-        F.coalesce(F.col("feather"), F.lit(False)).alias("feather_collected"),
-        F.coalesce(F.col("fta"), F.lit(False)).alias("fta_test"),
-        F.when(tagged, F.lit(True)).alias("tagged"),
-        F.when(tagged, F.col("n_tags")).alias("n_tags"),
-        F.when(tagged, F.coalesce(F.col("open"), F.lit(False))).alias("tag_retrieval_needed"),
-    )
-    return rows.select(
-        F.col("__id.species").alias("species"), BAND, F.col("__id.prefix").alias("prefix"), F.col("__id.suffix").alias("suffix"),
-        *CORE_COLUMNS[4:],
-    )
+def _flags_per_band(facts: DataFrame) -> DataFrame:
+    """One row per band: its flags (false if never set) and its number of distinct loggers."""
+    flags = (F.coalesce(F.bool_or(name), F.lit(False)).alias(name) for name in FLAGS)
+    return facts.groupBy(BAND).agg(*flags, F.count_if((F.col("kind") == "tag") & F.col("v1").isNotNull()).alias("n_tags"))
 
 
-def write_core_batch(changed: DataFrame, batch_id: int, store: str) -> None:
-    """Store the core rows of the bands one micro-batch changed under its batch id; a
-    replayed batch carries the same bands and state, so it rewrites identical rows."""
-    write_changes(core_rows(changed), f"{store}/core", batch_id)
+def start_logger_status(tagging_stream: DataFrame, checkpoint: str, output: str, available_now: bool = True) -> StreamingQuery:
+    """Start the logger status stream; the facts each micro-batch touched go to ``output``."""
+    return _start(tagging_facts(tagging_stream), checkpoint, output, available_now)
+
+
+def read_logger_status(spark: SparkSession, output: str) -> DataFrame:
+    """Current status per band: band_number, tagged, n_tags, tag_retrieval_needed."""
+    facts = latest_by_key(read_changes(spark, output, FACT_SCHEMA), FACT_KEY)
+    return _flags_per_band(facts).select(BAND, "tagged", "n_tags", F.col("open").alias("tag_retrieval_needed"))
 
 
 def start_core_table(
@@ -209,20 +101,31 @@ def start_core_table(
 ) -> StreamingQuery:
     """Keep the de-duplicated core bird table under ``store`` current as the three logs arrive.
 
-    Each micro-batch costs in proportion to its own rows: facts are
-    de-duplicated and folded into per-band state in the state store, and only
-    the changed bands' rows are written.
+    Each micro-batch costs in proportion to its own rows. Its facts replace
+    their earlier versions in the stored table, and a replayed batch writes
+    identical rows under the same batch id.
     """
-    writer = (
-        band_state(registry_facts(banding_stream, sex_stream, tagging_stream))
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, batch_id: write_core_batch(df, batch_id, store))
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    tagged = tagging_facts(tagging_stream).where(F.col(BAND).isNotNull())
+    facts = banding_facts(banding_stream).unionByName(sex_facts(sex_stream)).unionByName(tagged)
+    return _start(facts, checkpoint, f"{store}/core", available_now)
 
 
 def read_core_table(spark: SparkSession, store: str) -> DataFrame:
-    """The current core table: for each band, the rows written by its latest batch."""
-    return latest_batch_rows(read_changes(spark, f"{store}/core", CORE_SCHEMA), [BAND]).select(*CORE_COLUMNS)
+    """The current core table: one row per band, identity spelling and lab sex (null if there is none).
+
+    Bands never handled have no identity and give no rows; untagged bands get null logger columns.
+    """
+    facts = latest_by_key(read_changes(spark, f"{store}/core", FACT_SCHEMA), FACT_KEY)
+    ids = facts.where("kind = 'id'").select(F.col("v1").alias("species"), BAND, F.col("v2").alias("prefix"), F.col("v3").alias("suffix"))
+    sexes = facts.where("kind = 'sex'").select(BAND, F.col("v1").alias("sex"))
+    tagged = F.col("tagged")
+    birds = _flags_per_band(facts).select(
+        F.col(BAND).alias("__band"),
+        F.col("blood").alias("blood_collected"),
+        F.col("feather").alias("feather_collected"),
+        F.col("fta").alias("fta_test"),
+        F.when(tagged, tagged).alias("tagged"),
+        F.when(tagged, F.col("n_tags")).alias("n_tags"),
+        F.when(tagged, F.col("open")).alias("tag_retrieval_needed"),
+    )
+    return ids.join(birds, F.col(BAND).eqNullSafe(F.col("__band"))).join(sexes, BAND, "left").select(*CORE_COLUMNS)
