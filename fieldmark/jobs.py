@@ -12,6 +12,7 @@ return a lazy DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fieldmark.config import Thresholds
 from fieldmark.operators.clean import write_with_quarantine
@@ -25,7 +26,7 @@ from fieldmark.plans.nests import weights as wt
 from fieldmark.plans.registry import audits as ra
 from fieldmark.plans.registry import core as rc
 from fieldmark.session import new_run_dir
-from fieldmark.sources.csv import read_csv, write_csv
+from fieldmark.sources.csv import write_csv
 from fieldmark.sources.tables import read_table
 
 MONITORING_TABLES = ["banding", "sex_results", "tagging", "nest_sheet", "chick_weights"]
@@ -52,10 +53,19 @@ def _summary(spark: SparkSession, root: str, fledge_weight: float = Thresholds()
     return ms.nest_summary(_observations(spark, root), fledge)
 
 
-def _written(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as headed CSV, replacing the previous output, and return the stored rows."""
-    write_csv(df, path)
-    return read_csv(df.sparkSession, path, schema=df.schema)
+def _written(df: DataFrame, path: str, sort_by: str | None = None) -> DataFrame:
+    """Write ``df`` as headed CSV, replacing the previous output, and return its rows.
+
+    In CSV the text ``NA`` and a missing value look the same, so the rows are
+    first stored as parquet, and returned from there.
+    """
+    rows = new_run_dir(df.sparkSession, "rows")
+    df.write.parquet(rows)
+    stored = df.sparkSession.read.schema(df.schema).parquet(rows)
+    if sort_by:
+        stored = stored.orderBy(F.col(sort_by).asc_nulls_last())
+    write_csv(stored, path)
+    return stored
 
 
 # ------------------------------------------------------------------ registry
@@ -107,7 +117,7 @@ def tags_to_retrieve(spark: SparkSession, root: str, out_dir: str | None = None)
 
 def tags_to_retrieve_distinct(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     out = out_dir or new_run_dir(spark, "tags_to_retrieve_distinct")
-    return _written(rc.tags_to_retrieve_distinct(*_registry(spark, root)), out)
+    return _written(rc.tags_to_retrieve_distinct(*_registry(spark, root)), out, sort_by="band_number")
 
 
 def birds_needing_sex_results(spark: SparkSession, root: str) -> DataFrame:

@@ -34,8 +34,8 @@ _OBS_CTES = f"""
 lab AS (
   SELECT sheet_id, CAST(substr(col, 2) AS INTEGER) AS visit, label,
          CASE WHEN regexp_full_match(trim(label, ' '), '[0-9]{{1,9}}') THEN CAST(trim(label, ' ') AS INTEGER) END AS doy
-  FROM (UNPIVOT (SELECT sheet_id, {_VISITS} FROM nest_sheet WHERE line_no = 1)
-        ON {_VISITS} INTO NAME col VALUE label)
+  FROM (SELECT sheet_id, {_VISITS} FROM nest_sheet WHERE line_no = 1)
+       UNPIVOT INCLUDE NULLS (label FOR col IN ({_VISITS}))
 ),
 filled AS (
   SELECT sheet_id, CAST(substr(col, 2) AS INTEGER) AS visit, count(*) AS n_filled
@@ -50,6 +50,7 @@ sdl AS (
               WHEN count(*) OVER (PARTITION BY l.sheet_id, l.doy) > 1 THEN 'repeated'
               ELSE 'ok' END AS status
   FROM lab l LEFT JOIN filled f ON l.sheet_id = f.sheet_id AND l.visit = f.visit
+  WHERE l.label IS NOT NULL OR f.n_filled > 0
 ),
 good AS (
   SELECT sheet_id, visit, doy FROM sdl

@@ -178,12 +178,14 @@ def test_nest_jobs_match_reference_sql_on_odd_sheets(spark, tables):
     outcome = {n: v[0] for n, v in OUTCOMES.items()}
     sheet = sheet_rows(outcome) + [
         # The same nest written again under another type, a null chamber and a chamber written 'NA'.
-        *sheet_rows({"n1": OUTCOMES["n1"][0]}, sheet_id=2, nest_type="Experiment")[1:],
-        *sheet_rows({"x_1": "170:E 175:D 190:F 195:N"}, sheet_id=3, chamber=None)[1:],
-        *sheet_rows({"x_1": "170:E 176:D"}, sheet_id=4, chamber="NA", plot="colony")[1:],
-        *sheet_rows({"n1": "170:E 176:D"}, sheet_id=5, year=None)[1:],
+        *sheet_rows({"n1": OUTCOMES["n1"][0]}, sheet_id=2, nest_type="Experiment"),
+        *sheet_rows({"x_1": "170:E 175:D 190:F 195:N"}, sheet_id=3, chamber=None),
+        *sheet_rows({"x_1": "170:E 176:D"}, sheet_id=4, chamber="NA", plot="colony"),
+        *sheet_rows({"n1": "170:E 176:D"}, sheet_id=5, year=None),
+        # Cells without a label above them: this sheet is rejected whole.
+        sheet_rows({"n2": "170:E"}, sheet_id=6)[0],
+        *sheet_rows({"n2": "170:E 171:D 172:D"}, sheet_id=6)[1:],
     ]
-    sheet += [sheet_rows({"n1": "170:E"}, sheet_id=s)[0] for s in (2, 3, 4, 5)]
     weights = WEIGHTS + [
         weighing(20, "n1", "7/10/23", 199.0),
         weighing(21, "x_1", "7/10/23", 201.0, plot="colony"),
