@@ -17,14 +17,19 @@ from pyspark.sql import functions as F
 from fieldmark.config import Thresholds
 from fieldmark.operators.clean import write_with_quarantine
 from fieldmark.plans import quality
+from fieldmark.plans import season_report as sr
 from fieldmark.plans.events import timeline as ev
 from fieldmark.plans.nests import audits as na
 from fieldmark.plans.nests import milestones as ms
 from fieldmark.plans.nests import outcome as oc
+from fieldmark.plans.nests import reviews as nr
 from fieldmark.plans.nests import sheets as sh
 from fieldmark.plans.nests import weights as wt
 from fieldmark.plans.registry import audits as ra
 from fieldmark.plans.registry import core as rc
+from fieldmark.plans.registry import follow_up as fu
+from fieldmark.plans.registry import revisions as rv
+from fieldmark.plans.registry import sexing as sx
 from fieldmark.session import new_run_dir
 from fieldmark.sources.csv import write_csv
 from fieldmark.sources.tables import read_table
@@ -193,6 +198,36 @@ def morphometric_summary(spark: SparkSession, root: str) -> DataFrame:
     return ra.morphometric_summary(_t(spark, root, "banding"))
 
 
+def open_tag_last_sighting(spark: SparkSession, root: str) -> DataFrame:
+    return fu.open_tag_last_sighting(_t(spark, root, "tagging"), _t(spark, root, "banding"))
+
+
+def logger_effect_on_return(spark: SparkSession, root: str) -> DataFrame:
+    return fu.logger_effect_on_return(_t(spark, root, "banding"), _t(spark, root, "tagging"))
+
+
+def ring_typo_candidates(spark: SparkSession, root: str) -> DataFrame:
+    return fu.ring_typo_candidates(_t(spark, root, "tagging"), _t(spark, root, "banding"))
+
+
+def adult_survival(spark: SparkSession, root: str) -> DataFrame:
+    return fu.adult_survival(_t(spark, root, "banding"))
+
+
+def sex_from_measurements(spark: SparkSession, root: str) -> DataFrame:
+    return sx.sex_from_measurements(_t(spark, root, "banding"), _t(spark, root, "sex_results"))
+
+
+def registry_repair_run(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write the three logs with restored rings, each with a quarantine of rows without one; return the repairs."""
+    out = out_dir or new_run_dir(spark, "registry_repair_run")
+    repaired = {}
+    for name, ring in (("banding", "band_number"), ("sex_results", "band_number"), ("tagging", "band")):
+        stored = write_with_quarantine(rv.with_repaired_ring(_t(spark, root, name), ring), f"{out}/{name}")
+        repaired[name] = stored.select("stored_band", F.col(ring).alias("repaired_band"))
+    return rv.ring_repairs(repaired, _t(spark, root, "banding"))
+
+
 # ------------------------------------------------------------------ nests
 
 def nest_observations(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -317,7 +352,27 @@ def hatch_date_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return na.hatch_date_quantiles(ms.hatch_estimate(_observations(spark, root)))
 
 
-# ------------------------------------------------------------------ whole-snapshot checks
+def nest_contradictions(spark: SparkSession, root: str) -> DataFrame:
+    return nr.nest_contradictions(_observations(spark, root))
+
+
+def monitoring_end(spark: SparkSession, root: str) -> DataFrame:
+    return nr.monitoring_end(_observations(spark, root), _t(spark, root, "nest_sheet"))
+
+
+def daily_nest_survival(spark: SparkSession, root: str) -> DataFrame:
+    return nr.daily_nest_survival(_observations(spark, root))
+
+
+# ------------------------------------------------------------------ whole-snapshot checks and reports
+
+def season_report(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write the yearly report as headed CSV; return its rows."""
+    out = out_dir or new_run_dir(spark, "season_report")
+    fledge = wt.fledge_weight_summary(_clean_weights(spark, root))
+    classified = oc.nest_success(ms.nest_summary(_observations(spark, root), fledge))
+    return _written(sr.season_report(_t(spark, root, "banding"), _t(spark, root, "tagging"), classified, fledge), out, sort_by="year")
+
 
 def _monitoring(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {name: _t(spark, root, name) for name in MONITORING_TABLES}

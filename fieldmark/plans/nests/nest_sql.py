@@ -379,3 +379,72 @@ SELECT year, nest_type, nest_success_class, count(*) AS n_nests,
        count(*) / sum(count(*)) OVER (PARTITION BY year, nest_type) AS share
 FROM classified GROUP BY year, nest_type, nest_success_class"""
 )
+
+_NEST = "year, species, plot, nest_id, chamber"
+
+NEST_CONTRADICTIONS_SQL = (
+    _with(_OBS_CTES, _MILESTONE_CTES)
+    + f"""
+, empty AS (
+  SELECT a.year, a.species, a.plot, a.nest_id, a.chamber, min(a.doy) AS n_day
+  FROM obs a JOIN ms b ON {_KEY_EQ}
+  WHERE a.stage = 'N' AND a.doy > b.c_first AND a.doy < b.c_last
+  GROUP BY ALL
+)
+SELECT {_NEST}, 'chick_after_death' AS problem, death_date AS day, c_last AS other_day FROM ms WHERE c_last > death_date
+UNION ALL SELECT {_NEST}, 'egg_after_chick', c_first, e_last FROM ms WHERE e_last > c_first
+UNION ALL SELECT {_NEST}, 'pip_after_chick', c_first, ep_date FROM ms WHERE ep_date > c_first
+UNION ALL
+SELECT {_NEST}, 'empty_between_chicks', n_day,
+       (SELECT min(b.doy) FROM obs b WHERE {_KEY_EQ} AND b.stage IN {CHICK} AND b.doy > a.n_day)
+FROM empty a
+"""
+)
+
+MONITORING_END_SQL = (
+    _with(_OBS_CTES, _MILESTONE_CTES)
+    + f"""
+, last_codes AS (
+  SELECT b.year, b.species, b.plot, b.nest_id, b.chamber, b.last_check,
+         min(CASE WHEN a.doy < b.last_check THEN 9 WHEN a.stage IN {DEATH} THEN 1 WHEN a.stage IN {CHICK} THEN 2
+                  WHEN a.stage IN {PIP} THEN 3 WHEN a.stage IN {EGG} THEN 4 WHEN a.stage = 'N' THEN 5
+                  WHEN a.stage = 'U' THEN 6 ELSE 7 END) AS code,
+         max(s.sheet_end) AS sheet_end
+  FROM obs a JOIN ms b ON {_KEY_EQ}
+  JOIN (SELECT sheet_id, max(doy) AS sheet_end FROM lab GROUP BY sheet_id) s ON s.sheet_id = a.sheet_id
+  GROUP BY ALL
+)
+SELECT {_NEST}, last_check, ['dead', 'chick', 'pip', 'egg', 'empty', 'unknown', 'other'][code] AS last_state, sheet_end,
+       sheet_end - last_check AS days_unchecked, sheet_end > last_check AND code IN (2, 3, 4) AS stopped_early
+FROM last_codes
+"""
+)
+
+SEASON_REPORT_SQL = (
+    _with(*_ALL, classification_cte(_T))
+    + f"""
+, h AS (SELECT DISTINCT year, band_number FROM banding WHERE band_number <> '' AND band_number <> '9999-99999'),
+n AS (
+  SELECT {_NEST}, any_value(c_first) AS c_first, any_value(hatch_date) AS hatch_date,
+         bool_or(nest_success_class = 'Unsuccessful') AS failed
+  FROM classified GROUP BY {_NEST}
+),
+years AS (
+  SELECT year FROM banding UNION SELECT year FROM tagging UNION SELECT year FROM n
+  UNION SELECT year FROM fws WHERE species = 'RAZO'
+)
+SELECT year,
+  (SELECT count(*) FROM h WHERE h.year = y.year) AS birds_handled,
+  (SELECT count(*) FROM (SELECT min(year) AS first FROM h GROUP BY band_number) WHERE first = y.year) AS birds_new,
+  (SELECT count(*) FROM (SELECT DISTINCT * FROM tagging) t WHERE t.year = y.year) AS loggers_deployed,
+  (SELECT count(*) FROM (SELECT DISTINCT * FROM tagging) t
+   WHERE t.year = y.year AND coalesce(t.time_local_retrieve, '') = '') AS loggers_open,
+  (SELECT count(*) FROM n WHERE n.year = y.year) AS nests_monitored,
+  (SELECT count(c_first) FROM n WHERE n.year = y.year) AS nests_with_chicks,
+  (SELECT count(*) FROM n WHERE n.year = y.year AND failed) AS nests_unsuccessful,
+  (SELECT avg(hatch_date) FROM n WHERE n.year = y.year) AS mean_hatch_date,
+  (SELECT count(*) FROM fws WHERE fws.year = y.year AND species = 'RAZO') AS nests_weighed,
+  (SELECT count(*) FROM fws WHERE fws.year = y.year AND species = 'RAZO' AND ever_fledged_weight) AS nests_fledge_weight
+FROM years y WHERE year IS NOT NULL
+"""
+)

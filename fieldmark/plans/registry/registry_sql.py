@@ -270,3 +270,77 @@ SELECT year, tag_model, count(*) AS n_retrieved,
        count(*) FILTER (WHERE data_downloaded IS NULL OR data_downloaded NOT IN ('Y', 'Partial', 'N')) AS n_unknown
 FROM t GROUP BY year, tag_model
 """
+
+_BIRD = "band_number <> '' AND band_number <> '9999-99999'"
+
+
+def _trim(x: str) -> str:
+    return f"trim({x}, ' ' || chr(9) || chr(13) || chr(10))"
+
+
+_CODE = f"NULLIF(upper({_trim('species')}), '')"
+
+OPEN_TAG_LAST_SIGHTING_SQL = f"""
+WITH d AS (
+  SELECT DISTINCT band AS band_number, NULLIF(tag_id, '') AS tag_id, deploy_date
+  FROM tagging WHERE {_OPEN} AND {_BIRD.replace('band_number', 'band')}
+),
+s AS (
+  SELECT d.*, b.handling_date, b.colony, b.burrow_id,
+         max(b.handling_date) OVER (PARTITION BY d.band_number, d.tag_id, d.deploy_date) AS last_seen
+  FROM d LEFT JOIN banding b ON b.band_number = d.band_number AND b.handling_date > d.deploy_date
+)
+SELECT band_number, tag_id, deploy_date, count(DISTINCT handling_date) AS n_days_handled, last_seen,
+       coalesce(list_sort(list(DISTINCT colony) FILTER (handling_date = last_seen AND colony <> '')), []) AS colonies,
+       coalesce(list_sort(list(DISTINCT burrow_id) FILTER (handling_date = last_seen AND burrow_id <> '')), []) AS burrows
+FROM s GROUP BY ALL
+"""
+
+LOGGER_EFFECT_ON_RETURN_SQL = f"""
+WITH b AS (SELECT *, {_CODE} AS code FROM banding WHERE {_BIRD} AND year IS NOT NULL),
+bird AS (
+  SELECT band_number, min(code) AS species, max(year) AS last_year FROM b GROUP BY 1 HAVING count(DISTINCT code) = 1
+),
+adult AS (SELECT DISTINCT band_number, year FROM b WHERE age_class = 'Adult')
+SELECT species, year,
+       EXISTS (FROM tagging t WHERE t.band = a.band_number AND t.year = a.year) AS with_logger,
+       count(*) AS n_birds, count(*) FILTER (last_year > a.year) AS n_returned, avg((last_year > a.year)::INT) AS return_share
+FROM adult a JOIN bird USING (band_number)
+WHERE year < (SELECT max(year) FROM banding)
+GROUP BY ALL
+"""
+
+RING_TYPO_CANDIDATES_SQL = f"""
+WITH orphan AS (
+  SELECT DISTINCT * FROM tagging
+  WHERE band <> '' AND band NOT IN (SELECT band_number FROM banding WHERE band_number IS NOT NULL)
+),
+o AS (SELECT DISTINCT band, {_CODE} AS code FROM orphan),
+r AS (SELECT DISTINCT band_number AS ring, {_CODE} AS code FROM banding WHERE {_BIRD}),
+pairs AS (
+  SELECT DISTINCT band, ring FROM o JOIN r USING (code)
+  WHERE length(band) = length(ring) AND (hamming(band, ring) = 1
+    OR (hamming(band, ring) = 2 AND damerau_levenshtein(band, ring) = 1))
+)
+SELECT p.band AS band_number, p.ring AS candidate,
+       (SELECT count(*) FROM orphan t WHERE t.band = p.band) AS n_deployments,
+       (SELECT count(*) FROM orphan t WHERE t.band = p.band AND {_OPEN}) AS n_open,
+       EXISTS (FROM orphan t JOIN banding b ON t.year = b.year AND t.colony = b.colony
+               WHERE t.band = p.band AND b.band_number = p.ring) AS same_season
+FROM pairs p
+"""
+
+
+def _repairs(table: str, ring: str) -> str:
+    filled = lambda c: f"NULLIF({_trim(c)}, '')"
+    repaired = f"coalesce({filled(ring)}, {filled('prefix')} || '-' || {filled('suffix')})"
+    return f"SELECT '{table}' AS table_name, {ring} AS stored_band, {repaired} AS repaired_band FROM {table}"
+
+
+REGISTRY_REPAIR_RUN_SQL = f"""
+SELECT table_name, stored_band, repaired_band, count(*) AS n_rows,
+       repaired_band IN (SELECT band_number FROM banding WHERE band_number IS NOT NULL) AS in_banding
+FROM ({_repairs('banding', 'band_number')} UNION ALL {_repairs('sex_results', 'band_number')} UNION ALL {_repairs('tagging', 'band')})
+WHERE repaired_band IS NOT NULL AND repaired_band IS DISTINCT FROM stored_band
+GROUP BY ALL
+"""
