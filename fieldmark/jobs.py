@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldmark.config import Thresholds
-from fieldmark.operators.clean import write_with_quarantine
+from fieldmark.operators.clean import blanks_to_null, write_with_quarantine
 from fieldmark.plans import quality
 from fieldmark.plans import season_report as sr
 from fieldmark.plans.events import timeline as ev
@@ -31,8 +31,9 @@ from fieldmark.plans.registry import follow_up as fu
 from fieldmark.plans.registry import revisions as rv
 from fieldmark.plans.registry import sexing as sx
 from fieldmark.session import new_run_dir
-from fieldmark.sources.csv import write_csv
-from fieldmark.sources.tables import read_table
+from fieldmark.sources.csv import read_csv, write_csv
+from fieldmark.sources.sheets import EXPORT_RENAMES, conform, read_log
+from fieldmark.sources.tables import TABLE_SCHEMAS, read_table
 
 MONITORING_TABLES = ["banding", "sex_results", "tagging", "nest_sheet", "chick_weights"]
 
@@ -228,6 +229,25 @@ def registry_repair_run(spark: SparkSession, root: str, out_dir: str | None = No
     return rv.ring_repairs(repaired, _t(spark, root, "banding"))
 
 
+def ingest_log_exports(spark: SparkSession, exports: str, out_dir: str | None = None) -> DataFrame:
+    """Read ``banding.csv`` and ``tagging.csv``, write both logs typed, and return who was handled or tagged, where and when.
+
+    Rows with a date that is not written month/day/year go to each log's
+    quarantine, with the reason.
+    """
+    out = out_dir or new_run_dir(spark, "log_exports_ingest")
+    columns = ["species", "prefix", "suffix", "year", "colony"]
+    rows = []
+    for name, ring, day in (("banding", "band_number", "handling_date"), ("tagging", "band", "deploy_date")):
+        exported = read_csv(spark, f"{exports}/{name}.csv")
+        typed = blanks_to_null(conform(exported, TABLE_SCHEMAS[name], EXPORT_RENAMES.get(name), "quarantine_reason"))
+        stored = write_with_quarantine(typed, f"{out}/{name}")
+        back = F.col("retrieve_date") if name == "tagging" else F.lit(None).cast("date")
+        dates = [F.col(day).alias("field_date"), back.alias("retrieve_date")]
+        rows.append(stored.select(F.lit(name).alias("log"), F.col(ring).alias("band_number"), *columns, *dates))
+    return rows[0].union(rows[1])
+
+
 # ------------------------------------------------------------------ nests
 
 def nest_observations(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -296,11 +316,14 @@ def failure_flags(spark: SparkSession, root: str) -> DataFrame:
     return oc.failure_flags(_summary(spark, root)).select(*oc.NEST_ROW_KEY, *oc.FLAG_COLUMNS)
 
 
-def nest_success(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Write the quarantine of rejected sheets, the observations and the classification; return the stored classification."""
+def nest_success(spark: SparkSession, root: str, out_dir: str | None = None, fmt: str = "parquet") -> DataFrame:
+    """Write the quarantine of rejected sheets, the observations and the classification; return the stored classification.
+
+    With ``fmt`` "csv" the folder holds spreadsheet exports (see :func:`read_log`).
+    """
     out = out_dir or new_run_dir(spark, "nest_success")
-    observations = sh.store_observations(_t(spark, root, "nest_sheet"), out)
-    fledge = wt.fledge_weight_summary(_clean_weights(spark, root))
+    observations = sh.store_observations(read_log(spark, root, "nest_sheet", fmt), out)
+    fledge = wt.fledge_weight_summary(wt.clean_weights(read_log(spark, root, "chick_weights", fmt)))
     return _written(oc.nest_success(ms.nest_summary(observations, fledge)), f"{out}/nest_success")
 
 

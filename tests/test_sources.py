@@ -108,3 +108,22 @@ def test_quarantine_of_an_earlier_run_is_replaced(spark, tmp_path):
     assert not (tmp_path / "out" / "part=quarantine").exists()
     assert write_with_quarantine(rows(None, ""), out).count() == 0
     assert write_with_quarantine(rows("a").limit(0), out).count() == 0
+
+
+def test_log_exports_report_unreadable_dates(spark, tmp_path):
+    from fieldmark.jobs import ingest_log_exports
+
+    (tmp_path / "banding.csv").write_text(
+        'Band Number,Species,Handling Date,Notes\n0001-00001, RAZO,7/4/2023,"a, ""b""\nc"\n0001-00002,,2023-07-05,\n0001-00003,,2/30/23,\n0001-00004,,,\n'
+    )
+    (tmp_path / "tagging.csv").write_text("Band,Deploy Date,Retrieve Date\n0001-00001,7/5/23,soon\n0001-00001,7/6/23,8/1/23\n")
+    out = str(tmp_path / "out")
+    rows = {(r.log, r.band_number, r.species, str(r.field_date), str(r.retrieve_date)) for r in ingest_log_exports(spark, str(tmp_path), out).collect()}
+    assert rows == {
+        ("banding", "0001-00001", " RAZO", "2023-07-04", "None"),
+        ("banding", "0001-00004", None, "None", "None"),
+        ("tagging", "0001-00001", None, "2023-07-06", "2023-08-01"),
+    }
+    reasons = lambda log: [r.quarantine_reason for r in spark.read.parquet(f"{out}/{log}").where("part = 'quarantine'").collect()]
+    assert reasons("banding") == ["unreadable handling_date"] * 2
+    assert reasons("tagging") == ["unreadable retrieve_date"]
