@@ -3,8 +3,6 @@ weighings keyed in ten times too large, and growth rates without them."""
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -67,34 +65,35 @@ def weight_date_audit(weights: DataFrame, exclusion: WeightCohortExclusion = Wei
     )
 
 
+def flagged_weights(clean: DataFrame, factor: float = 10.0) -> DataFrame:
+    """Weighings with a weight, each with ``slip``: whether it looks keyed in ``factor`` times too large.
+
+    The reference is the approximate median weight of the species (trimmed,
+    upper-case code) in the same fortnight of the season, since chicks grow from
+    hatchling to fledgling within a few. Undated weighings of a season are
+    compared with each other.
+    """
+    coded = clean.withColumns({"species_code": F.upper(trim_whitespace("species")), "fortnight": F.floor(F.col("doy") / 14)})
+    return scale_slip_flags(coded, ["year", "species_code", "fortnight"], "chick_weight", factor)
+
+
 def chick_weight_typos(
     clean: DataFrame, factor: float = 10.0, threshold: float = Thresholds().fledge_weight
 ) -> DataFrame:
-    """Kept weighings that look keyed in ``factor`` times too large, and whether each
-    one fakes a fledging-weight crossing.
-
-    A nest's own weighings span hatchlings to fledglings, so the reference is
-    the approximate median weight of the species (trimmed, upper-case code) in
-    that season. ``fakes_crossing`` is true when the weighing reaches
-    ``threshold`` while no unflagged weighing of its weighing group (year,
-    species, nest_id, plot as stored, nulls equal) does: without the slip the
-    group would not have reached the fledging weight.
+    """Kept weighings that look keyed in ``factor`` times too large (see
+    :func:`flagged_weights`), and whether each one fakes a fledging-weight crossing.
+
+    ``fakes_crossing`` is true when the weighing reaches ``threshold`` while no
+    unflagged weighing of its weighing group (year, species, nest_id, plot as
+    stored, nulls equal) does: without the slip the group would not have
+    reached the fledging weight.
     """
-    coded = clean.withColumn("species_code", F.upper(trim_whitespace("species")))
-    slips = with_key(scale_slip_flags(coded, ["year", "species_code"], "chick_weight", factor).where("slip"), WEIGHT_KEY, "__nest")
-    # All weighings of a group share one season reference, and every flagged
-    # weight is larger than every unflagged one, so an unflagged weighing
-    # reaches the threshold exactly when the group's smallest weighing that
-    # reaches it is under the cut. That minimum needs no reference join.
-    weight = F.col("chick_weight")
-    reaches = weight >= F.lit(threshold)
-    smallest = (
-        with_key(clean.where(reaches), WEIGHT_KEY, "__nest").groupBy("__nest").agg(F.min("chick_weight").alias("__min_reach"))
-    )
-    genuine = F.col("__min_reach") < F.lit(math.sqrt(factor)) * F.col("reference")
+    flagged = with_key(flagged_weights(clean, factor), WEIGHT_KEY, "__nest")
+    reaches = F.col("chick_weight") >= F.lit(threshold)
+    crossed = flagged.where(reaches & ~F.col("slip")).select("__nest").distinct().withColumn("__crossed", F.lit(True))
     return (
-        slips.join(smallest, "__nest", "left")
-        .withColumn("fakes_crossing", reaches & ~F.coalesce(genuine, F.lit(False)))
+        flagged.where("slip")
+        .join(crossed, "__nest", "left")
         .select(
             "row_seq",
             *WEIGHT_KEY,
@@ -104,7 +103,7 @@ def chick_weight_typos(
             F.col("reference").alias("median_weight"),
             "ratio",
             F.col("suggested").alias("suggested_weight"),
-            "fakes_crossing",
+            (reaches & F.col("__crossed").isNull()).alias("fakes_crossing"),
         )
     )
 
@@ -113,15 +112,14 @@ def chick_growth_rates(clean: DataFrame, factor: float = 10.0) -> DataFrame:
     """Per weighing group (year, species, nest_id, plot as stored, nulls equal): the
     least-squares growth rate of chick weight in grams per day, its intercept
     and r2, over dated weighings without ten-fold slips (see
-    :func:`chick_weight_typos`); also weighings used, slips left out, first and
+    :func:`flagged_weights`); also weighings used, slips left out, first and
     last day weighed and the peak weight.
 
     Regression sums are fixed-width partial aggregates, so a group holding a
     large share of all weighings is reduced in every task before it moves. The
     rate is null with fewer than two distinct days.
     """
-    coded = clean.withColumn("species_code", F.upper(trim_whitespace("species")))
-    flagged = scale_slip_flags(coded, ["year", "species_code"], "chick_weight", factor)
+    flagged = flagged_weights(clean, factor)
     used = ~F.col("slip") & F.col("doy").isNotNull()
     y, x = F.when(used, F.col("chick_weight")), F.when(used, F.col("doy").cast("double"))
     return flagged.groupBy(*WEIGHT_KEY).agg(

@@ -4,7 +4,8 @@
 (both the full list and the sorted de-duplicated working copy) as headed CSV.
 ``nest_success_run`` validates the sheets' day labels, writes the rejected-sheet
 quarantine and the long observations, and writes the nest classification as
-headed CSV. Each output replaces the previous one at its path.
+headed CSV. ``ingest_log_exports`` turns exported banding and deployment logs
+into typed tables. Each output replaces the previous one at its path.
 
 Command line::
 
@@ -24,6 +25,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldmark.operators.clean import blanks_to_null, write_with_quarantine
 from fieldmark.plans.nests import milestones as ms
 from fieldmark.plans.nests import outcome as oc
 from fieldmark.plans.nests import sheets as sh
@@ -31,7 +33,8 @@ from fieldmark.plans.nests import weights as wt
 from fieldmark.plans.registry import core as rc
 from fieldmark.session import build_session, new_run_dir
 from fieldmark.sources.csv import read_csv, write_csv
-from fieldmark.sources.sheets import read_log
+from fieldmark.sources.sheets import EXPORT_RENAMES, conform, read_log
+from fieldmark.sources.tables import TABLE_SCHEMAS
 
 
 def _written(spark: SparkSession, outputs: dict[str, tuple[str, str]]) -> DataFrame:
@@ -84,6 +87,25 @@ def nest_success_run(spark: SparkSession, root: str, out_dir: str | None = None,
     return _written(spark, outputs)
 
 
+def ingest_log_exports(spark: SparkSession, exports: str, out_dir: str | None = None) -> DataFrame:
+    """Read ``banding.csv`` and ``tagging.csv``, write both logs typed, and return who was handled or tagged, where and when.
+
+    Rows with a date that is not written month/day/year go to each log's
+    quarantine, with the reason.
+    """
+    out = out_dir or new_run_dir(spark, "log_exports_ingest")
+    columns = ["species", "prefix", "suffix", "year", "colony"]
+    rows = []
+    for name, ring, day in (("banding", "band_number", "handling_date"), ("tagging", "band", "deploy_date")):
+        exported = read_csv(spark, f"{exports}/{name}.csv")
+        typed = blanks_to_null(conform(exported, TABLE_SCHEMAS[name], EXPORT_RENAMES.get(name), "quarantine_reason"))
+        stored = write_with_quarantine(typed, f"{out}/{name}")
+        back = F.col("retrieve_date") if name == "tagging" else F.lit(None).cast("date")
+        dates = [F.col(day).alias("field_date"), back.alias("retrieve_date")]
+        rows.append(stored.select(F.lit(name).alias("log"), F.col(ring).alias("band_number"), *columns, *dates))
+    return rows[0].union(rows[1])
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("run", choices=["registry", "nests"])

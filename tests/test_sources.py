@@ -111,7 +111,7 @@ def test_quarantine_of_an_earlier_run_is_replaced(spark, tmp_path):
 
 
 def test_log_exports_report_unreadable_dates(spark, tmp_path):
-    from fieldmark.jobs import ingest_log_exports
+    from fieldmark.runs import ingest_log_exports
 
     (tmp_path / "banding.csv").write_text(
         'Band Number,Species,Handling Date,Notes\n0001-00001, RAZO,7/4/2023,"a, ""b""\nc"\n0001-00002,,2023-07-05,\n0001-00003,,2/30/23,\n0001-00004,,,\n'

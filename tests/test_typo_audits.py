@@ -7,6 +7,7 @@ import duckdb
 from pyspark.sql import functions as F
 
 from fieldmark import jobs
+from fieldmark.plans.nests.nest_sql import CLEAN_WEIGHTS_SQL
 from fieldmark.operators.summaries import scale_slip_flags
 
 CUT = math.sqrt(10)
@@ -65,9 +66,9 @@ def test_chick_weight_typos_and_faked_crossings(spark, tables):
             (3, 2020, "RAZO", "n2", "MAIN", "A", "7/1/20", 180.0),
             (4, 2020, "RAZO", "n2", "MAIN", "B", "7/9/20", 210.0),  # genuine crossing in n2
             (5, 2020, "RAZO", "n2", "MAIN", "A", "7/9/20", 1900.0),  # slip, but n2 crossed anyway
-            (6, 2020, "RAZO", None, "MAIN", None, "", 170.0),
-            (7, 2020, "RAZO", None, "MAIN", None, "n/a", 190.0),
-            (8, 2020, " razo", "n3", "MAIN", None, None, 160.0),  # joins the RAZO season median
+            (6, 2020, "RAZO", None, "MAIN", None, "7/2/20", 170.0),
+            (7, 2020, "RAZO", None, "MAIN", None, "7/3/20", 190.0),
+            (8, 2020, " razo", "n3", "MAIN", None, "7/4/20", 160.0),  # joins the RAZO median
             (9, 2020, "RAZO", "n3", "MAIN", None, None, None),
             (10, 2019, "RAZO", None, "MAIN", None, "7/1/19", 5000.0),  # excluded cohort
         ]
@@ -79,18 +80,26 @@ def test_chick_weight_typos_and_faked_crossings(spark, tables):
     assert got[5].fakes_crossing is False
 
 
+def test_hatchling_slips_are_found_beside_heavy_fledglings(spark, tables):
+    hatchlings = [(i, 2020, "RAZO", f"n{i}", "MAIN", "A", "7/2/20", 50.0 + i) for i in range(5)]
+    fledglings = [(i, 2020, "RAZO", f"n{i}", "MAIN", "A", "8/5/20", 240.0 + i) for i in range(10, 30)]
+    root = tables(chick_weights=[*hatchlings, *fledglings, (90, 2020, "RAZO", "n1", "MAIN", "A", "7/3/20", 540.0)])
+    assert [(r.row_seq, r.suggested_weight, r.fakes_crossing) for r in jobs.chick_weight_typos(spark, root).collect()] == [(90, 54.0, True)]
+
+
 def _brute_counts(root):
     con = duckdb.connect()
+    con.execute(f"create view chick_weights as select * from '{root}/chick_weights.parquet'")
     mass = con.execute(
         f"""with b as (select *, upper(trim(species)) sc from '{root}/banding.parquet' where mass_g is not null),
         r as (select sc, quantile_disc(mass_g, 0.5) med from b group by sc)
         select b.band_number, b.mass_g, b.mass_g / r.med from b join r on b.sc is not distinct from r.sc where r.med > 0"""
     ).fetchall()
     weights = con.execute(
-        f"""with b as (select *, upper(trim(species)) sc from '{root}/chick_weights.parquet'
-          where chick_weight is not null and not (species = 'RAZO' and year = 2019)),
-        r as (select year, sc, quantile_disc(chick_weight, 0.5) med from b group by all)
+        f"""with b as (select *, upper(trim(species)) sc, doy // 14 as part from ({CLEAN_WEIGHTS_SQL}) where chick_weight is not null),
+        r as (select year, sc, part, quantile_disc(chick_weight, 0.5) med from b group by all)
         select b.row_seq, b.chick_weight / r.med from b join r on b.sc is not distinct from r.sc and b.year is not distinct from r.year
+          and b.part is not distinct from r.part
         where r.med > 0"""
     ).fetchall()
     return mass, weights
@@ -193,14 +202,14 @@ def test_chick_growth_rates_without_slips(spark, tables):
 def test_chick_growth_rates_match_exact_medians(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     con = duckdb.connect()
+    con.execute(f"create view chick_weights as select * from '{root}/chick_weights.parquet'")
     rows = con.execute(
-        f"""with b as (select * from '{root}/chick_weights.parquet'
-              where chick_weight is not null and not (species = 'RAZO' and year = 2019)),
-        p as (select *, upper(trim(species)) sc from b),
-        r as (select year, sc, quantile_disc(chick_weight, 0.5) med from p group by all),
+        f"""with b as (select * from ({CLEAN_WEIGHTS_SQL}) where chick_weight is not null),
+        p as (select *, upper(trim(species)) sc, doy // 14 as part from b),
+        r as (select year, sc, part, quantile_disc(chick_weight, 0.5) med from p group by all),
         f as (select p.*, coalesce(r.med > 0 and chick_weight >= sqrt(10) * r.med, false) slip,
                  coalesce(abs(chick_weight / r.med / sqrt(10) - 1) < 0.02, false) near
-              from p join r on p.year is not distinct from r.year and p.sc is not distinct from r.sc)
+              from p join r on p.year is not distinct from r.year and p.sc is not distinct from r.sc and p.part is not distinct from r.part)
         select year, species, nest_id, plot, count_if(slip), bool_or(near) from f group by all"""
     ).fetchall()
     got = {(r.year, r.species, r.nest_id, r.plot): r for r in jobs.chick_growth_rates(spark, root).collect()}
