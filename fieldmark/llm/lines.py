@@ -1,94 +1,126 @@
-"""Removal of passages whose lines already stood in an earlier document."""
+"""Removal of passages that already stood in an earlier document, to the word."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldmark.llm.storage import stored
 
 KEY = ("doc_id", "copy")
+#: Of the rare words on each side of a rare word, so many are compared with it.
+NEIGHBOURS = 8
 
 
-def _windows(docs: DataFrame, min_words: int) -> DataFrame:
-    """(doc_id, copy, start, end, least, content) of every window of lines.
+def _hashes(docs: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` and ``hashes``, the hash of every word of ``text``; explode keeps Spark from working them out anew for each use."""
+    words = F.array_remove(F.split("text", r"\s+"), "")
+    return docs.where("text is not null").select(*columns, F.explode(F.array(F.transform(words, lambda w: F.xxhash64(w)))).alias("hashes"))
 
-    From each line on, and back from each line, a window takes the fewest lines
-    that hold ``min_words`` words. ``least`` is its least line hash with the
-    line's place, and ``content`` a hash of all its lines in order.
+
+def _seeds(docs: DataFrame, min_words: int) -> DataFrame:
+    """(doc_id, copy, start, last, gram, context): seeds that stand for all windows of ``min_words`` words.
+
+    A window's seed is the word with the least hash among its first two thirds,
+    so equal windows have equal seeds, and ``gram``, a hash of the seed and the
+    words after it that all its windows hold. The seed stands for the windows that
+    start from ``start`` to ``last``; ``context`` is a hash of all their words.
+    Only words with low hashes are compared. Where a window has none among its
+    first words, its first word is its seed.
     """
-    line = F.trim(F.col("line"))
-    lines = (
-        docs.select("doc_id", F.xxhash64("text").alias("copy"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
-        .select(*KEY, "place", F.xxhash64(line).alias("hash"), F.regexp_count("line", F.lit(r"\S+")).alias("words"))
-        .where("words > 0")
-        .repartition(*KEY)
-        .dropDuplicates([*KEY, "place"])
-    )
-    document = Window.partitionBy(*KEY)
-    by_place = document.orderBy("place")
-    lines = lines.select(
-        "*",
-        F.sum("words").over(by_place.rowsBetween(Window.unboundedPreceding, 0)).alias("through"),
-        F.shiftright(F.xxhash64("hash", F.lead("hash").over(by_place)), 20).alias("pair"),
-    ).withColumn("before", F.col("through") - F.col("words"))
-
-    def lines_of(window: WindowSpec) -> Column:
-        first, last = (lambda c: F.first(c).over(window)), (lambda c: F.last(c).over(window))
-        pairs = F.sum("pair").over(window) - last("pair")
-        return F.struct(
-            first("place").alias("start"),
-            last("place").alias("end"),
-            F.min(F.struct("hash", F.col("place").alias("at"))).over(window).alias("least"),
-            F.xxhash64(first("hash"), last("hash"), pairs).alias("content"),
-            F.sum("words").over(window).alias("words"),
-        )
-
-    onwards = document.orderBy("before").rangeBetween(0, min_words - 1)
-    backwards = document.orderBy("through").rangeBetween(1 - min_words, 0)
-    both = lines.select(*KEY, lines_of(onwards).alias("onwards"), lines_of(backwards).alias("backwards"))
-    windows = both.select(*KEY, F.explode(F.array("onwards", "backwards")).alias("w")).select(*KEY, "w.*")
-    return windows.where(F.col("words") >= min_words).drop("words").dropDuplicates([*KEY, "start", "end"])
+    reach = 2 * min_words // 3 + 1
+    low = min(int((6 / reach - 0.5) * 2**64), 2**63 - 1)
+    docs = docs.select("text", "doc_id", F.xxhash64("text").alias("copy"))
+    rare = F.array_compact(F.transform("hashes", lambda h, at: F.when(h < F.lit(low), F.struct(h.alias("hash"), at.alias("at")))))
+    docs = _hashes(docs, *KEY).select("*", F.size("hashes").alias("n"), F.explode(F.array(rare)).alias("rare")).where(F.col("n") >= min_words)
+    final = F.col("n") - min_words
+
+    def seed(start: Column, last: Column, at: Column) -> Column:
+        return F.struct(start.alias("start"), last.alias("last"), at.alias("at"))
+
+    def of_rare(word: Column, i: Column) -> Column:
+        before = F.slice("rare", F.greatest(i - (NEIGHBOURS - 1), F.lit(1)), F.least(i, F.lit(NEIGHBOURS)))
+        after = F.slice("rare", i + 2, F.lit(NEIGHBOURS))
+        start = F.array_max(F.transform(before, lambda b: F.when(b["hash"] <= word["hash"], b["at"] + 1)))
+        last = F.array_min(F.transform(after, lambda a: F.when(a["hash"] < word["hash"], a["at"] - reach)))
+        return seed(F.greatest(F.lit(0), word["at"] - (reach - 1), start), F.least(word["at"], final, last), word["at"])
+
+    def between(a: Column, b: Column) -> Column:
+        alone = F.transform(F.sequence(a + 1, b - reach), lambda at: seed(at, at, at))
+        return F.when(b - a > reach, alone).otherwise(F.array().cast("array<struct<start: int, last: int, at: int>>"))
+
+    places = F.col("rare.at")
+    gaps = F.flatten(F.zip_with(F.concat(F.array(F.lit(-1)), places), F.concat(places, F.array("n")), between))
+    seeds = F.filter(F.concat(F.transform("rare", of_rare), gaps), lambda s: (s["start"] <= s["last"]) & (s["last"] <= final))
+
+    def hashed(s: Column) -> Column:
+        gram = F.xxhash64(F.slice("hashes", s["at"] + 1, F.lit(min_words - reach + 1)))
+        context = F.xxhash64(F.slice("hashes", s["start"] + 1, s["last"] - s["start"] + min_words), s["at"] - s["start"])
+        return F.struct(s["start"].alias("start"), s["last"].alias("last"), gram.alias("gram"), context.alias("context"))
+
+    return docs.select(*KEY, F.explode_outer(F.transform(seeds, hashed)).alias("s")).where("s is not null").select(*KEY, "s.*")
+
+
+def _windows(docs: DataFrame, seeds: DataFrame, min_words: int) -> DataFrame:
+    """(doc_id, copy, start, last, content) of every single window that ``seeds`` stand for; start and last are equal."""
+    spans = seeds.groupBy(F.struct(*KEY).alias("key")).agg(F.collect_set(F.struct("start", "last")).alias("spans"))
+    texts = docs.select(F.struct("doc_id", F.xxhash64("text").alias("copy")).alias("of"), "text")
+    joined = texts.join(stored(spans).hint("merge"), F.col("of") == F.col("key"))
+    starts = F.array_distinct(F.flatten(F.transform("spans", lambda s: F.sequence(s["start"], s["last"]))))
+    content = lambda at: F.struct(at.alias("start"), at.alias("last"), F.xxhash64(F.slice("hashes", at + 1, F.lit(min_words))).alias("content"))
+    found = _hashes(joined, "key", "spans").select("key.*", F.explode_outer(F.transform(starts, content)).alias("w"))
+    return found.select(*KEY, "w.*")
+
+
+def _later(places: DataFrame, firsts: DataFrame, same: list[str], min_words: int) -> DataFrame:
+    """(doc_id, copy, start, end): the words of ``places`` that agree in ``same`` with an earlier place, its own words left out."""
+    own = (F.col("first.copy") == F.col("copy")) & F.col("first.doc_id").eqNullSafe(F.col("doc_id"))
+    start = F.when(own, F.greatest("start", F.col("first.start") + min_words)).otherwise(F.col("start"))
+    found = places.join(stored(firsts.where("n > 1").select(*same, "first")), same).where(~own | (F.col("start") != F.col("first.start")))
+    return found.select(*KEY, start.alias("start"), (F.col("last") + min_words - 1).alias("end"))
 
 
 def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
-    """(doc_id, copy, start, end): runs of lines, both ends included, that stood in an earlier place.
-
-    A passage repeats if lines in a row, with ``min_words`` words or more, occur
-    again, whatever stands around them. Equal windows have equal minima, so only
-    windows whose least line is a minimum elsewhere too are compared; every
-    repeated passage holds one. Matches then grow over all neighbouring windows
-    that match as well, in both directions. The first place by doc_id, text hash
-    and line stays. ``copy`` is the text's hash: rows that agree in id and text
-    count as one document.
+    """(doc_id, copy, start, end): runs of words, both ends included, that stood in an earlier place.
+
+    A passage repeats if ``min_words`` words in a row or more occur again,
+    wherever it starts or ends within lines; white space does not count. Places
+    with the same seed are joined. Where all words around the seed agree too, they
+    repeat as a whole; of those that differ, one place of each kind is compared
+    window by window, which extends the match to its last word on both sides. The
+    first place by doc_id, text hash and word stays. ``copy`` is the text's hash:
+    rows that agree in id and text count as one document.
     """
-    windows = stored(_windows(docs, min_words))
-    minima = windows.select(*KEY, "least").distinct().groupBy("least.hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    likely = windows.join(stored(minima.select(F.col("hash").alias("seed"))), F.col("least.hash") == F.col("seed"), "left_semi")
-    place = F.struct(*KEY, "start", "end")
-    firsts = likely.groupBy("content").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    later = (
-        windows.join(stored(firsts.select("content", "first")), "content")
-        .where(place != F.col("first"))
-        .withColumn("own", (F.col("first.copy") == F.col("copy")) & F.col("first.doc_id").eqNullSafe(F.col("doc_id")))
-        .select(*KEY, F.when(F.col("own"), F.greatest("start", F.col("first.end") + 1)).otherwise(F.col("start")).alias("start"), "end")
-        .where("start <= end")
-    )
+    seeds = stored(_seeds(docs, min_words))
+    grams = seeds.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    likely = stored(seeds.join(stored(grams.select("gram")), "gram", "left_semi"))
+    first = F.min(F.struct(*KEY, "start", "last")).alias("first")
+    firsts = stored(likely.groupBy("gram", "context").agg(first, F.count(F.lit(1)).alias("n")))
+    mixed = firsts.groupBy("gram").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
+    differing = firsts.join(stored(mixed.select("gram")), "gram", "left_semi").select("first.*")
+    windows = stored(_windows(docs, differing, min_words))
+    first_windows = windows.groupBy("content").agg(first, F.count(F.lit(1)).alias("n"))
+    later = _later(likely, firsts, ["gram", "context"], min_words).union(_later(windows, first_windows, ["content"], min_words))
     order = Window.partitionBy(*KEY).orderBy("start", "end")
     reach = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    runs = later.withColumn("new", (F.coalesce(reach, F.lit(-2)) < F.col("start") - 1).cast("int"))
+    runs = later.where("start <= end").withColumn("new", (F.coalesce(reach, F.lit(-2)) < F.col("start") - 1).cast("int"))
     runs = runs.withColumn("run", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
     return runs.groupBy(*KEY, "run").agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("run")
 
 
 def _kept(text: Column, runs: Column) -> Column:
+    """``text`` without the words in ``runs`` and the white space before them."""
     inside = lambda at: F.exists(runs, lambda r: at.between(r["start"], r["end"]))
-    return F.array_join(F.filter(F.split(text, "\n"), lambda line, at: ~inside(at)), "\n")
+    words = F.regexp_extract_all(text, F.lit(r"\s*\S+(?:\s+\z)?"), F.lit(0))
+    kept = F.array_join(F.filter(words, lambda word, at: ~inside(at)), "")
+    return F.when(runs[0]["start"] == 0, F.regexp_replace(kept, r"\A\s+", "")).otherwise(kept)
 
 
 def drop_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """``docs`` with the column ``text`` rid of repeated runs, and a last column ``removed`` with the runs.
 
+    Runs give the first and last word, counted from 0.
+
     All rows and columns stay. Texts without repeats, null and empty texts are
     unchanged, with ``removed`` null; a text that is all repeats becomes empty.
     Existing columns named ``removed`` are replaced.

@@ -315,6 +315,29 @@ def test_repeated_passages_equal_brute_force(spark):
     assert drop_repeated_lines(docs_of(spark, [])).count() == 0
 
 
+def test_passages_inside_lines_are_removed_to_the_word(spark):
+    rng = random.Random(9)
+    pool = prose(1, 400).split()
+    rows = [(0, " ".join(pool[:9]) + "\n" + prose(2, 9))]
+    for i in range(1, 60):
+        words = prose(10 + i, 20).split()
+        for _ in range(2):
+            at, cut = rng.randrange(380), rng.randrange(20)
+            words[cut:cut] = pool[at : at + rng.randint(8, 60)]
+        rows.append((i, "".join(w + rng.choice("     \n") for w in words)))
+    rows += [(70, "same " * 90), (71, "same " * 20 + "end"), (72, rows[5][1]), (73, rows[5][1] + prose(3, 4))]
+    seen, want = {}, {}
+    for i, text in rows:
+        words, gone = text.split(), set()
+        for at in range(len(words) - 14):
+            first = seen.setdefault(tuple(words[at : at + 15]), (i, at))
+            if first != (i, at):
+                gone.update(range(max(at, first[1] + 15) if first[0] == i else at, at + 15))
+        want[i] = [w for n, w in enumerate(words) if n not in gone]
+    assert sum(len(want[i]) < len(t.split()) for i, t in rows) > 40
+    assert {r.doc_id: r.text.split() for r in drop_repeated_lines(docs_of(spark, rows), min_words=15).collect()} == want
+
+
 def test_edited_texts_take_the_next_documents_start(spark, tmp_path):
     from fieldmark.llm.jobs import edited_fingerprints
 
