@@ -34,7 +34,7 @@ def fingerprint(text: Column) -> Column:
 
     def all_lanes(units: Column) -> Column:
         first = F.transform(units, lambda u: F.xxhash64(u))
-        second = F.transform(units, lambda u: F.xxhash64(u, F.lit(1)))
+        second = F.transform(units, lambda u: F.xxhash64(F.lit(1), u))  # the text is hashed under another seed
         return F.concat(F.array(F.size(units).cast("long")), sums(first), sums(second))
 
     return _let(units, all_lanes)

@@ -244,6 +244,29 @@ def test_fingerprints_ignore_order_and_follow_edits(spark):
     assert row.same == 1 and row.part > 0.5 > 0.3 > row.other and row.none == 0
 
 
+def colliding_texts():
+    """Two printable texts of 16 bytes with the same xxhash64 under Spark's seed 42, made up for the test."""
+    mask, p1, p2 = 2**64 - 1, 0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F
+    rotl = lambda x, r: (x << r | x >> (64 - r)) & mask
+    mix = lambda k: rotl(k * p2 & mask, 31) * p1 & mask
+    unmix = lambda m: rotl(m * pow(p1, -1, 2**64) & mask, 33) * pow(p2, -1, 2**64) & mask
+    half = lambda b: (rotl((42 + 0x27D4EB2F165667C5 + 16) & mask ^ mix(int.from_bytes(b, "little")), 27) * p1 + 0x85EBCA77C2B2AE63) & mask
+    first, second = b"abcdefgh", b"ijklmnop"
+    goal, rng = half(first) ^ mix(int.from_bytes(second, "little")), random.Random(1)
+    while True:
+        start = bytes(rng.choices(b"abcdefghijklmnopqrstuvwxyz", k=8))
+        end = unmix(goal ^ half(start)).to_bytes(8, "little")
+        if all(33 <= c < 127 for c in end):
+            return (first + second).decode(), (start + end).decode()
+
+
+def test_texts_that_collide_in_one_hash_have_different_fingerprints(spark):
+    a, b = colliding_texts()
+    assert a != b and xxhash.xxh64_intdigest(a, 42) == xxhash.xxh64_intdigest(b, 42)
+    row = spark.createDataFrame([(a, b)], "a string, b string").select(*(multiset_hash.fingerprint(F.col(c)).alias(c) for c in "ab")).first()
+    assert row.a[:33] == row.b[:33] and row.a[33:] != row.b[33:]
+
+
 def plain_spans(text):
     found = []
     for order, (kind, pattern, group, least) in enumerate(
