@@ -32,9 +32,20 @@ def fresh_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near-duplicates the document with the least id; documents without an id stay."""
-    copies = near_duplicates(docs, shingle_words=3).where("doc_id != component_id")
-    return docs.join(stored(copies.select("doc_id").distinct()).hint("merge"), "doc_id", "left_anti").select(*docs.columns)
+    """Of each group of near-duplicates one document, that with the least id; documents without an id stay.
+
+    Texts are grouped by their hashes and not by doc_id, so an id with several
+    texts does not tie their groups together.
+    """
+    copy = F.xxhash64("text").alias("copy")
+    known = docs.where("doc_id is not null")
+    groups = near_duplicates(known.select(copy.alias("doc_id"), "text"), shingle_words=3)
+    groups = groups.select(F.col("doc_id").alias("copy"), "component_id").distinct()
+    leasts = known.select("doc_id", copy).groupBy("copy").agg(F.min("doc_id").alias("doc_id"))
+    kept = leasts.join(groups, "copy").groupBy("component_id").agg(F.min(F.struct("doc_id", "copy")).alias("kept"))
+    rows = known.select(F.struct("doc_id", copy).alias("key"), F.struct(*docs.columns).alias("row"))
+    found = rows.join(stored(kept.select("kept")).hint("merge"), F.col("key") == F.col("kept")).dropDuplicates(["key"])
+    return found.select("row.*").union(docs.where("doc_id is null"))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from corpus_pipeline import one_of_each_group
 from fieldmark.llm import mixing, multiset_hash
 from fieldmark.llm.components import connected_components
 from fieldmark.llm.lines import drop_repeated_lines
@@ -83,6 +84,14 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates(docs_of(spark, [])).count() == 0
 
 
+def test_each_group_keeps_one_document_where_ids_repeat(spark):
+    a, b, c = (prose(i, 50) for i in range(3))
+    rows = [(1, a), (1, a), (5, a), (5, b), (9, b), (7, c), (None, c)]
+    found = one_of_each_group(spark, docs_of(spark, rows), "")
+    assert found.columns == docs_of(spark, rows).columns
+    assert sorted(((r.doc_id, r.text) for r in found.collect()), key=str) == sorted([(1, a), (5, b), (7, c), (None, c)], key=str)
+
+
 def test_words_of_the_mix_reach_their_targets(spark):
     rng = random.Random(3)
     sources = ["b", "a", None, "é", "Z"]
