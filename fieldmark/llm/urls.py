@@ -50,12 +50,37 @@ def usual_address(url: Column) -> Column:
     return F.when(host != "", F.concat(F.lit("https://"), host, F.regexp_replace(url_path(url), "/+$", "")))
 
 
+def resolved(target: Column, url: Column) -> Column:
+    """The absolute address that ``target`` means on the page ``url``; null for an empty target and for schemes without a host."""
+    origin = F.regexp_extract(url, r"(?s)^(.*?://[^/?#]*)", 1)
+    page = F.concat(origin, url_path(url))
+    folder = F.regexp_replace(url_path(url), r"[^/]*\z", "")
+    path = F.regexp_extract(target, r"(?s)^([^?#]*)", 1)
+    rest = F.regexp_extract(target, r"(?s)^[^?#]*(.*)", 1)
+    full = F.when(path.startswith("/"), path).otherwise(F.concat(F.when(folder == "", "/").otherwise(folder), path))
+    steps = F.split(F.regexp_replace(full, r"(/\.\.?)\z", "$1/"), "/")
+
+    def walk(done: Column, step: Column) -> Column:
+        up = F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1)))
+        return F.when(step == "..", up).when(step == ".", done).otherwise(F.array_append(done, step))
+
+    plain = F.array_join(F.aggregate(steps, F.array().cast("array<string>"), walk), "/")
+    return (
+        F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), F.when(target.contains("://"), target))
+        .when((target == "") | (origin == ""), None)
+        .when(target.startswith("//"), F.concat(F.regexp_extract(url, r"(?s)^(.*?:)//", 1), target))
+        .when(target.startswith("?"), F.concat(page, target))
+        .when(target.startswith("#"), F.concat(F.regexp_extract(url, r"(?s)^([^#]*)", 1), target))
+        .otherwise(F.concat(origin, plain, rest))
+    )
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """(url, target) of each page's canonical link, of its refresh redirect and of its usual address."""
     url, html = F.col("url"), F.col("html")
     canonical = F.regexp_extract(html, r"""(?i)<link\b(?=[^>]*\brel=["']?canonical\b)[^>]*\bhref=["']?([^"'\s>]+)""", 1)
     redirect = F.regexp_extract(html, r"""(?i)<meta\b(?=[^>]*http-equiv=["']?refresh\b)[^>]*\burl=["']?([^"'\s>]+)""", 1)
-    targets = F.array(*(F.when(t.contains("://"), t) for t in (canonical, redirect)), usual_address(url))
+    targets = F.array(*(resolved(t, url) for t in (canonical, redirect)), usual_address(url))
     return pages.select("url", F.explode(targets).alias("target")).where("url is not null and target is not null")
 
 

@@ -233,6 +233,20 @@ def test_blocks_spread_over_aliases_but_not_over_allowed_pages(spark):
     )
 
 
+def test_relative_links_are_resolved_against_their_page(spark):
+    from urllib.parse import urljoin
+
+    base = "https://x.test/a/b/c?q=1"
+    targets = ["/new", "//y.test/p", "d", "d/../e?x=/../y", "../up", "../../../top", "./", "..", "?z=2", "/login?to=http://z.test/", "http://z.test/"]
+    rows = [(u, f'<meta http-equiv="refresh" content="0; url={t}">', urljoin(u, t)) for u in (base, "http://x.test") for t in targets]
+    pages = spark.createDataFrame([(n, *r) for n, r in enumerate(rows)], "page_id long, url string, html string, want string")
+    for page in pages.collect():
+        found = {r.target for r in page_links(pages.where(F.col("page_id") == page.page_id)).collect()}
+        assert page.want in found, (page, found)
+    other = pages.limit(1).withColumn("html", F.lit('<link rel="canonical" href="mailto:a">'))
+    assert [r.target for r in page_links(other).collect()] == ["https://x.test/a/b/c"]
+
+
 def test_fingerprints_ignore_order_and_follow_edits(spark):
     a, b, c = prose(1, 60), prose(2, 60), "Short. Words here! " + prose(3, 20)
     texts = ["\n".join(p) for p in ([a, b, c], [c, a, b], [a, b])] + [c, "", None, a + "."]
