@@ -45,9 +45,15 @@ def _best_splits(bins: np.ndarray, node: np.ndarray, nodes: int, width: int, gra
     return np.where(worth, feature, 0), np.where(worth, at, width - 1)
 
 
-def fit_forest(x: np.ndarray, y: np.ndarray, trees: int = 80, depth: int = 4, width: int = 64, rate: float = 0.2, l2: float = 1.0) -> Forest:
-    """Fit on features ``x`` and labels ``y``. With one class or no rows, the forest is its smoothed base rate."""
-    share = (y.sum() + 1) / (len(y) + 2)
+def fit_forest(
+    x: np.ndarray, y: np.ndarray, weight: np.ndarray | None = None, trees: int = 80, depth: int = 4, width: int = 64, rate: float = 0.2, l2: float = 1.0
+) -> Forest:
+    """Fit on features ``x`` and labels ``y``, each row counting by its share of ``weight``.
+
+    With one class or no rows, the forest is its smoothed base rate.
+    """
+    weight = np.ones(len(y)) if weight is None or not len(y) else weight / weight.mean()
+    share = ((weight * y).sum() + 1) / (len(y) + 2)
     base, inner = float(np.log(share / (1 - share))), 2**depth - 1
     if len(np.unique(y)) < 2:
         return Forest(base, np.zeros((0, inner), int), np.zeros((0, inner)), np.zeros((0, inner + 1)))
@@ -57,7 +63,7 @@ def fit_forest(x: np.ndarray, y: np.ndarray, trees: int = 80, depth: int = 4, wi
     total, forest = np.full(len(x), base), []
     for _ in range(trees):
         p = 1 / (1 + np.exp(-total))
-        grad, hess = p - y, p * (1 - p)
+        grad, hess = weight * (p - y), weight * p * (1 - p)
         node, features, thresholds = np.zeros(len(x), int), [], []
         for level in range(depth):
             feature, at = _best_splits(bins, node, 2**level, width, grad, hess, l2)

@@ -48,7 +48,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, size: int = 8_000) -> Forest
     """Fit the classifier on at most ``size`` documents of each class of ``labels.quality``.
 
     Only the statistics of these documents, some 20 numbers each, reach the
-    Spark driver. Classes larger than ``size`` count as if they had that many rows.
+    Spark driver. Classes larger than ``size`` still count with all their rows.
     """
 
     @F.pandas_udf("array<double>")
@@ -56,9 +56,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, size: int = 8_000) -> Forest
         return pd.Series([text_statistics(t) for t in texts])
 
     sample = labelled_sample(docs, labels, "quality", size)
-    rows = sample.select(statistics(F.col("text").cast("binary")).alias("x"), "label").toPandas()
+    rows = sample.select(statistics(F.col("text").cast("binary")).alias("x"), "label", "weight").toPandas()
     width = len(text_statistics(b""))
-    return fit_forest(np.array(rows["x"].tolist(), float).reshape(-1, width), rows["label"].to_numpy(float))
+    return fit_forest(np.array(rows["x"].tolist(), float).reshape(-1, width), rows["label"].to_numpy(float), rows["weight"].to_numpy(float))
 
 
 def quality_score(forest: Forest, text: str | Column = "text") -> Column:
