@@ -13,9 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldmark.llm import mixing, multiset_hash
+from fieldmark.llm.alignment import align_documents, weigh_links
+from fieldmark.llm.bpe import TextCodec
 from fieldmark.llm.lines import drop_repeated_lines
 from fieldmark.llm.packing import pack_documents
 from fieldmark.llm.quality import fit_quality, quality_score
+from fieldmark.llm.resampling import resample
 from fieldmark.llm.search import exact_top_k
 from fieldmark.llm.secrets import BASE_RULES, find_secrets
 from fieldmark.llm.simhash import near_duplicates
@@ -32,12 +35,12 @@ URL_RULES = [
     Rule("com", "/fr/", "allow"),
     Rule("com", "/de/", "block"),
 ]
-TOKENIZER = "word_bpe_49k.json"
+WORD_TOKENIZER, BYTE_TOKENIZER, PIECE_TOKENIZER = "word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 
-def tokenizer_path() -> str:
-    """The word tokenizer in the folder that the environment variable TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_path(name: str = WORD_TOKENIZER) -> str:
+    """A tokenizer in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def _remainder(parts: int) -> Column:
@@ -166,3 +169,32 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """All documents with passages of 50 words or more removed where they repeat earlier ones."""
     return drop_repeated_lines(read_table(spark, folder, "documents"), min_words=50)
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers cut every document, and how common the links between their tokens are.
+
+    (doc_id, n_a, n_b, n_groups, n_links, groups_sha256, n_best, count_sum).
+    """
+    docs = read_table(spark, folder, "documents")
+    aligned = align_documents(docs, tokenizer_path(BYTE_TOKENIZER), tokenizer_path(PIECE_TOKENIZER))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return weigh_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+
+
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """(doc_id, n_tokens, ids_sha256, decoded_sha256): every document's token ids and the text they decode to."""
+    codec = TextCodec(spark, tokenizer_path())
+    ids = read_table(spark, folder, "documents").select("doc_id", codec.encode(F.col("text")).alias("ids"))
+    listed = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return ids.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(listed, 256).alias("ids_sha256"),
+        F.sha2(codec.decode(F.col("ids")), 256).alias("decoded_sha256"),
+    )
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """(doc_id, n_features, weight, score, rank): documents drawn for their likeness to the benchmark's texts."""
+    return resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
