@@ -26,7 +26,7 @@ from fieldmark.llm.storage import stored
 
 CUT = re.compile(r"(?<=\S)(?= +\S)")
 #: Stretches that a worker process keeps.
-KEPT = 400_000
+KEPT = 600_000
 #: Characters of text in a chunk of documents.
 CHUNK = 4_000_000
 ALIGNED = "chunk long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, pairs array<long>, times array<int>"

@@ -10,6 +10,7 @@ their joins in a heap instead. Words are encoded once and then looked up.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from unicodedata import normalize
@@ -17,13 +18,14 @@ from unicodedata import normalize
 import numpy as np
 import pandas as pd
 import regex
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 #: Words of more parts than this are joined from a heap.
 SHORT_WORD = 200
 #: Words whose ids a worker process keeps.
-KEPT_WORDS = 500_000
+KEPT_WORDS = 1_000_000
+#: Rows whose ids are sent back at once.
+ROWS = 500
 END = "</w>"
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 NEVER = 1 << 60
@@ -36,14 +38,15 @@ def byte_letters() -> list[str]:
     return [chr(b if b in visible else next(hidden)) for b in range(256)]
 
 
-class WordBpe:
-    """A tokenizer of lower-cased words with word ends, from the text of its JSON file.
+class WordBpe(dict):
+    """A tokenizer of lower-cased words with word ends, from the text of its JSON file; also the table of ids by word.
 
     White space only parts words. Special tokens inside texts are taken as such,
     as the file asks.
     """
 
     def __init__(self, source: str):
+        super().__init__()
         entry = json.loads(source)
         self.ids: dict[str, int] = entry["model"]["vocab"]
         self.ranks = {tuple(pair): rank for rank, pair in enumerate(entry["model"]["merges"])}
@@ -53,8 +56,6 @@ class WordBpe:
             self.tokens[i] = token
         self.parting = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         self.letters = byte_letters()
-        self.words: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
 
     def join(self, parts: list[str]) -> list[str]:
         """``parts`` after all joins, the least rank first and the leftmost among equals."""
@@ -91,14 +92,12 @@ class WordBpe:
                     heappush(heap, (found, left))
         return [p for p in parts if p is not None]
 
-    def _piece(self, piece: str) -> bytes:
-        if (ids := self.pieces.get(piece)) is None:
-            parts = [self.letters[b] for b in piece.encode()]
-            parts[-1] += END
-            ids = self.pieces[piece] = np.array([self.ids[p] for p in self.join(parts)], "<i4").tobytes()
-        return ids
-
     def _word(self, word: str) -> bytes:
+        """Ids of a word that is not yet in the table; what it shares with other words is looked up."""
+        if word.isascii() and word.isalpha():
+            return self[word.lower()] if word != word.lower() else self._piece([*word])
+        if word[-1:] in (".", ",") and word[-2:-1].isalnum():
+            return self[word[:-1]] + self[word[-1]]
         found = []
         for n, part in enumerate(self.parting.split(word)):
             if n % 2:
@@ -106,20 +105,23 @@ class WordBpe:
             else:
                 part = normalize("NFC", part)
                 part = "".join(map(str.lower, part)) if "Σ" in part else part.lower()  # no final sigma
-                found.extend(map(self._piece, PIECE.findall(part)))
+                pieces = PIECE.findall(part)
+                found.extend([self._piece([self.letters[b] for b in word.encode()])] if pieces == [word] else map(self.__getitem__, pieces))
         return b"".join(found)
 
+    def _piece(self, parts: list[str]) -> bytes:
+        parts[-1] += END
+        return np.array([self.ids[p] for p in self.join(parts)], "<i4").tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self[word] = self._word(word)
+        return ids
+
     def encode(self, text: str | None) -> np.ndarray:
         """Token ids of a whole text."""
-        if len(self.words) + len(self.pieces) > KEPT_WORDS:
-            self.words, self.pieces = {}, {}
-        words, found = self.words, []
-        for word in (text or "").replace("\n", " ").split(" "):
-            ids = words.get(word)
-            if ids is None:
-                ids = words[word] = self._word(word)
-            found.append(ids)
-        return np.frombuffer(b"".join(found), "<i4")
+        if len(self) > KEPT_WORDS:
+            self.clear()
+        return np.frombuffer(b"".join([self[word] for word in (text or "").replace("\n", " ").split(" ")]), "<i4")
 
     def decode(self, ids: np.ndarray) -> str:
         """The tokens of ``ids``, word ends included, with a space between."""
@@ -132,29 +134,22 @@ def _tokenizer_of(source: str) -> WordBpe:
     return WordBpe(source)
 
 
-class TextCodec:
-    """Column functions of one tokenizer file, which is read once and sent to the tasks."""
-
-    def __init__(self, spark: SparkSession, tokenizer: str):
-        with open(tokenizer, encoding="utf-8") as file:
-            self.source = spark.sparkContext.broadcast(file.read())
+def round_trip(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """(doc_id, ids, decoded) of every row of ``docs`` (doc_id, text): its token ids and the text that they decode to.
 
-    def encode(self, text: Column) -> Column:
-        """Ids of ``text`` as array<int>; null and blank texts have none."""
-        source = self.source
-
-        @F.pandas_udf("array<int>")
-        def encoded(texts: pd.Series) -> pd.Series:
-            return texts.map(_tokenizer_of(source.value).encode)
-
-        return encoded(text)
-
-    def decode(self, ids: Column) -> Column:
-        """Text of ``ids``; none give an empty text."""
-        source = self.source
-
-        @F.pandas_udf("string")
-        def decoded(ids: pd.Series) -> pd.Series:
-            return ids.map(_tokenizer_of(source.value).decode)
-
-        return decoded(ids)
+    ``tokenizer`` is the path of a tokenizer file, which is read once and sent to
+    the tasks. Null, empty and blank texts have no ids and an empty text. Repeated
+    rows stay, and an empty table gives no rows. Other columns are ignored.
+    """
+    with open(tokenizer, encoding="utf-8") as file:
+        source = docs.sparkSession.sparkContext.broadcast(file.read())
+
+    def both(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        codec = _tokenizer_of(source.value)
+        for batch in batches:
+            for at in range(0, len(batch), ROWS):
+                part = batch[at : at + ROWS]
+                ids = [codec.encode(text) for text in part["text"]]
+                yield pd.DataFrame({"doc_id": part["doc_id"].astype("Int64").array, "ids": ids, "decoded": [codec.decode(i) for i in ids]})
+
+    return docs.select("doc_id", "text").mapInPandas(both, "doc_id long, ids array<int>, decoded string")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fieldmark.llm import mixing, multiset_hash
 from fieldmark.llm.alignment import align_documents, weigh_links
-from fieldmark.llm.bpe import TextCodec
+from fieldmark.llm.bpe import round_trip
 from fieldmark.llm.lines import drop_repeated_lines
 from fieldmark.llm.packing import pack_documents
 from fieldmark.llm.quality import fit_quality, quality_score
@@ -184,14 +184,13 @@ def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """(doc_id, n_tokens, ids_sha256, decoded_sha256): every document's token ids and the text they decode to."""
-    codec = TextCodec(spark, tokenizer_path())
-    ids = read_table(spark, folder, "documents").select("doc_id", codec.encode(F.col("text")).alias("ids"))
+    texts = round_trip(read_table(spark, folder, "documents"), tokenizer_path())
     listed = F.array_join(F.col("ids").cast("array<string>"), " ")
-    return ids.select(
+    return texts.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(listed, 256).alias("ids_sha256"),
-        F.sha2(codec.decode(F.col("ids")), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -11,7 +11,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from fieldmark.llm import jobs
-from fieldmark.llm.bpe import TextCodec, WordBpe
+from fieldmark.llm.bpe import WordBpe, round_trip
 
 PARTS = [
     "hello", "Thereor", "don't", "WE'LL", "É", "é", "日本語", "😀", "👩‍👩‍👧", "½", "42", "x1y2", "...", "?!", "ΣΑΣ", "İ", "ß", "ﬁ", " ", " ", "\x85", "\x1c", "\x0b", "\t",
@@ -47,8 +47,7 @@ def test_ids_and_decoded_texts_equal_the_library(spark, tmp_path):
         digest = lambda s: hashlib.sha256(s.encode()).hexdigest()
         want.append((doc_id, len(ids), digest(" ".join(map(str, ids))), digest(tokenizer.decode(ids, skip_special_tokens=False))))
     assert by_id(jobs.token_round_trip(spark, str(tmp_path)).collect()) == by_id(want)
-    codec = TextCodec(spark, jobs.tokenizer_path())
-    assert spark.createDataFrame([], "text string").select(codec.encode(F.col("text"))).count() == 0
+    assert round_trip(spark.createDataFrame([], "doc_id long, text string"), jobs.tokenizer_path()).count() == 0
 
 
 def test_long_words_join_as_short_ones(monkeypatch):
