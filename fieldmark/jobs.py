@@ -20,6 +20,7 @@ from fieldmark.plans import quality
 from fieldmark.plans import season_report as sr
 from fieldmark.plans.events import timeline as ev
 from fieldmark.plans.nests import audits as na
+from fieldmark.plans.nests import course as nc
 from fieldmark.plans.nests import milestones as ms
 from fieldmark.plans.nests import outcome as oc
 from fieldmark.plans.nests import reviews as nr
@@ -27,7 +28,10 @@ from fieldmark.plans.nests import sheets as sh
 from fieldmark.plans.nests import weights as wt
 from fieldmark.plans.registry import audits as ra
 from fieldmark.plans.registry import core as rc
+from fieldmark.plans.registry import effort as ef
 from fieldmark.plans.registry import follow_up as fu
+from fieldmark.plans.registry import loggers as lg
+from fieldmark.plans.registry import matching as mt
 from fieldmark.plans.registry import revisions as rv
 from fieldmark.plans.registry import sexing as sx
 from fieldmark.session import new_run_dir
@@ -229,6 +233,38 @@ def registry_repair_run(spark: SparkSession, root: str, out_dir: str | None = No
     return rv.ring_repairs(repaired, _t(spark, root, "banding"))
 
 
+def unread_ring_matches(spark: SparkSession, root: str) -> DataFrame:
+    return mt.unread_ring_matches(_t(spark, root, "banding"))
+
+
+def breeding_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return mt.breeding_pairs(_t(spark, root, "banding"), _t(spark, root, "sex_results"))
+
+
+def logger_overlaps(spark: SparkSession, root: str) -> DataFrame:
+    return lg.logger_overlaps(_t(spark, root, "tagging"))
+
+
+def logger_mass_change(spark: SparkSession, root: str) -> DataFrame:
+    return lg.logger_mass_change(_t(spark, root, "tagging"), _t(spark, root, "banding"))
+
+
+def logger_return_curve(spark: SparkSession, root: str) -> DataFrame:
+    return lg.logger_return_curve(_t(spark, root, "tagging"))
+
+
+def field_trips(spark: SparkSession, root: str, max_gap: int = 3) -> DataFrame:
+    return ef.field_trips(_t(spark, root, "banding"), max_gap)
+
+
+def return_rate_ranges(spark: SparkSession, root: str) -> DataFrame:
+    return ef.return_rate_ranges(_t(spark, root, "banding"), _t(spark, root, "tagging"))
+
+
+def implausible_measurements(spark: SparkSession, root: str) -> DataFrame:
+    return ef.implausible_measurements(_t(spark, root, "banding"))
+
+
 # ------------------------------------------------------------------ nests
 
 def nest_observations(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -368,6 +404,14 @@ def daily_nest_survival(spark: SparkSession, root: str) -> DataFrame:
     return nr.daily_nest_survival(_observations(spark, root))
 
 
+def nest_course(spark: SparkSession, root: str) -> DataFrame:
+    return nc.nest_course(_observations(spark, root))
+
+
+def chick_growth_curves(spark: SparkSession, root: str) -> DataFrame:
+    return nc.chick_growth_curves(_clean_weights(spark, root), ms.hatch_estimate(_observations(spark, root)))
+
+
 # ------------------------------------------------------------------ whole-snapshot checks and reports
 
 def season_report(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

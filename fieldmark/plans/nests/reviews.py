@@ -111,6 +111,17 @@ def _most_likely_survival(survived_days, failures, steps: int = 60):
     return F.when(F.size(failures) == 0, F.lit(1.0)).when(survived_days == 0, F.lit(0.0)).otherwise(found)
 
 
+def nest_states(obs: DataFrame, stages: StageCodes = StageCodes()) -> DataFrame:
+    """(nest key struct, doy, state) per day with a known state, the first of dead, chick, egg and empty that was noted."""
+    state = (
+        F.when(F.col("death"), F.lit("dead"))
+        .when(F.col("chick"), F.lit("chick"))
+        .when(F.col("egg") | F.col("pip"), F.lit("egg"))
+        .when(F.col("empty"), F.lit("empty"))
+    )
+    return nest_days(obs, stages).select("nest", "doy", state.alias("state")).where(F.col("state").isNotNull())
+
+
 def daily_nest_survival(obs: DataFrame, stages: StageCodes = StageCodes()) -> DataFrame:
     """Per season, plot and stage (egg or chick): intervals between checks, failures,
     days of exposure and the most likely daily survival.
@@ -120,13 +131,7 @@ def daily_nest_survival(obs: DataFrame, stages: StageCodes = StageCodes()) -> Da
     may have fledged, so such intervals are left out. Counting intervals by their
     length makes the estimate fair to nests found late or visited unevenly.
     """
-    state = (
-        F.when(F.col("death"), F.lit("dead"))
-        .when(F.col("chick"), F.lit("chick"))
-        .when(F.col("egg") | F.col("pip"), F.lit("egg"))
-        .when(F.col("empty"), F.lit("empty"))
-    )
-    days = nest_days(obs, stages).select("nest", "doy", state.alias("state")).where(F.col("state").isNotNull())
+    days = nest_states(obs, stages)
     order = Window.partitionBy("nest").orderBy("doy")
     spans = days.select(
         "nest",

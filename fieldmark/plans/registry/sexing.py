@@ -11,7 +11,7 @@ from fieldmark.plans.registry.follow_up import readable, species_code
 FOLDS = 5
 
 
-def _known_sex(sex_results: DataFrame) -> DataFrame:
+def known_sex(sex_results: DataFrame) -> DataFrame:
     """(band_number, female) of birds whose laboratory results hold exactly one of M and F."""
     tested = sex_results.where(F.col("sex").isin("M", "F")).groupBy(BAND).agg(F.min("sex").alias("sex"), F.max("sex").alias("other"))
     return tested.where(F.col("sex") == F.col("other")).select(BAND, (F.col("sex") == "F").alias("female"))
@@ -40,7 +40,7 @@ def sex_from_measurements(banding: DataFrame, sex_results: DataFrame, step: floa
     measured = (
         banding.where(readable(BAND) & F.col("mass_g").isNotNull() & F.col("wing_mm").isNotNull())
         .distinct()
-        .join(_known_sex(sex_results), BAND, "left")
+        .join(known_sex(sex_results), BAND, "left")
         .select(
             BAND,
             "female",
