@@ -344,3 +344,112 @@ FROM ({_repairs('banding', 'band_number')} UNION ALL {_repairs('sex_results', 'b
 WHERE repaired_band IS NOT NULL AND repaired_band IS DISTINCT FROM stored_band
 GROUP BY ALL
 """
+
+UNREAD_RING_MATCHES_SQL = f"""
+WITH b AS (
+  SELECT *, row_number() OVER () AS id, {_CODE} AS code, CASE WHEN sex IN ('M', 'F') THEN sex END AS known_sex, floor(wing_mm / 10) AS wing
+  FROM (SELECT DISTINCT * FROM banding WHERE age_class = 'Adult' AND colony <> '' AND burrow_id <> '')
+),
+unread AS (FROM b WHERE {_trim('band_number')} = '9999-99999'),
+known AS (FROM b WHERE {_trim('band_number')} <> '9999-99999' AND band_number <> ''),
+pairs AS (
+  SELECT x.band_number = y.band_number AS same, x.code = y.code AS species, x.known_sex = y.known_sex AS sex, x.wing = y.wing AS wing
+  FROM known x JOIN known y ON x.id < y.id
+),
+chance AS (
+  SELECT same, (count(*) FILTER (species) + 1) / (count(species) + 2) AS species, (count(*) FILTER (sex) + 1) / (count(sex) + 2) AS sex,
+         (count(*) FILTER (wing) + 1) / (count(wing) + 2) AS wing
+  FROM pairs GROUP BY same
+),
+none AS (SELECT 0.5 AS species, 0.5 AS sex, 0.5 AS wing),
+m AS (SELECT coalesce(c.species, n.species) AS species, coalesce(c.sex, n.sex) AS sex, coalesce(c.wing, n.wing) AS wing FROM none n LEFT JOIN chance c ON same),
+u AS (SELECT coalesce(c.species, n.species) AS species, coalesce(c.sex, n.sex) AS sex, coalesce(c.wing, n.wing) AS wing FROM none n LEFT JOIN chance c ON NOT same),
+birds AS (
+  SELECT x.id, k.band_number, max(
+    CASE WHEN x.code = k.code THEN m.species / u.species WHEN x.code <> k.code THEN (1 - m.species) / (1 - u.species) ELSE 1 END
+    * CASE WHEN x.known_sex = k.known_sex THEN m.sex / u.sex WHEN x.known_sex <> k.known_sex THEN (1 - m.sex) / (1 - u.sex) ELSE 1 END
+    * CASE WHEN x.wing = k.wing THEN m.wing / u.wing WHEN x.wing <> k.wing THEN (1 - m.wing) / (1 - u.wing) ELSE 1 END) AS weight
+  FROM unread x JOIN known k USING (colony, burrow_id), m, u GROUP BY ALL
+),
+matched AS (SELECT id, band_number, weight / (1 + sum(weight) OVER (PARTITION BY id)) AS p_match FROM birds)
+SELECT p.band_number, p_match, handling_date, colony, burrow_id, species, sex, wing_mm, entered_at
+FROM matched p JOIN unread USING (id) WHERE p_match > 0.5
+"""
+
+BREEDING_PAIRS_SQL = f"""
+WITH b AS (
+  SELECT *, {_CODE} AS code FROM banding
+  WHERE {_BIRD} AND age_class = 'Adult' AND year IS NOT NULL AND colony <> '' AND burrow_id <> ''
+),
+lab AS (SELECT band_number, min(sex) AS sex FROM sex_results WHERE sex IN ('M', 'F') GROUP BY 1 HAVING count(DISTINCT sex) = 1),
+bird AS (SELECT band_number, min(code) AS species, lab.sex FROM b JOIN lab USING (band_number) GROUP BY ALL HAVING count(DISTINCT code) = 1),
+pairs AS (
+  SELECT m.band_number AS male, f.band_number AS female, x.species, count(DISTINCT m.year) AS n_seasons, min(m.year) AS first_year, max(m.year) AS last_year
+  FROM b m JOIN b f USING (year, colony, burrow_id) JOIN bird x ON x.band_number = m.band_number JOIN bird y ON y.band_number = f.band_number
+  WHERE x.sex = 'M' AND y.sex = 'F' AND x.species = y.species GROUP BY ALL
+)
+SELECT *, count(*) OVER (PARTITION BY male) AS male_partners, count(*) OVER (PARTITION BY female) AS female_partners FROM pairs
+"""
+
+LOGGER_OVERLAPS_SQL = """
+WITH d AS (
+  SELECT DISTINCT tag_id, band, deploy_date AS s, retrieve_date AS r, coalesce(retrieve_date, DATE '9999-12-31') AS e FROM tagging
+  WHERE tag_id <> '' AND band <> '' AND deploy_date IS NOT NULL AND (retrieve_date IS NULL OR retrieve_date >= deploy_date)
+)
+SELECT a.tag_id, a.band AS band_number, a.s AS deploy_date, a.r AS retrieve_date, b.band AS other_band, b.s AS other_deploy, b.r AS other_retrieve,
+       CASE WHEN a.r IS NOT NULL OR b.r IS NOT NULL THEN least(a.e, b.e) - b.s END AS overlap_days
+FROM d a JOIN d b ON a.tag_id = b.tag_id AND a.band <> b.band AND a.s < b.e AND b.s < a.e AND (a.s < b.s OR (a.s = b.s AND a.band < b.band))
+"""
+
+LOGGER_MASS_CHANGE_SQL = f"""
+WITH w AS (
+  SELECT band_number, handling_date AS day, avg(DISTINCT mass_g) AS mass FROM banding
+  WHERE {_BIRD} AND handling_date IS NOT NULL AND mass_g IS NOT NULL GROUP BY ALL
+),
+d AS (SELECT DISTINCT band AS band_number, nullif(tag_id, '') AS tag_id, deploy_date FROM tagging WHERE deploy_date IS NOT NULL AND band NOT IN ('', '9999-99999')),
+days AS (
+  SELECT d.*, max(day) FILTER (day <= deploy_date) AS day_before, min(day) FILTER (day > deploy_date) AS day_after
+  FROM d LEFT JOIN w USING (band_number) GROUP BY ALL
+)
+SELECT x.band_number, tag_id, deploy_date, day_before, a.mass AS mass_before, day_after, b.mass AS mass_after, b.mass - a.mass AS mass_change
+FROM days x LEFT JOIN w a ON a.band_number = x.band_number AND a.day = day_before LEFT JOIN w b ON b.band_number = x.band_number AND b.day = day_after
+"""
+
+LOGGER_RETURN_CURVE_SQL = """
+WITH t AS (
+  SELECT tag_model, coalesce(time_local_retrieve, '') IN ('', 'L') AS still_out,
+         CASE WHEN still_out THEN (SELECT greatest(max(deploy_date), max(retrieve_date)) FROM tagging) ELSE retrieve_date END - deploy_date AS days
+  FROM (SELECT DISTINCT * FROM tagging WHERE deploy_date IS NOT NULL)
+),
+k AS (FROM t WHERE days >= 0),
+c AS (
+  SELECT tag_model, days, count(*) AS n_returned,
+         (SELECT count(*) FROM k x WHERE x.tag_model IS NOT DISTINCT FROM k.tag_model AND x.days >= k.days) AS n_at_risk
+  FROM k WHERE NOT still_out GROUP BY ALL
+)
+SELECT *, (SELECT product(1 - n_returned / n_at_risk) FROM c x WHERE x.tag_model IS NOT DISTINCT FROM c.tag_model AND x.days <= c.days) AS share_out FROM c
+"""
+
+FIELD_TRIPS_SQL = """
+WITH RECURSIVE b AS (SELECT DISTINCT * FROM banding WHERE handling_date IS NOT NULL AND colony <> ''),
+starts AS (
+  SELECT DISTINCT colony, handling_date AS first_day FROM b
+  WHERE NOT EXISTS (FROM b x WHERE x.colony = b.colony AND x.handling_date < b.handling_date AND x.handling_date >= b.handling_date - 3)
+)
+SELECT b.colony, first_day, max(handling_date) AS last_day, count(DISTINCT handling_date) AS n_days, count(*) AS n_handlings,
+       count(DISTINCT band_number) FILTER (band_number NOT IN ('', '9999-99999')) AS n_birds,
+       coalesce(list_sort(list(DISTINCT bander) FILTER (bander <> '')), []) AS banders
+FROM b ASOF JOIN starts s ON b.colony = s.colony AND b.handling_date >= s.first_day GROUP BY ALL
+"""
+
+IMPLAUSIBLE_MEASUREMENTS_SQL = f"""
+WITH b AS (
+  SELECT nullif(band_number, '') AS band_number, {_CODE} AS code, age_class, handling_date, mass_g, wing_mm
+  FROM (SELECT DISTINCT * FROM banding WHERE mass_g IS NOT NULL AND wing_mm IS NOT NULL) WHERE age_class <> '' AND code <> ''
+),
+x AS (SELECT *, mass_g - median(mass_g) OVER g AS x, wing_mm - median(wing_mm) OVER g AS y FROM b WINDOW g AS (PARTITION BY code, age_class)),
+s AS (SELECT *, median(abs(x)) OVER g AS mx, median(abs(y)) OVER g AS my, avg(sign(x) * sign(y)) OVER g AS q FROM x WINDOW g AS (PARTITION BY code, age_class)),
+d AS (SELECT *, x / (1.4826 * mx) AS a, y / (1.4826 * my) AS b, sin(q * pi() / 2) AS r FROM s WHERE mx > 0 AND my > 0 AND abs(q) < 1)
+SELECT band_number, code AS species, age_class, handling_date, mass_g, wing_mm, sqrt((a * a - 2 * r * a * b + b * b) / (1 - r * r)) AS distance
+FROM d WHERE distance > 3.717
+"""
