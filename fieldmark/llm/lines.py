@@ -9,7 +9,9 @@ from fieldmark.llm.storage import stored
 
 KEY = ("doc_id", "copy")
 #: Of the rare words on each side of a rare word, so many are compared with it.
-NEIGHBOURS = 8
+NEIGHBOURS = 5
+#: How many rare words a window's first words hold on average.
+RARE = 5
 
 
 def _hashes(docs: DataFrame, *columns: str) -> DataFrame:
@@ -19,17 +21,18 @@ def _hashes(docs: DataFrame, *columns: str) -> DataFrame:
 
 
 def _seeds(docs: DataFrame, min_words: int) -> DataFrame:
-    """(doc_id, copy, start, last, gram, context): seeds that stand for all windows of ``min_words`` words.
+    """(doc_id, copy, start, last, gram, context, again): seeds that stand for all windows of ``min_words`` words.
 
     A window's seed is the word with the least hash among its first two thirds,
     so equal windows have equal seeds, and ``gram``, a hash of the seed and the
     words after it that all its windows hold. The seed stands for the windows that
     start from ``start`` to ``last``; ``context`` is a hash of all their words.
     Only words with low hashes are compared. Where a window has none among its
-    first words, its first word is its seed.
+    first words, its first word is its seed. ``again`` marks single windows that
+    equal the one a word before, as in a text of one word over and over.
     """
     reach = 2 * min_words // 3 + 1
-    low = min(int((6 / reach - 0.5) * 2**64), 2**63 - 1)
+    low = min(int((RARE / reach - 0.5) * 2**64), 2**63 - 1)
     docs = docs.select("text", "doc_id", F.xxhash64("text").alias("copy"))
     rare = F.array_compact(F.transform("hashes", lambda h, at: F.when(h < F.lit(low), F.struct(h.alias("hash"), at.alias("at")))))
     docs = _hashes(docs, *KEY).select("*", F.size("hashes").alias("n"), F.explode(F.array(rare)).alias("rare")).where(F.col("n") >= min_words)
@@ -58,7 +61,15 @@ def _seeds(docs: DataFrame, min_words: int) -> DataFrame:
         context = F.xxhash64(F.slice("hashes", s["start"] + 1, s["last"] - s["start"] + min_words), s["at"] - s["start"])
         return F.struct(s["start"].alias("start"), s["last"].alias("last"), gram.alias("gram"), context.alias("context"))
 
-    return docs.select(*KEY, F.explode_outer(F.transform(seeds, hashed)).alias("s")).where("s is not null").select(*KEY, "s.*")
+    found = docs.select(*KEY, F.explode(F.array(F.transform(seeds, hashed))).alias("found"))
+
+    def marked(s: Column, i: Column) -> Column:
+        before = F.get("found", i - 1)
+        again = (s["context"] == before["context"]) & (s["last"] == s["start"]) & (before["last"] == s["start"] - 1) & (before["start"] == before["last"])
+        return F.struct(s.alias("s"), F.coalesce(again, F.lit(False)).alias("again"))
+
+    marks = F.explode_outer(F.transform("found", marked)).alias("s")
+    return found.select(*KEY, marks).where("s is not null").select(*KEY, "s.s.*", "s.again")
 
 
 def _windows(docs: DataFrame, seeds: DataFrame, min_words: int) -> DataFrame:
@@ -91,7 +102,10 @@ def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
     first place by doc_id, text hash and word stays. ``copy`` is the text's hash:
     rows that agree in id and text count as one document.
     """
-    seeds = stored(_seeds(docs, min_words))
+    all_seeds = stored(_seeds(docs, min_words))
+    end = F.col("start") + min_words - 1
+    again = all_seeds.where("again").select(*KEY, end.alias("start"), end.alias("end"))
+    seeds = all_seeds.where("not again").drop("again")
     grams = seeds.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     likely = stored(seeds.join(stored(grams.select("gram")), "gram", "left_semi"))
     first = F.min(F.struct(*KEY, "start", "last")).alias("first")
@@ -100,7 +114,7 @@ def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
     differing = firsts.join(stored(mixed.select("gram")), "gram", "left_semi").select("first.*")
     windows = stored(_windows(docs, differing, min_words))
     first_windows = windows.groupBy("content").agg(first, F.count(F.lit(1)).alias("n"))
-    later = _later(likely, firsts, ["gram", "context"], min_words).union(_later(windows, first_windows, ["content"], min_words))
+    later = _later(likely, firsts, ["gram", "context"], min_words).union(_later(windows, first_windows, ["content"], min_words)).union(again)
     order = Window.partitionBy(*KEY).orderBy("start", "end")
     reach = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
     runs = later.where("start <= end").withColumn("new", (F.coalesce(reach, F.lit(-2)) < F.col("start") - 1).cast("int"))
@@ -109,10 +123,15 @@ def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
 
 def _kept(text: Column, runs: Column) -> Column:
-    """``text`` without the words in ``runs`` and the white space before them."""
-    inside = lambda at: F.exists(runs, lambda r: at.between(r["start"], r["end"]))
+    """``text`` without the words in ``runs`` and the white space before them; the stretches between runs are joined."""
     words = F.regexp_extract_all(text, F.lit(r"\s*\S+(?:\s+\z)?"), F.lit(0))
-    kept = F.array_join(F.filter(words, lambda word, at: ~inside(at)), "")
+
+    def between(pieces: Column) -> Column:
+        ends = F.concat(F.array(F.lit(-1)), F.transform(runs, lambda r: r["end"]))
+        starts = F.concat(F.transform(runs, lambda r: r["start"]), F.array(F.size(pieces)))
+        return F.array_join(F.flatten(F.zip_with(ends, starts, lambda e, s: F.slice(pieces, e + 2, s - e - 1))), "")
+
+    kept = F.element_at(F.transform(F.array(words), between), 1)  # the words are extracted once
     return F.when(runs[0]["start"] == 0, F.regexp_replace(kept, r"\A\s+", "")).otherwise(kept)
 
 
