@@ -118,6 +118,9 @@ def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 
     (doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited, near_next). The
     other document is the one with the next smaller id, and for the last the first.
+    Null texts count as empty. Repeated rows stay, each with its own result; of
+    rows that share an id, one gives its start to others. A row without an id is
+    edited with nothing. An empty table gives no rows.
     """
     docs = read_table(spark, folder, "documents")
     n = F.char_length(F.coalesce("text", F.lit("")))
@@ -126,8 +129,9 @@ def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     # Both joins take the texts by the same key, so that Spark shuffles them once.
     texts = docs.select(F.struct("doc_id").alias("key"), F.coalesce("text", F.lit("")).alias("text"))
     heads = texts.join(links.hint("merge"), F.col("key") == F.col("giver")).select(
-        "asker", F.left("text", "third").alias("head"), multiset_hash.fingerprint(F.col("text")).alias("next")
+        "asker", F.struct(F.left("text", "third").alias("head"), multiset_hash.fingerprint(F.col("text")).alias("next")).alias("giver")
     )
+    heads = heads.groupBy("asker").agg(F.min("giver").alias("giver")).select("asker", "giver.*")
     third = F.floor(n / 3).cast("int")
     edited = F.concat(F.left("text", n - third), F.left(F.coalesce("head", F.lit("")), third))
     rows = texts.join(heads.hint("merge"), F.col("key") == F.col("asker"), "left").select(

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from fieldmark.llm.components import connected_components
 from fieldmark.llm.storage import stored
 
+#: Parameters that only tell where a visitor came from.
+TRACKING = ["utm_[a-z]+", "gclid", "fbclid", "msclkid"]
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -45,9 +48,14 @@ def _matching_rule(rules: list[Rule], host: Column, path: Column) -> Column:
 
 
 def usual_address(url: Column) -> Column:
-    """The address that sites redirect variants to: bare host over https, no query, fragment or closing slash."""
+    """The address that sites redirect variants to: bare host over https, no fragment, closing slash or tracking parameters.
+
+    All other parameters stay, as they often tell pages apart.
+    """
     host = F.regexp_replace(url_host(url), r"^(www|m|amp)\.", "")
-    return F.when(host != "", F.concat(F.lit("https://"), host, F.regexp_replace(url_path(url), "/+$", "")))
+    query = F.regexp_extract(url, r"(?s)^[^?#]*(\?[^#]*)", 1)
+    query = F.regexp_replace(query, rf"(?<=[?&])({'|'.join(TRACKING)})=[^&]*(&|\z)", "")
+    return F.when(host != "", F.concat(F.lit("https://"), host, F.regexp_replace(url_path(url), "/+$", ""), F.regexp_replace(query, r"[?&]+\z", "")))
 
 
 def resolved(target: Column, url: Column) -> Column:

@@ -206,7 +206,7 @@ def test_blocks_spread_over_aliases_but_not_over_allowed_pages(spark):
     rows = [
         (1, "https://x.test/bad/1", None),
         (2, "http://y.test/hop", canonical),
-        (3, "http://z.test/a?b=c", refresh),
+        (3, "http://z.test/a?utm_source=c", refresh),
         (4, "http://WWW.Z.test/a#top", ""),
         (5, "https://good.test/a", canonical),
         (6, "https://clean.test/a", ""),
@@ -233,6 +233,21 @@ def test_blocks_spread_over_aliases_but_not_over_allowed_pages(spark):
     )
 
 
+def test_blocks_over_random_links_equal_brute_force(spark):
+    rng = random.Random(12)
+    urls = [f"https://h{i % 7}.test/{'bad' if i % 23 == 0 else 'good' if i % 11 == 0 else 'p'}/i.php?id={i}" for i in range(150)]
+    links = {i: rng.randrange(150) for i in rng.sample(range(150), 90)}
+    html = lambda i: f'<link rel="canonical" href="{urls[links[i]]}">' if i in links else "<p>"
+    pages = spark.createDataFrame([(i, u, html(i)) for i, u in enumerate(urls)], "page_id long, url string, html string").repartition(4)
+    root = roots(range(150), links.items())
+    blocked = {root[i] for i, u in enumerate(urls) if "/bad/" in u}
+    rules = [Rule(f"h{n}.test", f"/{path}/", verdict) for n in range(7) for path, verdict in (("bad", "block"), ("good", "allow"))]
+    want = {i: "block" if root[i] in blocked and "/good/" not in u else "allow" for i, u in enumerate(urls)}
+    assert 10 < sum(v == "block" for v in want.values()) < 140
+    assert {r.page_id: r.verdict for r in judge_urls(pages, page_links(pages), rules).collect()} == want
+    assert judge_urls(pages.limit(0), page_links(pages.limit(0)), rules).count() == 0
+
+
 def test_relative_links_are_resolved_against_their_page(spark):
     from urllib.parse import urljoin
 
@@ -243,8 +258,10 @@ def test_relative_links_are_resolved_against_their_page(spark):
     for page in pages.collect():
         found = {r.target for r in page_links(pages.where(F.col("page_id") == page.page_id)).collect()}
         assert page.want in found, (page, found)
+    kept = spark.createDataFrame([(1, "http://www.x.test/i.php?utm_source=a&id=1&gclid=z#top", "")], "page_id long, url string, html string")
+    assert [r.target for r in page_links(kept).collect()] == ["https://x.test/i.php?id=1"]
     other = pages.limit(1).withColumn("html", F.lit('<link rel="canonical" href="mailto:a">'))
-    assert [r.target for r in page_links(other).collect()] == ["https://x.test/a/b/c"]
+    assert [r.target for r in page_links(other).collect()] == ["https://x.test/a/b/c?q=1"]
 
 
 def test_fingerprints_ignore_order_and_follow_edits(spark):
@@ -384,15 +401,42 @@ def test_passages_inside_lines_are_removed_to_the_word(spark):
     assert {r.doc_id: r.text.split() for r in drop_repeated_lines(docs_of(spark, rows), min_words=15).collect()} == want
 
 
+def plain_fingerprint(text):
+    """Lanes added up one by one, from the texts' own hashes."""
+    units = [u.strip(" ") for p in (text or "").split("\n") for u in [*re.split(r"(?<=[.!?]) ", p), p]]
+    units = [u.encode() for u in units if u.strip(" ")]
+    second = xxhash.xxh64_intdigest((1).to_bytes(4, "little"), 42)
+    lanes = []
+    for seed in (42, second):
+        hashes = [xxhash.xxh64_intdigest(u, seed) for u in units]
+        lanes += [[sum(h >> b & 1 for h in hashes) for b in (j + 32, j)] for j in range(32)]
+    return len(units), [n for pair in lanes for n in pair]
+
+
+def plain_likeness(a, b):
+    if a == b:
+        return 1.0
+    x, y = ([2 * n - count for n in lanes] for count, lanes in (a, b))
+    size = sum(v * v for v in x) * sum(v * v for v in y)
+    return min(1.0, max(0.0, sum(map(lambda p, q: p * q, x, y)) / size**0.5)) if size else 0.0
+
+
 def test_edited_texts_take_the_next_documents_start(spark, tmp_path):
     from fieldmark.llm.jobs import edited_fingerprints
 
-    texts = {i * 3: prose(i, i % 9 * 7) + "é😀" * (i % 4) for i in range(50)} | {200: None}
-    spark.createDataFrame([(i, t) for i, t in texts.items()], "doc_id long, text string").repartition(5).write.parquet(str(tmp_path / "documents.parquet"))
+    texts = {i * 3: ". ".join(prose(i * 10 + j, i % 9) for j in range(i % 5)) + "é😀\n" * (i % 4) for i in range(50)} | {200: None}
+    rows = [*texts.items(), (30, texts[30]), (200, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(5).write.parquet(str(tmp_path / "documents.parquet"))
     order = sorted(texts, reverse=True)
     want = {}
     for i, after in zip(order, order[1:] + order[:1]):
         text, other = texts[i] or "", texts[after] or ""
         third = len(text) // 3
-        want[i] = (len(text), hashlib.sha256((text[: len(text) - third] + other[:third]).encode()).hexdigest())
-    assert {r.doc_id: (r.n_chars, r.edited_sha256) for r in edited_fingerprints(spark, str(tmp_path)).collect()} == want
+        edited = text[: len(text) - third] + other[:third]
+        own, changed, next_ = map(plain_fingerprint, (text, edited, other))
+        digits = lambda f: f"{f[0]:016x}" + "".join(f"{n:08x}" for n in f[1])
+        want[i] = (len(text), hashlib.sha256(edited.encode()).hexdigest(), digits(own), digits(changed), plain_likeness(own, changed), plain_likeness(own, next_))
+    found = edited_fingerprints(spark, str(tmp_path)).collect()
+    assert sorted(r.doc_id for r in found) == sorted(i for i, _ in rows)
+    for r in found:
+        assert tuple(r)[1:5] == want[r.doc_id][:4] and tuple(r)[5:] == pytest.approx(want[r.doc_id][4:])
