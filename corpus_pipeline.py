@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 
 from fieldmark.llm.jobs import SCHEDULES, tokenizer_path
 from fieldmark.llm.lines import drop_repeated_lines
-from fieldmark.llm.mixing import mix_sources, training_order
+from fieldmark.llm.mixing import mix_sources, training_order, word_count
 from fieldmark.llm.packing import pack_documents
 from fieldmark.llm.quality import fit_quality, quality_score
 from fieldmark.llm.simhash import near_duplicates
 from fieldmark.llm.storage import read_table, stored
 
+#: The share of its words that must be a document's own. Near copies with one word in thirty changed keep less.
+OWN_WORDS = 0.6
+
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier, fitted on all labels, scores 0.5 or more."""
@@ -26,9 +29,15 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def fresh_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without passages that stood in earlier ones; those that had nothing else are dropped."""
+    """Documents without passages that stood in earlier ones; those with less than :data:`OWN_WORDS` left are dropped.
+
+    What is left of such a document are the scraps around the edits of a near
+    copy, which no longer resemble the original.
+    """
     kept = drop_repeated_lines(docs, min_words=50)
-    return kept.where(F.col("removed").isNull() | F.col("text").rlike(r"\S")).select(*docs.columns)
+    gone = F.aggregate("removed", F.lit(0), lambda n, run: n + run["end"] - run["start"] + 1)
+    left = word_count(F.col("text"))
+    return kept.where(F.col("removed").isNull() | (left > OWN_WORDS * (left + gone))).select(*docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
