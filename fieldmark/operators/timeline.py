@@ -38,10 +38,11 @@ def inclusive_span(first, last) -> Column:
     return _col(last) - _col(first) + F.lit(1)
 
 
-def crossing_days(df: DataFrame, keys: Sequence[str], day, value: str, order: str, threshold: float) -> DataFrame:
+def crossing_days(df: DataFrame, keys: Sequence[str], day, value: str, order: str, threshold: float, unique: bool = True) -> DataFrame:
     """Per (key, day): whether a value reached ``threshold``, the value of the
     day's first row by ``order``, and the day's peak; rows with a null value are
-    ignored. Every column is a mergeable aggregate, so the same state can be
+    ignored. Where ``order`` may repeat, ``unique=False`` takes the least value of
+    its first rows, which needs a sort. Every column is a mergeable aggregate, so the same state can be
     kept by a streaming aggregation. At most one row per calendar day of a key.
     """
     v = F.col(value)
@@ -51,7 +52,7 @@ def crossing_days(df: DataFrame, keys: Sequence[str], day, value: str, order: st
         .groupBy(*keys, "__day")
         .agg(
             F.bool_or(F.col("__v") >= F.lit(threshold)).alias("__hit"),
-            F.min_by("__v", "__o").alias("__first"),
+            F.min_by("__v", F.col("__o") if unique else F.struct("__o", "__v")).alias("__first"),
             F.max("__v").alias("__max"),
         )
     )
@@ -102,19 +103,20 @@ def first_crossing(
     first_day: str = "first_day",
     value_at: str = "value_at_crossing",
     peak: str = "max_value",
+    unique: bool = True,
 ) -> DataFrame:
     """Per key: whether ``value`` ever reached ``threshold`` (>=), the first day it
     did, the value then, and the peak.
 
     The value on the crossing day is that of the day's row with the smallest
-    ``order``, which may lie under the threshold. A qualifying row with an
+    ``order`` (see :func:`crossing_days` for ties), which may lie under the threshold. A qualifying row with an
     unknown day makes the day and the value unknown. Rows with a null value are
     ignored; keys with no value give no row.
 
     Two aggregation levels: per (key, day) first, which is at most one row per
     calendar day of a key and combines map-side, then per key.
     """
-    return crossing_summary(crossing_days(df, keys, day, value, order, threshold), keys, reached, first_day, value_at, peak)
+    return crossing_summary(crossing_days(df, keys, day, value, order, threshold, unique), keys, reached, first_day, value_at, peak)
 
 
 def attach_anchor(df: DataFrame, entity: Sequence[str], time, anchor_cond: Column, anchor: str = "anchor") -> DataFrame:

@@ -16,7 +16,7 @@ g AS (
          max(value) AS max_value
   FROM e GROUP BY user_id
 ),
-f AS (SELECT user_id, d, arg_min(value, event_id) AS v FROM e WHERE d IS NOT NULL GROUP BY user_id, d)
+f AS (SELECT user_id, d, arg_min(value, (event_id, value)) AS v FROM e WHERE d IS NOT NULL GROUP BY user_id, d)
 SELECT g.user_id, g.reached, g.first_day, f.v AS value_at_crossing, g.max_value
 FROM g LEFT JOIN f ON g.user_id IS NOT DISTINCT FROM f.user_id AND f.d = g.first_day
 """

@@ -22,7 +22,7 @@ def event_milestones(events: DataFrame, anchor_type: str = "view") -> DataFrame:
 
 def event_first_crossing(events: DataFrame, threshold: float = 195.0) -> DataFrame:
     """Per user: whether value reached ``threshold``, on which calendar day first,
-    the value of that day's first event (smallest event_id), and the peak."""
+    the value of that day's first event (smallest event_id, then smallest value), and the peak."""
     return first_crossing(
         events,
         ["user_id"],
@@ -34,4 +34,5 @@ def event_first_crossing(events: DataFrame, threshold: float = 195.0) -> DataFra
         first_day="first_day",
         value_at="value_at_crossing",
         peak="max_value",
+        unique=False,
     )

@@ -151,3 +151,13 @@ def test_last_sighting_counts_only_later_days(spark, tables):
         ("a", None, 0, None),
         ("b", day(1), 0, None),
     }
+
+
+def test_crossings_do_not_depend_on_the_order_of_equal_events(spark):
+    from fieldmark.plans.events.timeline import event_first_crossing
+
+    now = dt.datetime(2024, 1, 1, 12)
+    rows = [(7, now, 1, v) for v in (300.0, 10.0, 200.0)] + [(8, now, 1, 5.0)]
+    for order in (rows, rows[::-1]):
+        events = spark.createDataFrame(order, "event_id long, ts timestamp, user_id long, value double").coalesce(1)
+        assert [tuple(r)[3:] for r in event_first_crossing(events).collect()] == [(10.0, 300.0)]
