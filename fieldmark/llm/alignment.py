@@ -9,6 +9,7 @@ several tokens share a character, the tokens' decoded bytes say where each ends.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate
@@ -54,38 +55,44 @@ class Aligner:
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
         self.kept: dict[str, tuple | None] = {}
 
-    def _stretch(self, text: str) -> tuple[int, int, str, bytes] | None:
-        """(tokens of a, tokens of b, groups, links) of a text that starts with a space; None where a tokenizer changes its bytes."""
-        raw = text.encode()
-        a, b = self.a.encode(text, add_special_tokens=False), self.b.encode(text[1:], return_type="proto").pieces
-        a_ids, b_ids = a.ids, [p.id for p in b]
+    def _stretch(self, text: str, pieces: list) -> tuple[int, int, str, bytes] | None:
+        """(tokens of a, tokens of b, groups, links) of a text that starts with a space; None where a tokenizer changes its bytes.
+
+        ``pieces`` are those of b without that space, which b adds itself.
+        """
+        raw, a = text.encode(), self.a.encode(text, add_special_tokens=False)
+        a_ids, spans = a.ids, a.offsets
+        b_ids, b_spans = [p.id for p in pieces], [(p.begin + 1, p.end + 1) for p in pieces]
         a_parts, b_parts = [self.a_bytes[i] for i in a_ids], [self.b_bytes[i] for i in b_ids]
         if b"".join(a_parts) != raw or b"".join(b_parts) != raw:
             return None
-        spans = a.offsets
-        if not text.isascii():
+        if len(raw) == len(text):  # one byte per character, so that spans are exact
+            a_ends, b_ends = [end for _, end in spans], [end for _, end in b_spans]
+        else:
             at = [0, *accumulate(len(c.encode()) for c in text)]
-            spans = [(at[start], at[end]) for start, end in spans]
-        a_ends, b_ends = byte_ends(spans, a_parts), byte_ends([(p.begin + 1, p.end + 1) for p in b], b_parts)
-        groups, links, i, j, first = [], [], 0, 0, (0, 0)
+            a_ends, b_ends = byte_ends([(at[start], at[end]) for start, end in spans], a_parts), byte_ends(b_spans, b_parts)
+        groups, links, i, j, a_first, b_first = [], array("q"), 0, 0, 0, 0
         while i < len(a_ids):
             links.append(a_ids[i] << 32 | b_ids[j])
-            step = a_ends[i] - b_ends[j]
-            i, j = i + (step <= 0), j + (step >= 0)
-            if step == 0:
-                groups.append(f"{','.join(map(str, a_ids[first[0] : i]))}|{','.join(map(str, b_ids[first[1] : j]))}")
-                first = i, j
-        return len(a_ids), len(b_ids), ";".join(groups), np.array(links, "<i8").tobytes()
+            a_end, b_end = a_ends[i], b_ends[j]
+            if a_end <= b_end:
+                i += 1
+            if b_end <= a_end:
+                j += 1
+            if a_end == b_end:
+                groups.append(",".join(map(str, a_ids[a_first:i])) + "|" + ",".join(map(str, b_ids[b_first:j])))
+                a_first, b_first = i, j
+        return len(a_ids), len(b_ids), ";".join(groups), links.tobytes()
 
     def align(self, text: str | None) -> tuple:
         """(n_a, n_b, n_groups, n_links, groups, pairs, times) of a whole text."""
         if len(self.kept) > KEPT:
             self.kept = {}
-        kept, found = self.kept, []
-        for stretch in CUT.split(" " + text) if text else ():
-            if stretch not in kept:
-                kept[stretch] = self._stretch(stretch)
-            found.append(kept[stretch])
+        kept, stretches = self.kept, CUT.split(" " + text) if text else []
+        if new := [s for s in dict.fromkeys(stretches) if s not in kept]:
+            for stretch, found in zip(new, self.b.encode([s[1:] for s in new], return_type="proto", num_threads=1)):
+                kept[stretch] = self._stretch(stretch, found.pieces)
+        found = [kept[s] for s in stretches]
         if not found or None in found:
             return 0, 0, 0, 0, "", np.zeros(0, "i8"), np.zeros(0, "i4")
         n_a, n_b, groups, links = zip(*found)
