@@ -23,13 +23,22 @@ def _log_odds(female: Column, male: Column, all_female: Column, all_male: Column
     return F.log((female + weight * share) / (all_female + weight)) - F.log((male + weight * share) / (all_male + weight))
 
 
+def _beyond_chance(odds: Column, female: Column, male: Column, usual: Column) -> Column:
+    """``odds``, or 0 if the females among these birds are within two standard errors of the ``usual`` share."""
+    n = female + male
+    off = female - n * usual
+    return F.when(off * off > 4 * n * usual * (1 - usual), odds).otherwise(0.0)
+
+
 def sex_from_measurements(banding: DataFrame, sex_results: DataFrame, step: float = 0.05, weight: float = 50.0) -> DataFrame:
     """Per bird of unknown sex with a measured handling: handlings, chance of being female and predicted sex.
 
     Masses and wing lengths fall into classes ``step`` wide on a log scale, and a
     naive Bayes model counts birds of known sex per species and class; ten-fold
     slips only fill classes of their own. A bird's log odds are the mean over its
-    handlings plus those of its species. All counts are whole numbers, so reruns
+    handlings plus those of its species, or of all birds where its species does
+    not differ from even. Classes that tell no more than chance are left out, so
+    that measurements without a signal do no harm. All counts are whole numbers, so reruns
     agree.
 
     ``holdout_accuracy`` covers every measured bird of known sex: each is
@@ -69,13 +78,16 @@ def sex_from_measurements(banding: DataFrame, sex_results: DataFrame, step: floa
     sums = [F.sum("f").alias("f"), F.sum("m").alias("m")]
     per_level = counts.groupBy("species", "trait", "level", "fold").agg(*sums)
     per_species = per_level.where("trait = 'species'").select("species", "fold", F.col("f").alias("all_f"), F.col("m").alias("all_m"))
-    odds = per_level.join(per_species, ["species", "fold"]).select(
+    overall = per_species.groupBy("fold").agg(F.log((F.sum("all_f") + 1) / (F.sum("all_m") + 1)).alias("usual"))
+    of_species = _beyond_chance(F.log((F.col("f") + 1) / (F.col("m") + 1)), F.col("f"), F.col("m"), F.lit(0.5))
+    of_class = _log_odds(F.col("f"), F.col("m"), F.col("all_f"), F.col("all_m"), weight)
+    odds = per_level.join(per_species, ["species", "fold"]).join(overall, "fold").select(
         "species",
         "trait",
         "level",
         "fold",
-        F.when(F.col("trait") == "species", F.log((F.col("f") + 1) / (F.col("m") + 1)))
-        .otherwise(_log_odds(F.col("f"), F.col("m"), F.col("all_f"), F.col("all_m"), weight))
+        F.when(F.col("trait") == "species", F.when(of_species == 0, F.col("usual")).otherwise(of_species))
+        .otherwise(_beyond_chance(of_class, F.col("f"), F.col("m"), F.col("all_f") / (F.col("all_f") + F.col("all_m"))))
         .alias("odds"),
     )
     asked = birds.withColumn("fold", F.when(F.col("female").isNull(), F.lit(FOLDS)).otherwise(F.col("fold")).cast("int"))

@@ -115,6 +115,18 @@ def test_sex_from_measurements_learns_from_tested_birds(spark, tables):
     assert {r.holdout_accuracy for r in out.values()}.pop() > 0.95
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_measurements_without_a_signal_do_no_harm(spark, tables, seed):
+    rng = random.Random(seed)
+    rows = [handling(band_number=f"b{i}", species=rng.choice(["RAZO", "ATPU", "COMU"]), year=2020, mass_g=rng.gauss(600, 60), wing_mm=rng.gauss(200, 9)) for i in range(3000)]
+    tested = [(f"b{i}", "RAZO", None, None, rng.choice("MF")) for i in range(2900)]
+    root = tables(banding=rows, sex_results=tested)
+    (accuracy,) = {r.holdout_accuracy for r in jobs.sex_from_measurements(spark, root).collect()}
+    females = sum(t[4] == "F" for t in tested) / len(tested)
+    commoner = max(females, 1 - females)
+    assert accuracy >= commoner - 3 * math.sqrt(commoner * (1 - commoner) / len(tested))
+
+
 def test_sex_is_unknown_without_tested_birds(spark, tables):
     root = tables(banding=[handling(band_number="a", species="RAZO", mass_g=600.0, wing_mm=200.0)], sex_results=[])
     assert [tuple(r) for r in jobs.sex_from_measurements(spark, root).collect()] == [("a", 1, None, None, None)]
