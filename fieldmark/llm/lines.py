@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from fieldmark.llm.storage import stored
 
 KEY = ("doc_id", "copy")
-#: Of the rare words on each side of a rare word, so many are compared with it.
+#: Of the rare pairs on each side of a rare pair, so many are compared with it.
 NEIGHBOURS = 5
-#: How many rare words a window's first words hold on average.
+#: How many rare pairs of words a window's first words hold on average.
 RARE = 5
 
 
@@ -23,37 +23,40 @@ def _hashes(docs: DataFrame, *columns: str) -> DataFrame:
 def _seeds(docs: DataFrame, min_words: int) -> DataFrame:
     """(doc_id, copy, start, last, gram, context, again): seeds that stand for all windows of ``min_words`` words.
 
-    A window's seed is the word with the least hash among its first two thirds,
-    so equal windows have equal seeds, and ``gram``, a hash of the seed and the
-    words after it that all its windows hold. The seed stands for the windows that
-    start from ``start`` to ``last``; ``context`` is a hash of all their words.
-    Only words with low hashes are compared. Where a window has none among its
+    A window's seed is the pair of words with the least hash among those that start
+    in its first two thirds, so equal windows have equal seeds, and ``gram``, a hash
+    of the seed and the words after it that all its windows hold. The seed stands
+    for the windows that start from ``start`` to ``last``; ``context`` is a hash of
+    all their words. Pairs are used since a few frequent words make up much of any
+    text, and long stretches would have no low hash or the same one again and again.
+    Only pairs with low hashes are compared. Where a window has none among its
     first words, its first word is its seed. ``again`` marks single windows that
     equal the one a word before, as in a text of one word over and over.
     """
     reach = 2 * min_words // 3 + 1
     low = min(int((RARE / reach - 0.5) * 2**64), 2**63 - 1)
     docs = docs.select("text", "doc_id", F.xxhash64("text").alias("copy"))
-    rare = F.array_compact(F.transform("hashes", lambda h, at: F.when(h < F.lit(low), F.struct(h.alias("hash"), at.alias("at")))))
-    docs = _hashes(docs, *KEY).select("*", F.size("hashes").alias("n"), F.explode(F.array(rare)).alias("rare")).where(F.col("n") >= min_words)
+    pairs = F.transform("hashes", lambda h, at: F.xxhash64(h, F.get("hashes", at + 1)))
+    docs = _hashes(docs, *KEY).withColumn("n", F.size("hashes")).where(F.col("n") >= min_words).select("*", F.explode(F.array(pairs)).alias("pairs"))
+    rare = F.array_compact(F.transform("pairs", lambda h, at: F.when(h < F.lit(low), at)))
+    docs = docs.select("*", F.explode(F.array(rare)).alias("places"), F.filter("pairs", lambda h: h < F.lit(low)).alias("rare")).drop("pairs")
     final = F.col("n") - min_words
 
     def seed(start: Column, last: Column, at: Column) -> Column:
         return F.struct(start.alias("start"), last.alias("last"), at.alias("at"))
 
-    def of_rare(word: Column, i: Column) -> Column:
-        before = F.slice("rare", F.greatest(i - (NEIGHBOURS - 1), F.lit(1)), F.least(i, F.lit(NEIGHBOURS)))
-        after = F.slice("rare", i + 2, F.lit(NEIGHBOURS))
-        start = F.array_max(F.transform(before, lambda b: F.when(b["hash"] <= word["hash"], b["at"] + 1)))
-        last = F.array_min(F.transform(after, lambda a: F.when(a["hash"] < word["hash"], a["at"] - reach)))
-        return seed(F.greatest(F.lit(0), word["at"] - (reach - 1), start), F.least(word["at"], final, last), word["at"])
+    def of_rare(pair: Column, i: Column) -> Column:
+        at, start, last = F.get("places", i), F, F
+        for k in range(1, NEIGHBOURS + 1):  # the nearest lower pair on each side bounds the windows
+            start = start.when(F.get("rare", i - k) <= pair, F.get("places", i - k) + 1)
+            last = last.when(F.get("rare", i + k) < pair, F.get("places", i + k) - reach)
+        return seed(F.greatest(F.lit(0), at - (reach - 1), start), F.least(at, final, last), at)
 
     def between(a: Column, b: Column) -> Column:
         alone = F.transform(F.sequence(a + 1, b - reach), lambda at: seed(at, at, at))
         return F.when(b - a > reach, alone).otherwise(F.array().cast("array<struct<start: int, last: int, at: int>>"))
 
-    places = F.col("rare.at")
-    gaps = F.flatten(F.zip_with(F.concat(F.array(F.lit(-1)), places), F.concat(places, F.array("n")), between))
+    gaps = F.flatten(F.zip_with(F.concat(F.array(F.lit(-1)), "places"), F.concat("places", F.array("n")), between))
     seeds = F.filter(F.concat(F.transform("rare", of_rare), gaps), lambda s: (s["start"] <= s["last"]) & (s["last"] <= final))
 
     def hashed(s: Column) -> Column:
@@ -65,7 +68,7 @@ def _seeds(docs: DataFrame, min_words: int) -> DataFrame:
 
     def marked(s: Column, i: Column) -> Column:
         before = F.get("found", i - 1)
-        again = (s["context"] == before["context"]) & (s["last"] == s["start"]) & (before["last"] == s["start"] - 1) & (before["start"] == before["last"])
+        again = (s["last"] == s["start"]) & (before["last"] == s["start"] - 1) & (before["start"] == before["last"]) & (s["context"] == before["context"])
         return F.struct(s.alias("s"), F.coalesce(again, F.lit(False)).alias("again"))
 
     marks = F.explode_outer(F.transform("found", marked)).alias("s")
