@@ -87,17 +87,19 @@ def nest_success_run(spark: SparkSession, root: str, out_dir: str | None = None,
     return _written(spark, outputs)
 
 
-def ingest_log_exports(spark: SparkSession, exports: str, out_dir: str | None = None) -> DataFrame:
+def ingest_log_exports(spark: SparkSession, exports: str, out_dir: str | None = None, missing: str = "") -> DataFrame:
     """Read ``banding.csv`` and ``tagging.csv``, write both logs typed, and return who was handled or tagged, where and when.
 
     Rows with a date that is not written month/day/year go to each log's
-    quarantine, with the reason.
+    quarantine, with the reason. Blank cells are null, and so are those of the text
+    ``missing``; by default ``NA`` is text like any other, as a species or colony
+    may be coded so.
     """
     out = out_dir or new_run_dir(spark, "log_exports_ingest")
     columns = ["species", "prefix", "suffix", "year", "colony"]
     rows = []
     for name, ring, day in (("banding", "band_number", "handling_date"), ("tagging", "band", "deploy_date")):
-        exported = read_csv(spark, f"{exports}/{name}.csv")
+        exported = read_csv(spark, f"{exports}/{name}.csv", missing=missing)
         typed = blanks_to_null(conform(exported, TABLE_SCHEMAS[name], EXPORT_RENAMES.get(name), "quarantine_reason"))
         stored = write_with_quarantine(typed, f"{out}/{name}")
         back = F.col("retrieve_date") if name == "tagging" else F.lit(None).cast("date")

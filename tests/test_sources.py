@@ -114,7 +114,7 @@ def test_log_exports_report_unreadable_dates(spark, tmp_path):
     from fieldmark.runs import ingest_log_exports
 
     (tmp_path / "banding.csv").write_text(
-        'Band Number,Species,Handling Date,Notes\n0001-00001, RAZO,7/4/2023,"a, ""b""\nc"\n0001-00002,,2023-07-05,\n0001-00003,,2/30/23,\n0001-00004,,,\n'
+        'Band Number,Species,Handling Date,Notes\n0001-00001, RAZO,7/4/2023,"a, ""b""\nc"\n0001-00002,,2023-07-05,\n0001-00003,,2/30/23,\n0001-00004,,,\n0001-00005,NA,7/8/23,\n'
     )
     (tmp_path / "tagging.csv").write_text("Band,Deploy Date,Retrieve Date\n0001-00001,7/5/23,soon\n0001-00001,7/6/23,8/1/23\n")
     out = str(tmp_path / "out")
@@ -122,6 +122,7 @@ def test_log_exports_report_unreadable_dates(spark, tmp_path):
     assert rows == {
         ("banding", "0001-00001", " RAZO", "2023-07-04", "None"),
         ("banding", "0001-00004", None, "None", "None"),
+        ("banding", "0001-00005", "NA", "2023-07-08", "None"),
         ("tagging", "0001-00001", None, "2023-07-06", "2023-08-01"),
     }
     reasons = lambda log: [r.quarantine_reason for r in spark.read.parquet(f"{out}/{log}").where("part = 'quarantine'").collect()]
