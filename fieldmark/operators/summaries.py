@@ -92,9 +92,8 @@ def scale_slip_flags(
     Adds ``reference``, ``ratio`` (value / reference), ``suggested``
     (value / factor) and ``slip``. The median is a mergeable sketch built
     per task before the shuffle, so a group holding a large share of all rows
-    is reduced map-side. The per-group side of the join back is one row per
-    group; adaptive execution broadcasts it if its measured size allows, and
-    splits a hot group's rows among tasks otherwise.
+    is reduced map-side. Groups are few (species, seasons), so their references
+    are broadcast and the rows stay where they are.
 
     With ``keep_missing`` rows without a value stay too, never flagged, so
     other measurements of the same rows can be used alongside.
@@ -102,13 +101,11 @@ def scale_slip_flags(
     keyed = with_key(df, group_cols, "__grp")
     rows = keyed.where(F.col(value).isNotNull())
     ref = rows.groupBy("__grp").agg(F.percentile_approx(value, 0.5, accuracy).cast("double").alias("reference"))
-    # Another form of the key than the aggregate's: both sides get a shuffle of their own, without which none is split.
-    ref = ref.select(F.struct("__grp").alias("__ref"), "reference")
-    same_group = F.struct("__grp") == F.col("__ref")
     v, r = F.col(value), F.col("reference")
     return (
-        (keyed.join(ref, same_group, "left") if keep_missing else rows.join(ref, same_group, "inner"))
-        .drop("__grp", "__ref")
+        (keyed if keep_missing else rows)
+        .join(F.broadcast(ref), "__grp", "left")
+        .drop("__grp")
         .withColumns(
             {
                 "ratio": F.when(r > 0, v / r),

@@ -6,6 +6,7 @@ from contextlib import redirect_stdout
 import pytest
 from pyspark.sql import functions as F
 
+from fieldmark import jobs
 from fieldmark.plans.registry.matching import alike_birds
 
 
@@ -28,3 +29,8 @@ def test_birds_alike_in_burrow_and_traits_are_one_row(spark):
     traits = F.struct(F.lit("RAZO").alias("species"), F.lit("F").alias("sex"), F.lit(19).alias("wing"))
     known = spark.range(300).select(F.format_string("b%03d", "id").alias("band_number"), F.lit("X").alias("colony"), F.lit("k").alias("burrow_id"), traits.alias("traits"))
     assert [(r.birds, r.band_number) for r in alike_birds(known.union(known)).collect()] == [(300, "b299")]
+
+
+def test_masses_stay_where_they_are_when_medians_join_them(spark, tables, plan):
+    found = plan(jobs.mass_typo_audit(spark, tables(banding=[("a", "RAZO")])))
+    assert "BroadcastHashJoin" in found and "SortMergeJoin" not in found
