@@ -34,3 +34,8 @@ def test_birds_alike_in_burrow_and_traits_are_one_row(spark):
 def test_masses_stay_where_they_are_when_medians_join_them(spark, tables, plan):
     found = plan(jobs.mass_typo_audit(spark, tables(banding=[("a", "RAZO")])))
     assert "BroadcastHashJoin" in found and "SortMergeJoin" not in found
+
+
+def test_handlings_are_not_sorted_for_their_lab_sex(spark, tables, plan):
+    found = plan(jobs.resolve_sex(spark, tables(banding=[("a", "RAZO")], sex_results=[("a", "RAZO")], tagging=[])))
+    assert "ShuffledHashJoin" in found and "Sort " not in found
