@@ -39,3 +39,8 @@ def test_masses_stay_where_they_are_when_medians_join_them(spark, tables, plan):
 def test_handlings_are_not_sorted_for_their_lab_sex(spark, tables, plan):
     found = plan(jobs.resolve_sex(spark, tables(banding=[("a", "RAZO")], sex_results=[("a", "RAZO")], tagging=[])))
     assert "ShuffledHashJoin" in found and "Sort " not in found
+
+
+def test_handlings_without_mass_join_medians_unsorted(spark, tables, plan):
+    found = plan(jobs.morphometric_summary(spark, tables(banding=[("a", "RAZO")])))
+    assert "BroadcastHashJoin" in found and "SortMergeJoin" not in found
