@@ -128,3 +128,10 @@ def test_log_exports_report_unreadable_dates(spark, tmp_path):
     reasons = lambda log: [r.quarantine_reason for r in spark.read.parquet(f"{out}/{log}").where("part = 'quarantine'").collect()]
     assert reasons("banding") == ["unreadable handling_date"] * 2
     assert reasons("tagging") == ["unreadable retrieve_date"]
+
+
+def test_csv_outputs_are_split_into_files_in_order(spark, tmp_path):
+    write_csv(spark.range(10).coalesce(1), str(tmp_path / "out"), rows_per_file=4)
+    files = sorted((tmp_path / "out").glob("part-*.csv"))
+    assert [f.read_text().split()[1] for f in files] == ["0", "4", "8"]
+    assert sorted(int(r.id) for r in read_csv(spark, str(tmp_path / "out")).collect()) == list(range(10))
