@@ -55,9 +55,13 @@ def table_profile(df: DataFrame, table_name: str) -> DataFrame:
 
 
 def repeated_rows(df: DataFrame, table_name: str, ignore: Sequence[str] = ()) -> DataFrame:
-    """(table_name, n_rows, n_distinct, n_repeated): rows equal in every column but ``ignore``."""
+    """(table_name, n_rows, n_distinct, n_repeated): rows equal in every column but ``ignore``.
+
+    Few rows have copies, so they are dealt out before they are grouped: a task then
+    holds the rows of its share, and not those of its files as well.
+    """
     cols = [c for c in df.columns if c not in set(ignore)]
-    groups = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"))
+    groups = df.repartition(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"))
     return groups.agg(
         F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("n_rows"),
         F.count(F.lit(1)).alias("n_distinct"),

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldmark import jobs
+from fieldmark.operators.summaries import repeated_rows
 from fieldmark.plans.registry.matching import alike_birds
 
 
@@ -44,3 +45,8 @@ def test_handlings_are_not_sorted_for_their_lab_sex(spark, tables, plan):
 def test_handlings_without_mass_join_medians_unsorted(spark, tables, plan):
     found = plan(jobs.morphometric_summary(spark, tables(banding=[("a", "RAZO")])))
     assert "BroadcastHashJoin" in found and "SortMergeJoin" not in found
+
+
+def test_rows_are_dealt_out_before_copies_are_counted(spark, plan):
+    found = plan(repeated_rows(spark.range(3).select("id", F.col("id").alias("other")), "numbers"))
+    assert "HashAggregate" not in found.rsplit("Exchange hashpartitioning(id", 1)[1]
