@@ -1,6 +1,8 @@
 """CSV ingest: exported sheets with a date header and a label row, headers, and the CSV sink."""
 
-from fieldmark.operators.clean import tag_quarantine, write_with_quarantine
+from pyspark.sql import functions as F
+
+from fieldmark.operators.clean import open_writers, tag_quarantine, write_with_quarantine
 from fieldmark.plans.nests.sheets import nest_observations, rejected_sheets
 from fieldmark.sources.csv import normalize_headers, read_csv, write_csv
 from fieldmark.sources.sheets import conform, read_log, read_sheet_csv
@@ -135,3 +137,14 @@ def test_csv_outputs_are_split_into_files_in_order(spark, tmp_path):
     files = sorted((tmp_path / "out").glob("part-*.csv"))
     assert [f.read_text().split()[1] for f in files] == ["0", "4", "8"]
     assert sorted(int(r.id) for r in read_csv(spark, str(tmp_path / "out")).collect()) == list(range(10))
+
+
+def test_rows_are_not_sorted_to_part_the_quarantine(spark, tmp_path):
+    # Without a sort the tasks' rows keep their order, and the session its setting.
+    name, before = "spark.sql.maxConcurrentOutputFileWriters", spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    with open_writers(spark, 2):
+        assert spark.conf.get(name) == "2"
+    assert spark.conf.get(name) == before
+    keys = spark.range(6).select(F.when(F.col("id") % 2 == 0, F.col("id").cast("string")).alias("band"))
+    assert write_with_quarantine(tag_quarantine(keys, "band"), str(tmp_path / "out")).count() == 3
+    assert spark.conf.get(name) == before
