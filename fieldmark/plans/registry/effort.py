@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldmark.functions.text import blank_to_null, is_blank
+from fieldmark.operators.clean import without_copies
 from fieldmark.plans.registry.core import BAND
 from fieldmark.plans.registry.follow_up import bird_years, readable, species_code
 
@@ -21,7 +22,7 @@ def field_trips(banding: DataFrame, max_gap: int = 3) -> DataFrame:
     Runs are found on one row per colony and day; only then do the handlings
     take the first day of their run.
     """
-    rows = banding.where(F.col("handling_date").isNotNull() & ~is_blank("colony")).distinct().select("colony", "handling_date", BAND, "bander")
+    rows = without_copies(banding.where(F.col("handling_date").isNotNull() & ~is_blank("colony"))).select("colony", "handling_date", BAND, "bander")
     colony = Window.partitionBy("colony").orderBy("handling_date")
     gap = F.date_diff("handling_date", F.lag("handling_date").over(colony))
     days = rows.select("colony", "handling_date").distinct()
@@ -79,8 +80,7 @@ def implausible_measurements(banding: DataFrame, cut: float = 3.717) -> DataFram
     """
     group = ["species", "age_class"]
     rows = (
-        banding.where(F.col("mass_g").isNotNull() & F.col("wing_mm").isNotNull())
-        .distinct()
+        without_copies(banding.where(F.col("mass_g").isNotNull() & F.col("wing_mm").isNotNull()))
         .select(blank_to_null(BAND).alias(BAND), species_code().alias("species"), blank_to_null("age_class").alias("age_class"), "handling_date", "mass_g", "wing_mm")
         .where("species is not null and age_class is not null")
     )

@@ -50,3 +50,9 @@ def test_handlings_without_mass_join_medians_unsorted(spark, tables, plan):
 def test_rows_are_dealt_out_before_copies_are_counted(spark, plan):
     found = plan(repeated_rows(spark.range(3).select("id", F.col("id").alias("other")), "numbers"))
     assert "HashAggregate" not in found.rsplit("Exchange hashpartitioning(id", 1)[1]
+
+
+def test_handlings_are_dealt_out_before_copies_are_dropped(spark, tables, plan):
+    found = plan(jobs.field_trips(spark, tables(banding=[("a", "RAZO")])))
+    scans = found.split("Exchange hashpartitioning(band_number")[1:]
+    assert scans and all("HashAggregate" not in s.split("FileScan")[0] for s in scans)
