@@ -44,10 +44,22 @@ def test_words_of_mostly_clean_texts_are_not_flagged(spark):
     docs = spark.createDataFrame([(i, f"{w} words here") for i, (w, _) in enumerate(words)], "doc_id long, text string")
     labels = spark.createDataFrame([(i, y) for i, (_, y) in enumerate(words)], "doc_id long, toxic int")
     probe = spark.createDataFrame([(1, "grey words here"), (2, "vile words here")], "i int, text string")
-    scores = probe.select("i", toxicity_score(probe, fit_toxicity(docs, labels, size=100)).alias("s")).orderBy("i").collect()
+    scores = probe.select("i", toxicity_score(probe, fit_toxicity(docs, labels)).alias("s")).orderBy("i").collect()
     assert scores[0].s < 0.5 <= scores[1].s
 
 
+def test_a_rare_word_is_learned_wherever_its_documents_are(spark):
+    # Made-up texts and labels: of 8000 toxic documents, only the last 40 by a hash of their ids hold "vile".
+    ids = spark.range(12_000).orderBy(F.xxhash64("id")).toPandas()["id"].tolist()
+    toxic = [i for i in ids if i % 3]
+    rare = set(toxic[-40:])
+    rows = [(i, "kind words here" if i % 3 == 0 else "vile words here" if i in rare else "grim words here", int(i % 3 > 0)) for i in ids]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    probe = spark.createDataFrame([(1, "kind words here"), (2, "vile words here"), (3, "other words here")], "i int, text string")
+    scores = [r.s for r in probe.select("i", toxicity_score(probe, fit_toxicity(docs, docs)).alias("s")).orderBy("i").collect()]
+    assert scores[0] < 0.5 <= scores[1] and scores[1] > scores[2]
+
+
 def test_thresholds_count_errors_by_weight():
     logits, toxic = np.array([1.0, 2.0, 3.0, 4.0]), np.array([0.0, 1.0, 0.0, 1.0])
     assert _threshold(logits, toxic, np.where(toxic, 0.2, 1.8)) == 3.5
