@@ -148,3 +148,15 @@ def test_rows_are_not_sorted_to_part_the_quarantine(spark, tmp_path):
     keys = spark.range(6).select(F.when(F.col("id") % 2 == 0, F.col("id").cast("string")).alias("band"))
     assert write_with_quarantine(tag_quarantine(keys, "band"), str(tmp_path / "out")).count() == 3
     assert spark.conf.get(name) == before
+
+
+def test_log_exports_in_several_files_keep_every_row(spark, tmp_path):
+    from fieldmark.runs import ingest_log_exports
+
+    logs = {"banding": ("band_number", "handling_date"), "tagging": ("band", "deploy_date")}
+    for name, (ring, day) in logs.items():
+        rows = spark.createDataFrame([(f"0{i}", "7/4/2023", 'a "b",\nc') for i in range(7)], f"{ring} string, {day} string, notes string")
+        write_csv(rows.coalesce(1), str(tmp_path / f"{name}.csv"), missing="", rows_per_file=3)
+        assert len(list((tmp_path / f"{name}.csv").glob("part-*.csv"))) == 3
+    found = ingest_log_exports(spark, str(tmp_path), str(tmp_path / "out")).collect()
+    assert sorted((r.log, r.band_number, str(r.field_date)) for r in found) == [(n, f"0{i}", "2023-07-04") for n in logs for i in range(7)]
