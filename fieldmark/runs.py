@@ -33,7 +33,7 @@ from fieldmark.plans.nests import weights as wt
 from fieldmark.plans.registry import core as rc
 from fieldmark.session import build_session, new_run_dir
 from fieldmark.sources.csv import read_csv, write_csv
-from fieldmark.sources.sheets import EXPORT_RENAMES, conform, read_log
+from fieldmark.sources.sheets import EXPORT_RENAMES, conform, read_log, read_nest_sheets
 from fieldmark.sources.tables import TABLE_SCHEMAS
 
 
@@ -73,7 +73,7 @@ def bird_registry_run(spark: SparkSession, root: str, out_dir: str | None = None
 def nest_success_run(spark: SparkSession, root: str, out_dir: str | None = None, fmt: str = "parquet") -> DataFrame:
     """Read the sheets and weighings; quarantine rejected sheets; write observations and the classification."""
     out = out_dir or new_run_dir(spark, "nest_success_run")
-    sheet = read_log(spark, root, "nest_sheet", fmt)
+    sheet = read_nest_sheets(spark, root, fmt, out)
     weights = read_log(spark, root, "chick_weights", fmt)
     outputs = {
         "rejected_sheets": (f"{out}/rejected_sheets", "parquet"),

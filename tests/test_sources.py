@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from fieldmark.operators.clean import open_writers, tag_quarantine, write_with_quarantine
 from fieldmark.plans.nests.sheets import nest_observations, rejected_sheets
 from fieldmark.sources.csv import normalize_headers, read_csv, write_csv
-from fieldmark.sources.sheets import conform, read_log, read_sheet_csv
+from fieldmark.sources.sheets import conform, read_log, read_nest_sheets, read_sheet_csv
 from fieldmark.sources.tables import BANDING_SCHEMA
 
 SHEET = """Year,Species,Plot,Nest ID,Chamber,Control / Experiment / Not Used,Exclude?,19-Jun,23-Jun,29-Jun,Field Comment #,Notes
@@ -78,6 +78,15 @@ def test_sheets_of_any_width_keep_all_visits(spark, tmp_path):
     assert sorted(r.doy for r in nest_observations(read_sheet_csv(spark, str(path))).collect()) == [*days]
 
 
+def test_exported_sheets_are_parsed_once(spark, tmp_path):
+    (tmp_path / "nest_sheet").mkdir()
+    (tmp_path / "nest_sheet" / "2023.csv").write_text(SHEET)
+    want = sorted(map(str, read_log(spark, str(tmp_path), "nest_sheet", "csv").collect()))
+    sheet = read_nest_sheets(spark, str(tmp_path), "csv", str(tmp_path / "out"))
+    assert all("/out/" in f for f in sheet.inputFiles())
+    assert sorted(map(str, sheet.collect())) == want
+
+
 def test_filled_cells_under_a_missing_label_reject_the_sheet(spark, tmp_path):
     path = tmp_path / "gap.csv"
     path.write_text("Year,Species,Plot,Nest ID,Chamber,Type,a,b\n,,,,,,170,\n2023,RAZO,MAIN,1,A,Control,E,E\n")
