@@ -1,9 +1,8 @@
 """Alignment of the tokens of two tokenizers by the bytes that they stand for.
 
 Neither tokenizer joins what a space after a word parts, so texts are cut there
-and each stretch is aligned once and then looked up. Within a stretch both
-tokenizers tell the span of every token. Spans end at whole characters; where
-several tokens share a character, the tokens' decoded bytes say where each ends.
+and each stretch is tokenized once and then looked up. The tokens' decoded bytes
+add up to the text, so their lengths say where each token ends.
 """
 
 from __future__ import annotations
@@ -12,7 +11,6 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -26,6 +24,8 @@ from fieldmark.llm.bpe import byte_letters
 from fieldmark.llm.storage import stored
 
 CUT = re.compile(r"(?<=\S)(?= +\S)")
+#: In texts without it, every space is such a cut.
+WIDE = re.compile(r"\A\s|\s\s|\s\Z")
 #: Stretches that a worker process keeps.
 KEPT = 600_000
 #: Characters of text in a chunk of documents.
@@ -33,16 +33,6 @@ CHUNK = 4_000_000
 ALIGNED = "chunk long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, pairs array<long>, times array<int>"
 
 
-def byte_ends(spans: list[tuple[int, int]], parts: list[bytes]) -> list[int]:
-    """Where tokens end: at the end of their span, unless the next token starts before it or the span is empty."""
-    ends, at = [], 0
-    starts = [start for start, _ in spans[1:]] + [spans[-1][1]] if spans else []
-    for (_, end), following, part in zip(spans, starts, parts):
-        at = end if following >= end > at else at + len(part)
-        ends.append(at)
-    return ends
-
-
 class Aligner:
     """Aligns a byte-level tokenizer (a) with a piece tokenizer with byte fallback (b), both of which see a space before the text."""
 
@@ -50,55 +40,47 @@ class Aligner:
         self.a, self.b = Tokenizer.from_str(a), SentencePieceProcessor(model_proto=b)
         self.a.encode_special_tokens = True  # their strings are plain text
         of_letter = {letter: bytes([i]) for i, letter in enumerate(byte_letters())}
-        self.a_bytes = {i: b"".join(of_letter.get(c, c.encode()) for c in token) for token, i in self.a.get_vocab().items()}
+        tokens = self.a.get_vocab()
+        self.a_bytes = np.full(max(tokens.values()) + 1, b"", object)
+        for token, i in tokens.items():
+            self.a_bytes[i] = b"".join(of_letter.get(c, c.encode()) for c in token)
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
-        self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
-        self.kept: dict[str, tuple | None] = {}
-
-    def _stretch(self, text: str, pieces: list) -> tuple[int, int, str, bytes] | None:
-        """(tokens of a, tokens of b, groups, links) of a text that starts with a space; None where a tokenizer changes its bytes.
-
-        ``pieces`` are those of b without that space, which b adds itself.
-        """
-        raw, a = text.encode(), self.a.encode(text, add_special_tokens=False)
-        a_ids, spans = a.ids, a.offsets
-        b_ids, b_spans = [p.id for p in pieces], [(p.begin + 1, p.end + 1) for p in pieces]
-        a_parts, b_parts = [self.a_bytes[i] for i in a_ids], [self.b_bytes[i] for i in b_ids]
-        if b"".join(a_parts) != raw or b"".join(b_parts) != raw:
-            return None
-        if len(raw) == len(text):  # one byte per character, so that spans are exact
-            a_ends, b_ends = [end for _, end in spans], [end for _, end in b_spans]
-        else:
-            at = [0, *accumulate(len(c.encode()) for c in text)]
-            a_ends, b_ends = byte_ends([(at[start], at[end]) for start, end in spans], a_parts), byte_ends(b_spans, b_parts)
-        groups, links, i, j, a_first, b_first = [], array("q"), 0, 0, 0, 0
-        while i < len(a_ids):
-            links.append(a_ids[i] << 32 | b_ids[j])
-            a_end, b_end = a_ends[i], b_ends[j]
-            if a_end <= b_end:
-                i += 1
-            if b_end <= a_end:
-                j += 1
-            if a_end == b_end:
-                groups.append(",".join(map(str, a_ids[a_first:i])) + "|" + ",".join(map(str, b_ids[b_first:j])))
-                a_first, b_first = i, j
-        return len(a_ids), len(b_ids), ";".join(groups), links.tobytes()
+        self.b_bytes = np.array([bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)], object)
+        self.a_sizes, self.b_sizes = (np.array([*map(len, x)]) for x in (self.a_bytes, self.b_bytes))
+        numbers = range(max(len(self.a_bytes), len(self.b_bytes)))
+        self.written = np.array([[f"{i}{mark}" for i in numbers] for mark in ",|;"], object)
+        self.kept: dict[str, bytes] = {}  # ids of a, then those of b inverted
+
+    def _tokens(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of a and of b for a space and ``text``; stretches are kept without their first space, which b adds itself."""
+        if len(self.kept) > KEPT:
+            self.kept = {}
+        kept, stretches = self.kept, [s[1:] for s in CUT.split(" " + text)] if WIDE.search(text) else text.split(" ")
+        if new := [*set(stretches).difference(kept)]:
+            for stretch, b_ids in zip(new, self.b.encode(new, num_threads=1)):
+                kept[stretch] = array("i", self.a.encode(" " + stretch, add_special_tokens=False).ids + [~i for i in b_ids]).tobytes()
+        ids = np.frombuffer(b"".join([kept[s] for s in stretches]), "i4")
+        of_b = ids < 0
+        return ids[~of_b], ~ids[of_b]
+
+    def _groups(self, a: np.ndarray, b: np.ndarray, a_last: np.ndarray, b_last: np.ndarray) -> str:
+        """Ids of a and b group by group; ``a_last`` and ``b_last`` mark the last of each group."""
+        group = np.r_[2 * (np.cumsum(a_last) - a_last), 2 * (np.cumsum(b_last) - b_last) + 1]
+        written = np.r_[self.written[a_last.astype("i1"), a], self.written[2 * b_last.astype("i1"), b]]
+        return "".join(written[np.argsort(group, kind="stable")].tolist())[:-1]
 
     def align(self, text: str | None) -> tuple:
         """(n_a, n_b, n_groups, n_links, groups, pairs, times) of a whole text."""
-        if len(self.kept) > KEPT:
-            self.kept = {}
-        kept, stretches = self.kept, CUT.split(" " + text) if text else []
-        if new := [s for s in dict.fromkeys(stretches) if s not in kept]:
-            for stretch, found in zip(new, self.b.encode([s[1:] for s in new], return_type="proto", num_threads=1)):
-                kept[stretch] = self._stretch(stretch, found.pieces)
-        found = [kept[s] for s in stretches]
-        if not found or None in found:
+        a, b = self._tokens(text) if text else (np.zeros(0, "i4"),) * 2
+        if not text or not b"".join(self.a_bytes[a].tolist()) == b"".join(self.b_bytes[b].tolist()) == f" {text}".encode():
             return 0, 0, 0, 0, "", np.zeros(0, "i8"), np.zeros(0, "i4")
-        n_a, n_b, groups, links = zip(*found)
-        groups, links = ";".join(groups), np.frombuffer(b"".join(links), "<i8")
+        a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
+        in_b, in_a = np.searchsorted(b_ends, a_ends), np.searchsorted(a_ends, b_ends)
+        a_last, b_last = b_ends[in_b] == a_ends, a_ends[in_a] == b_ends
+        # Two tokens overlap in one stretch of bytes, which ends where the first of them does.
+        links = np.r_[a.astype("i8") << 32 | b[in_b], (a[in_a].astype("i8") << 32 | b)[~b_last]]
         pairs, times = np.unique(links, return_counts=True)
-        return sum(n_a), sum(n_b), groups.count("|"), len(links), groups, pairs, times.astype("i4")
+        return len(a), len(b), int(a_last.sum()), len(links), self._groups(a, b, a_last, b_last), pairs, times.astype("i4")
 
 
 @lru_cache(maxsize=1)

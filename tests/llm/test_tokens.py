@@ -96,6 +96,15 @@ def a_letters():
     return table
 
 
+def test_only_ids_are_kept_of_a_stretch():
+    from fieldmark.llm.alignment import Aligner
+
+    with open(jobs.tokenizer_path(jobs.BYTE_TOKENIZER), encoding="utf-8") as a, open(jobs.tokenizer_path(jobs.PIECE_TOKENIZER), "rb") as b:
+        aligner = Aligner(a.read(), b.read())
+    n_a, n_b, *_ = aligner.align("unheard-of wörds 😀\nin one text")
+    assert sum(map(len, aligner.kept.values())) == 4 * (n_a + n_b) > 0
+
+
 @pytest.mark.parametrize("chunk", [4_000_000, 100])
 def test_alignment_equals_brute_force(spark, tmp_path, chunk):
     a = Tokenizer.from_file(jobs.tokenizer_path(jobs.BYTE_TOKENIZER))
