@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 from functools import lru_cache
+from string import ascii_lowercase
 from zlib import crc32
 
 import numpy as np
@@ -29,12 +30,17 @@ class WordTokens(dict):
     """Token ids, as little-endian 32-bit numbers, of words that hold no ASCII white space.
 
     For tokenizers that lower-case letter by letter (so all but the final sigma
-    can be lower-cased first) and part letters and digits from stops.
+    can be lower-cased first) and part letters and digits from stops. Those that
+    hand a word of the letters a to z to their model as it is need nothing but the
+    model for it.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
-        self.tokenizer = tokenizer
+        self.tokenizer, self.model = tokenizer, tokenizer.model
+        normal = tokenizer.normalizer.normalize_str(ascii_lowercase) if tokenizer.normalizer else ascii_lowercase
+        parts = tokenizer.pre_tokenizer.pre_tokenize_str(normal) if tokenizer.pre_tokenizer else [(normal, None)]
+        self.plain = [part for part, _ in parts] == [ascii_lowercase]
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= 1_000_000:
@@ -43,6 +49,8 @@ class WordTokens(dict):
             ids = self[word[:-1]] + self[word[-1]]
         elif word.isalpha() and word != word.lower() and "Σ" not in word:
             ids = self[word.lower()]
+        elif self.plain and word.isascii() and word.isalpha():
+            ids = np.array([token.id for token in self.model.tokenize(word)], "<u4").tobytes()
         else:
             ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
         self[word] = ids

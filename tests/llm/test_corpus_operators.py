@@ -16,7 +16,7 @@ from corpus_pipeline import one_of_each_group
 from fieldmark.llm import mixing, multiset_hash
 from fieldmark.llm.components import connected_components
 from fieldmark.llm.lines import drop_repeated_lines
-from fieldmark.llm.packing import pack_documents, plan_sequences
+from fieldmark.llm.packing import WordTokens, pack_documents, plan_sequences
 from fieldmark.llm.search import exact_top_k
 from fieldmark.llm.secrets import BASE_RULES, SecretRule, find_secrets, trigram_query
 from fieldmark.llm.simhash import near_duplicates, simhash
@@ -135,6 +135,18 @@ def test_positions_follow_the_schedule(spark):
     assert shares == pytest.approx([0.75, 0, 0.25], abs=0.01)
 
 
+def test_plain_words_need_only_the_model():
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    text = prose(3, 200) + " Upper case, and a stop."
+    words = WordTokens(tokenizer)
+    words["."] = np.array(tokenizer.encode(".").ids, "<u4").tobytes()
+    words[","] = np.array(tokenizer.encode(",").ids, "<u4").tobytes()
+    words.tokenizer = None
+    assert np.frombuffer(words.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_packed_pieces_fill_sequences_without_gaps(spark):
     from tokenizers import Tokenizer
 
