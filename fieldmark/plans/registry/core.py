registry_changes: compare columns only for birds whose rows differ

Symptom: comparing two downloads spilled to disk once tasks were short of memory: 191 MB for 0.08 GB of logs with a 1 GB heap.
Evidence: every row of every bird became ten cells, 5.3 million rows in one shuffle, and gathering the changed columns in sets made Spark sort them; all of the spill was in these three stages.
Fix: first find the birds whose rows differ, then split only the rows of birds in both downloads into cells, and mark changed columns with flags instead of sets.
Effect: at 1 GB of input CPU 1276 -> 740 s, shuffle 3.15 -> 1.82 GB, spill 1.14 -> 0.00 GB, read 1.06 -> 1.06 GB, longest task 25 -> 7 s, peak JVM execution memory of a task 755 -> 403 MB; at 6 GB of input CPU 4341 -> 2258 s, shuffle 20.20 -> 11.57 GB, spill 7.38 -> 0.00 GB, read 6.37 -> 6.37 GB, longest task 39 -> 10 s, peak JVM execution memory of a task 2349 -> 772 MB; with hot keys, at 1 GB of input CPU 1160 -> 699 s, shuffle 3.18 -> 1.90 GB, spill 1.15 -> 0.00 GB, read 1.01 -> 1.01 GB, longest task 23 -> 7 s, peak JVM execution memory of a task 805 -> 654 MB.

@@ -156,7 +156,7 @@ def identities(banding: DataFrame, distinct: bool = False) -> DataFrame:
     return ids.distinct() if distinct else ids
 
 
-def _join_on_band(left: DataFrame, right: DataFrame, null_safe: bool) -> DataFrame:
+def join_on_band(left: DataFrame, right: DataFrame, null_safe: bool) -> DataFrame:
     """Inner join whose sides are both shuffled for it, so that a hot band can be split among tasks.
 
     A side already arranged by the plain band would keep that order and could
@@ -187,7 +187,7 @@ def core_bird_table(banding: DataFrame, sex_results: DataFrame, tagging: DataFra
     ``facts`` may be a stored :func:`bird_facts` table to build several outputs from.
     """
     facts = facts if facts is not None else bird_facts(banding, sex_results, tagging)
-    return _join_on_band(identities(banding), facts, null_safe=True).select(*CORE_COLUMNS)
+    return join_on_band(identities(banding), facts, null_safe=True).select(*CORE_COLUMNS)
 
 
 def core_bird_table_distinct(banding: DataFrame, sex_results: DataFrame, tagging: DataFrame, facts: DataFrame | None = None) -> DataFrame:
@@ -198,7 +198,7 @@ def core_bird_table_distinct(banding: DataFrame, sex_results: DataFrame, tagging
     repeated rows.
     """
     facts = facts.distinct() if facts is not None else bird_facts(banding, sex_results, tagging, distinct=True)
-    return _join_on_band(identities(banding, distinct=True), facts, null_safe=True).select(*CORE_COLUMNS)
+    return join_on_band(identities(banding, distinct=True), facts, null_safe=True).select(*CORE_COLUMNS)
 
 
 def open_deployments(tagging: DataFrame, distinct: bool = False) -> DataFrame:
@@ -220,7 +220,7 @@ def tags_to_retrieve(banding: DataFrame, sex_results: DataFrame, tagging: DataFr
     facts = facts.where(F.col(BAND).isNotNull())
     per_band = facts.join(open_deployments(tagging), BAND, "inner")
     ids = identities(banding).where(F.col(BAND).isNotNull())
-    return _join_on_band(ids, per_band, null_safe=False).select(*RETRIEVAL_COLUMNS)
+    return join_on_band(ids, per_band, null_safe=False).select(*RETRIEVAL_COLUMNS)
 
 
 def tags_to_retrieve_distinct(banding: DataFrame, sex_results: DataFrame, tagging: DataFrame, facts: DataFrame | None = None) -> DataFrame:
@@ -229,4 +229,4 @@ def tags_to_retrieve_distinct(banding: DataFrame, sex_results: DataFrame, taggin
     facts = facts.where(F.col(BAND).isNotNull())
     per_band = facts.join(open_deployments(tagging, distinct=True), BAND, "inner")
     ids = identities(banding, distinct=True).where(F.col(BAND).isNotNull())
-    return _join_on_band(ids, per_band, null_safe=False).select(*RETRIEVAL_COLUMNS).orderBy(F.col(BAND).asc_nulls_last())
+    return join_on_band(ids, per_band, null_safe=False).select(*RETRIEVAL_COLUMNS).orderBy(F.col(BAND).asc_nulls_last())

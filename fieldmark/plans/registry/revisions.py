@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldmark.functions.text import blank_to_null, trim_whitespace
-from fieldmark.plans.registry.core import BAND, CORE_COLUMNS
+from fieldmark.plans.registry.core import BAND, CORE_COLUMNS, join_on_band
 
 
 def registry_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
@@ -14,29 +14,27 @@ def registry_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
 
     A bird is the set of its distinct rows, and a column the set of its values for
     the bird, null included. Rows are compared as counts per value, so a bird with
-    many rows is never gathered in one place.
+    many rows is never gathered in one place. Only birds in both tables whose rows
+    differ are compared column by column.
     """
     was, now = F.lit(True).alias("was"), F.lit(True).alias("now")
     both = earlier.select(*CORE_COLUMNS, was).unionByName(later.select(*CORE_COLUMNS, now), allowMissingColumns=True)
     seen = [F.coalesce(F.bool_or(c), F.lit(False)).alias(c) for c in ("was", "now")]
-    rows = both.where(F.col(BAND).isNotNull()).groupBy(*CORE_COLUMNS).agg(*seen)
     differs = F.col("was") != F.col("now")
-    cells = F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).cast("string").alias("value")) for c in CORE_COLUMNS if c != BAND])
-    values = (
-        rows.select(BAND, "was", "now", differs.alias("row_differs"), F.inline(cells))
-        .groupBy(BAND, "name", "value")
-        .agg(*seen, F.bool_or("row_differs").alias("row_differs"))
-    )
-    birds = values.groupBy(BAND).agg(
-        *seen, F.bool_or("row_differs").alias("row_differs"), F.array_sort(F.collect_set(F.when(differs, F.col("name")))).alias("columns")
-    )
-    change = F.when(~F.col("was"), "added").when(~F.col("now"), "removed").otherwise("changed")
-    return (
-        birds.where("row_differs")
-        .withColumn("change", change)
-        .select(BAND, "change", F.when(F.col("change") == "changed", F.col("columns")).otherwise(F.array().cast("array<string>")).alias("changed_columns"))
+    rows = both.where(F.col(BAND).isNotNull()).groupBy(*CORE_COLUMNS).agg(*seen)
+    birds = rows.groupBy(BAND).agg(*seen, F.bool_or(differs).alias("row_differs")).where("row_differs")
+    one_sided = birds.where(differs).select(
+        BAND, F.when(F.col("was"), "removed").otherwise("added").alias("change"), F.array().cast("array<string>").alias("changed_columns")
     )
 
+    columns = sorted(c for c in CORE_COLUMNS if c != BAND)
+    cells = F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).cast("string").alias("value")) for c in columns])
+    # Each task holds the rings of its changed birds in memory, so that the wider rows need not be sorted.
+    changed = birds.where(~differs).select(BAND).hint("shuffle_hash")
+    values = join_on_band(rows, changed, null_safe=False).select(BAND, "was", "now", F.inline(cells)).groupBy(BAND, "name", "value").agg(*seen)
+    changed_columns = F.array_compact(F.array(*[F.when(F.bool_or(differs & (F.col("name") == c)), c) for c in columns]))
+    return one_sided.union(values.groupBy(BAND).agg(F.lit("changed").alias("change"), changed_columns.alias("changed_columns")))
+
 
 def repaired_ring(ring: str) -> Column:
     """The stored ring without outer white space; if that is blank, prefix and suffix joined, where both are filled."""

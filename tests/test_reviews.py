@@ -147,6 +147,14 @@ def test_registry_changes(spark):
         ("pairs", "changed", "[]"),
     }
     assert registry_changes(later, later).count() == 0
+    earlier = table(("split", "a", "M"), ("split", "b", "M"), ("swap", None, None), ("swap", "b", "M"), ("both", None, "M"))
+    later = table(("split", "a", "M"), ("split", "b", None), ("split", "b", None), ("swap", "b", None), ("swap", None, "M"), ("both", "a", None))
+    assert {tuple(map(str, r)) for r in registry_changes(earlier, later).collect()} == {
+        ("split", "changed", "['sex']"),
+        ("swap", "changed", "[]"),
+        ("both", "changed", "['prefix', 'sex']"),
+    }
+    assert {r.change for r in registry_changes(earlier.limit(0), later).collect()} == {"added"}
 
 
 def test_last_sighting_counts_only_later_days(spark, tables):

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from fieldmark import jobs
 from fieldmark.operators.summaries import repeated_rows
+from fieldmark.plans.registry.core import CORE_COLUMNS
 from fieldmark.plans.registry.matching import alike_birds
+from fieldmark.plans.registry.revisions import registry_changes
 
 
 @pytest.fixture
@@ -56,3 +58,9 @@ def test_handlings_are_dealt_out_before_copies_are_dropped(spark, tables, plan):
     found = plan(jobs.field_trips(spark, tables(banding=[("a", "RAZO")])))
     scans = found.split("Exchange hashpartitioning(band_number")[1:]
     assert scans and all("HashAggregate" not in s.split("FileScan")[0] for s in scans)
+
+
+def test_only_birds_whose_rows_differ_are_compared_by_column(spark, plan):
+    birds = spark.createDataFrame([], ", ".join(f"{c} string" for c in CORE_COLUMNS))
+    found = plan(registry_changes(birds, birds))
+    assert "Join" in found.split("Generate inline")[1] and "ObjectHashAggregate" not in found
