@@ -6,7 +6,7 @@ from fieldmark.operators.clean import open_writers, tag_quarantine, write_with_q
 from fieldmark.plans.nests.sheets import nest_observations, rejected_sheets
 from fieldmark.sources.csv import normalize_headers, read_csv, write_csv
 from fieldmark.sources.sheets import conform, read_log, read_nest_sheets, read_sheet_csv
-from fieldmark.sources.tables import BANDING_SCHEMA
+from fieldmark.sources.tables import BANDING_SCHEMA, TAGGING_SCHEMA
 
 SHEET = """Year,Species,Plot,Nest ID,Chamber,Control / Experiment / Not Used,Exclude?,19-Jun,23-Jun,29-Jun,Field Comment #,Notes
 ,,,,,,,170,174,180,,
@@ -169,3 +169,17 @@ def test_log_exports_in_several_files_keep_every_row(spark, tmp_path):
         assert len(list((tmp_path / f"{name}.csv").glob("part-*.csv"))) == 3
     found = ingest_log_exports(spark, str(tmp_path), str(tmp_path / "out")).collect()
     assert sorted((r.log, r.band_number, str(r.field_date)) for r in found) == [(n, f"0{i}", "2023-07-04") for n in logs for i in range(7)]
+
+
+def test_each_exported_date_is_parsed_once(spark):
+    log = spark.createDataFrame([("a", "7/4/2023", " "), ("b", "7/4/23", "soon"), ("c", None, ""), ("d", "2/30/23", "7-4-2023")], "band string, deploy_date string, retrieve_date string")
+    typed = conform(log, TAGGING_SCHEMA, reason_col="reason")
+    assert typed.columns == [*TAGGING_SCHEMA.names, "reason"]
+    assert [(r.band, str(r.deploy_date), str(r.retrieve_date), r.reason) for r in typed.collect()] == [
+        ("a", "2023-07-04", "None", None),
+        ("b", "2023-07-04", "None", "unreadable retrieve_date"),
+        ("c", "None", "None", None),
+        ("d", "None", "None", "unreadable deploy_date, unreadable retrieve_date"),
+    ]
+    assert typed._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 2
+    assert conform(log.select("band"), TAGGING_SCHEMA, reason_col="reason").where("reason IS NULL").count() == 4
